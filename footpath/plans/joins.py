@@ -1,0 +1,23 @@
+"""Join helpers that keep broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a reference table may hold and still be broadcast.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap for a
+    table of any size.  Beyond the bound the frame is returned unmarked and
+    Spark plans a shuffled join (or AQE converts it at run time when the
+    materialised side turns out small).  Use it for tables read directly from
+    storage; for derived frames prefer AQE, which measures the shuffled side
+    without computing it twice.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
