@@ -86,8 +86,14 @@ def weighted_pairs(visits: DataFrame) -> DataFrame:
     Visits order by ``ts``, then ``loc`` ascending with null last; ``n``
     visits of a subscriber give ``n - 1`` pairs in total.
     """
-    groups = visits.groupBy("imsi", "ts", "loc").agg(F.count(F.lit(1)).alias("c"))
+    return pairs_from_groups(visits.groupBy("imsi", "ts", "loc").agg(F.count(F.lit(1)).alias("c")))
 
+
+def pairs_from_groups(groups: DataFrame) -> DataFrame:
+    """Weighted consecutive pairs from visit groups ``imsi, ts, loc, c`` (``c`` equal visits).
+
+    ``(imsi, ts, loc)`` must be unique in ``groups``.
+    """
     # Order of places within one subscriber-hour, nulls last.
     w_hour = Window.partitionBy("imsi", "ts").orderBy(F.col("loc").asc_nulls_last())
     within = (
