@@ -26,7 +26,7 @@ FEED_LAYOUTS = {
 
 # Date prefix, one space, then hour, minute and second of one or two digits.
 _DATE_PREFIX = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_CLOCK = r"\A.{10} ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})"
+_CLOCK = r"\A.{10} ([0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})"
 
 
 def validate_date(date: str) -> dt.date:
@@ -88,20 +88,34 @@ def real_date_prefix(time: Column) -> Column:
     return F.when(time.rlike(_DATE_PREFIX), head.try_cast("date"))
 
 
-def clock_seconds(time: Column) -> Column:
-    """Seconds after midnight read from ``<10 chars> H:M:S...``; null unless a real time.
+def clock_text(time: Column) -> Column:
+    """The ``H:M:S`` after the ten-character date and one space; '' when absent.
 
     Hour, minute and second take one or two digits each; anything after the
-    seconds is ignored without rounding.  Hours must be 0-23 and minutes and
-    seconds 0-59.
+    seconds is ignored.  One regular-expression search per value.
     """
-    h = F.regexp_extract(time, _CLOCK, 1).try_cast("int")
-    m = F.regexp_extract(time, _CLOCK, 2).try_cast("int")
-    s = F.regexp_extract(time, _CLOCK, 3).try_cast("int")
-    ok = time.rlike(_CLOCK) & (h < 24) & (m < 60) & (s < 60)
+    return F.regexp_extract(time, _CLOCK, 1)
+
+
+def clock_text_seconds(clock: Column) -> Column:
+    """Seconds after midnight of an ``H:M:S`` text; null unless a real time of day."""
+    hms = F.split(clock, ":")
+    h = F.get(hms, 0).try_cast("int")
+    m = F.get(hms, 1).try_cast("int")
+    s = F.get(hms, 2).try_cast("int")
+    ok = (clock != "") & (h < 24) & (m < 60) & (s < 60)
     return F.when(ok, h * 3600 + m * 60 + s)
 
 
+def clock_seconds(time: Column) -> Column:
+    """Seconds after midnight read from ``<10 chars> H:M:S...``; null unless a real time.
+
+    Hours must be 0-23 and minutes and seconds 0-59; text after the seconds
+    (a fraction, a zone word) is ignored and never rounds.
+    """
+    return clock_text_seconds(clock_text(time))
+
+
 def slot_end_hour(hour: Column, cuts: Sequence[int]) -> Column:
     """First cut above the hour; null when the hour is at or past the last cut."""
     expr = F.lit(None).cast("int")

@@ -9,10 +9,19 @@ from pyspark.sql import functions as F
 _SLOT_START = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3])\z"
 
 
+def pipe_fields(line: Column) -> Column:
+    """The fields of a pipe-delimited line, with no quoting or escaping."""
+    return F.split(line, r"\|")
+
+
+def nonempty(value: Column) -> Column:
+    """The value, or null when it is missing or empty."""
+    return F.when(value != "", value)
+
+
 def pipe_field(line: Column, index: int) -> Column:
     """Field ``index`` (zero-based) of a pipe-delimited line; null when missing or empty."""
-    value = F.get(F.split(line, r"\|"), index)
-    return F.when(value != "", value)
+    return nonempty(F.get(pipe_fields(line), index))
 
 
 def slot_start(time: Column) -> Column:

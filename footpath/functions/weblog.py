@@ -6,6 +6,8 @@ code generation and Catalyst can prune the fields a query does not use.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,6 +51,11 @@ ROBOT_WORDS = ("bot", "spider", "crawl", "slurp")
 REFERRER_URL_PATTERN = (
     r"(?i)\A(?:https?|ftp)://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)(?::[0-9]*)?(?:[/?#]|\z)"
 )
+# The same URL rule extended to swallow the rest of the text, so that one
+# regexp_replace by group 1 yields the host of a URL and leaves other text whole.
+_REFERRER_URL_REST = (
+    r"(?is)\A(?:https?|ftp)://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)(?::[0-9]*)?(?:[/?#].*|\z)"
+)
 
 _MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 _LOG_TIME_PATTERN = (
@@ -86,18 +93,14 @@ def status_is_view(status: Column, ok: int = 200) -> Column:
     return status.isNull() | (status == F.lit(ok))
 
 
-def _ascii_lower(text: Column) -> Column:
-    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return F.translate(text, upper, upper.lower())
-
-
 def is_robot_agent(user_agent: Column, words: tuple[str, ...] = ROBOT_WORDS) -> Column:
-    """True when the agent contains a robot word, ignoring ASCII case only."""
-    lowered = _ascii_lower(user_agent)
-    cond = F.lit(False)
-    for word in words:
-        cond = cond | lowered.contains(word.lower())
-    return cond
+    """True when the agent contains a robot word, ignoring ASCII case only.
+
+    One regular-expression search; Java's ``(?i)`` without the Unicode-case
+    flag folds ASCII letters only, which is the rule wanted here.
+    """
+    pattern = "(?i)" + "|".join(re.escape(w) for w in words)
+    return user_agent.rlike(pattern)
 
 
 def referrer_host(referrer: Column, legacy_trim: bool = False) -> Column:
@@ -112,9 +115,7 @@ def referrer_host(referrer: Column, legacy_trim: bool = False) -> Column:
         text = F.when(empty, F.lit("")).otherwise(
             referrer.substr(F.lit(1), F.length(referrer) - F.lit(1))
         )
-    host = F.when(
-        text.rlike(REFERRER_URL_PATTERN), F.regexp_extract(text, REFERRER_URL_PATTERN, 1)
-    ).otherwise(text)
+    host = F.regexp_replace(text, _REFERRER_URL_REST, "$1")
     return F.when(empty, F.lit("")).otherwise(host)
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footpath.functions import feeds as ff
+from footpath.functions.evaluate import evaluate_once
 
 DEFAULT_CUTS = (7, 9, 17, 24)
 DEFAULT_MAX_GAP_SECONDS = 3600
@@ -48,9 +49,13 @@ def scan_station_feeds(feeds: DataFrame) -> DataFrame:
     return feeds.select("line_id", source.alias("source"), "line")
 
 
-def _fields(source: Column, line: Column) -> tuple[Column, Column, Column, Column]:
-    """``(field count, imsi, cgi, time)`` of a feed line under its layout."""
-    parts = F.split(ff.strip_trailing_tabs(line), "\t")
+def _split(tagged: DataFrame, keep: tuple[str, ...] = ("line_id", "source")) -> DataFrame:
+    """Tagged lines with ``parts``: the fields after trailing tabs are removed, split once."""
+    return evaluate_once(tagged, keep, {"parts": F.split(ff.strip_trailing_tabs(F.col("line")), "\t")})
+
+
+def _fields(source: Column, parts: Column) -> tuple[Column, Column, Column, Column]:
+    """``(field count, imsi, cgi, time)`` of a split feed line under its layout."""
     pos_need, pos_imsi, pos_cgi, pos_time = ff.FEED_LAYOUTS[ff.POS]
     net_need, net_imsi, net_cgi, net_time = ff.FEED_LAYOUTS[ff.NET]
     is_pos = source == ff.POS
@@ -66,8 +71,8 @@ def decode_pings(tagged: DataFrame) -> DataFrame:
 
     Trailing tabs are removed before splitting on tabs.  Values stay as text.
     """
-    enough, imsi, cgi, time = _fields(F.col("source"), F.col("line"))
-    return tagged.filter(enough).select(
+    enough, imsi, cgi, time = _fields(F.col("source"), F.col("parts"))
+    return _split(tagged).filter(enough).select(
         "line_id", "source", imsi.alias("imsi"), cgi.alias("cgi"), time.alias("time")
     )
 
@@ -84,9 +89,9 @@ def _day_start(time: Column) -> Column:
 
 def parse_ping_time(day_pings: DataFrame) -> DataFrame:
     """Parse the time text to a TIMESTAMP_NTZ at whole seconds, dropping unreadable times."""
-    secs = ff.clock_seconds(F.col("time"))
-    ts = ff.add_seconds(_day_start(F.col("time")), secs)
-    return day_pings.select("line_id", "imsi", "cgi", ts.alias("ts")).filter(F.col("ts").isNotNull())
+    clocked = evaluate_once(day_pings, ["line_id", "imsi", "cgi", "time"], {"clock": ff.clock_text(F.col("time"))})
+    ts = ff.add_seconds(_day_start(F.col("time")), ff.clock_text_seconds(F.col("clock")))
+    return clocked.select("line_id", "imsi", "cgi", ts.alias("ts")).filter(F.col("ts").isNotNull())
 
 
 def assign_slot(parsed: DataFrame, cuts: Sequence[int] = DEFAULT_CUTS) -> DataFrame:
@@ -115,14 +120,20 @@ def classify_pings(tagged: DataFrame, date: str | None, cuts: Sequence[int] = DE
     cuts = ff.validate_cuts(cuts)
     if date is not None:
         ff.validate_date(date)
-    enough, imsi, cgi, time = _fields(F.col("source"), F.col("line"))
+    enough, imsi, cgi, time = _fields(F.col("source"), F.col("parts"))
+    fields = evaluate_once(
+        _split(tagged),
+        ["line_id"],
+        {"enough": enough, "imsi": imsi, "cgi": cgi, "time": time, "clock": ff.clock_text(time)},
+    )
+    enough, imsi, cgi, time = F.col("enough"), F.col("imsi"), F.col("cgi"), F.col("time")
     if date is None:
         day_start = _day_start(time)
         date_ok = day_start.isNotNull()
     else:
         day_start = F.lit(date).cast("date").cast("timestamp_ntz")
         date_ok = ff.has_date_prefix(time, date)
-    secs = ff.clock_seconds(time)
+    secs = ff.clock_text_seconds(F.col("clock"))
     hour = F.floor(secs / 3600).cast("int")
     slot = ff.slot_label(hour, cuts)
     reason = (
@@ -132,7 +143,7 @@ def classify_pings(tagged: DataFrame, date: str | None, cuts: Sequence[int] = DE
         .when(slot.isNull(), F.lit(ff.OUTOFTIMESKIP))
     )
     accepted = reason.isNull()
-    return tagged.select(
+    return fields.select(
         "line_id",
         reason.alias("reason"),
         F.when(accepted, imsi).alias("imsi"),

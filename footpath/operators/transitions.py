@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footpath.functions import trajectory as tf
+from footpath.functions.evaluate import evaluate_once
 
 DEFAULT_MAX_GAP_HOURS = 12
 DEFAULT_K = 3
@@ -36,18 +37,19 @@ VISIT_REASONS = (KEPT, NO_IMSI, BAD_TIME)
 
 def scan_trajectory(lines: DataFrame) -> DataFrame:
     """Split ``imsi|time|loc`` lines; missing or empty fields are null, extra ones ignored."""
-    line = F.col("line")
-    return lines.select(
+    split = evaluate_once(lines, ["line_id"], {"parts": tf.pipe_fields(F.col("line"))})
+    parts = F.col("parts")
+    return split.select(
         "line_id",
-        tf.pipe_field(line, 0).alias("imsi"),
-        tf.pipe_field(line, 1).alias("time"),
-        tf.pipe_field(line, 2).alias("loc"),
+        tf.nonempty(F.get(parts, 0)).alias("imsi"),
+        tf.nonempty(F.get(parts, 1)).alias("time"),
+        tf.nonempty(F.get(parts, 2)).alias("loc"),
     )
 
 
 def slot_start_time(visits: DataFrame) -> DataFrame:
     """Add ``ts``: the slot start read from the first 13 characters of ``time``."""
-    return visits.select("line_id", "imsi", "loc", tf.slot_start(F.col("time")).alias("ts"))
+    return evaluate_once(visits, ["line_id", "imsi", "loc"], {"ts": tf.slot_start(F.col("time"))})
 
 
 def _visit_reason() -> Column:

@@ -21,29 +21,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footpath.functions import weblog as wf
+from footpath.functions.evaluate import evaluate_once
+from footpath.plans.joins import bounded_broadcast
 
 
-def parse_access_log(lines: DataFrame) -> DataFrame:
+_TYPED = {
+    "ip": lambda c: c,
+    "ident": lambda c: c,
+    "remote_user": lambda c: c,
+    "time_local": lambda c: c,
+    "request": wf.unquote,
+    "status": lambda c: c.try_cast("int"),
+    "bytes": lambda c: c.try_cast("bigint"),
+    "referrer": wf.unquote,
+    "user_agent": wf.unquote,
+}
+
+
+def parse_access_log(lines: DataFrame, fields: tuple[str, ...] = wf.LOG_FIELDS) -> DataFrame:
     """Parse raw combined-format lines into nine typed fields, dropping lines that do not fit.
 
     Quoted fields lose their quotes, ``time_local`` stays as written, and
     ``status`` (INT) and ``bytes`` (BIGINT) are null for ``-``, empty or
-    out-of-range text.  Catalyst prunes the extractions a caller never reads.
+    out-of-range text.  ``fields`` limits the extraction to the fields a
+    caller reads; each is extracted once per line (see ``evaluate_once``).
     """
     line = F.col("line")
-    f = {name: wf.log_field(line, name) for name in wf.LOG_FIELDS}
-    return lines.filter(wf.log_line_matches(line)).select(
-        "line_id",
-        f["ip"].alias("ip"),
-        f["ident"].alias("ident"),
-        f["remote_user"].alias("remote_user"),
-        f["time_local"].alias("time_local"),
-        wf.unquote(f["request"]).alias("request"),
-        f["status"].try_cast("int").alias("status"),
-        f["bytes"].try_cast("bigint").alias("bytes"),
-        wf.unquote(f["referrer"]).alias("referrer"),
-        wf.unquote(f["user_agent"]).alias("user_agent"),
-    )
+    matched = lines.filter(wf.log_line_matches(line))
+    raw = evaluate_once(matched, ["line_id"], {name: wf.log_field(line, name) for name in fields})
+    return raw.select("line_id", *[_TYPED[name](F.col(name)).alias(name) for name in fields])
 
 
 def malformed_log_lines(lines: DataFrame) -> DataFrame:
@@ -78,8 +84,6 @@ def drop_listed_robots(log: DataFrame, robot_agents: DataFrame) -> DataFrame:
     check (see ``footpath.plans.joins.bounded_broadcast``); a list beyond the
     bound falls back to a shuffled anti join.
     """
-    from footpath.plans.joins import bounded_broadcast
-
     agents = robot_agents.select(F.col("agent").alias("user_agent")).distinct()
     return log.join(bounded_broadcast(agents), on="user_agent", how="left_anti")
 
@@ -226,8 +230,6 @@ def robot_hits_by_kind(log: DataFrame, robot_agents: DataFrame) -> DataFrame:
     The robot list is broadcast behind a size check; the per-kind aggregate is
     then joined back onto the (small) list of kinds to fill zero rows.
     """
-    from footpath.plans.joins import bounded_broadcast
-
     agents = robot_agents.select(F.col("agent").alias("user_agent"), "kind")
     hits = (
         log.select("user_agent", "ip")

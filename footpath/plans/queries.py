@@ -24,8 +24,13 @@ BACKTEST_CUTOFF = "2026-02-01 00:00:00"
 # Web access log -------------------------------------------------------------
 
 
-def _parsed_log(spark: SparkSession, folder: str) -> DataFrame:
-    return wl.parse_access_log(tables.access_log(spark, folder))
+_ALL = ("ip", "ident", "remote_user", "time_local", "request", "status", "bytes", "referrer", "user_agent")
+_KPI = ("ip", "request", "status", "bytes", "referrer", "user_agent")
+
+
+def _parsed_log(spark: SparkSession, folder: str, fields: tuple[str, ...] = _ALL) -> DataFrame:
+    """The parsed access log with only ``fields`` extracted."""
+    return wl.parse_access_log(tables.access_log(spark, folder), fields)
 
 
 def parse_access_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,68 +42,68 @@ def malformed_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exclude_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return wl.exclude_requests(_parsed_log(spark, folder)).select("line_id", "request")
+    return wl.exclude_requests(_parsed_log(spark, folder, ("request",))).select("line_id", "request")
 
 
 def filter_status(spark: SparkSession, folder: str) -> DataFrame:
-    return wl.filter_status(_parsed_log(spark, folder)).select("line_id", "status")
+    return wl.filter_status(_parsed_log(spark, folder, ("status",))).select("line_id", "status")
 
 
 def drop_robots(spark: SparkSession, folder: str) -> DataFrame:
-    return wl.drop_robots(_parsed_log(spark, folder)).select("line_id", "user_agent")
+    return wl.drop_robots(_parsed_log(spark, folder, ("user_agent",))).select("line_id", "user_agent")
 
 
 def drop_listed_robots(spark: SparkSession, folder: str) -> DataFrame:
-    log = _parsed_log(spark, folder).select("line_id", "user_agent")
+    log = _parsed_log(spark, folder, ("user_agent",))
     return wl.drop_listed_robots(log, tables.robot_agents(spark, folder)).select("line_id", "user_agent")
 
 
 def referrer_host(spark: SparkSession, folder: str) -> DataFrame:
-    return wl.referrer_hosts(_parsed_log(spark, folder))
+    return wl.referrer_hosts(_parsed_log(spark, folder, ("referrer",)))
 
 
 def page_views(spark: SparkSession, folder: str) -> DataFrame:
-    return wl.page_views(_parsed_log(spark, folder))
+    return wl.page_views(_parsed_log(spark, folder, ("request", "status", "user_agent")))
 
 
 def unique_ips(spark: SparkSession, folder: str) -> DataFrame:
-    return wl.unique_ips(_parsed_log(spark, folder))
+    return wl.unique_ips(_parsed_log(spark, folder, ("ip", "user_agent")))
 
 
 def approx_unique_ips(spark: SparkSession, folder: str) -> DataFrame:
-    return wl.approx_unique_ips(_parsed_log(spark, folder))
+    return wl.approx_unique_ips(_parsed_log(spark, folder, ("ip", "user_agent")))
 
 
 def bytes_served(spark: SparkSession, folder: str) -> DataFrame:
-    return wl.bytes_served(_parsed_log(spark, folder))
+    return wl.bytes_served(_parsed_log(spark, folder, ("bytes",)))
 
 
 def referrer_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return wl.referrer_counts(_parsed_log(spark, folder))
+    return wl.referrer_counts(_parsed_log(spark, folder, ("request", "referrer")))
 
 
 def referrer_counts_legacy(spark: SparkSession, folder: str) -> DataFrame:
-    return wl.referrer_counts(_parsed_log(spark, folder), legacy_trim=True)
+    return wl.referrer_counts(_parsed_log(spark, folder, ("request", "referrer")), legacy_trim=True)
 
 
 def top_referrer_hosts(spark: SparkSession, folder: str) -> DataFrame:
-    return wl.top_referrer_hosts(wl.referrer_counts(_parsed_log(spark, folder)), k=20)
+    return wl.top_referrer_hosts(wl.referrer_counts(_parsed_log(spark, folder, ("request", "referrer"))), k=20)
 
 
 def web_kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return wl.web_kpi_summary(_parsed_log(spark, folder))
+    return wl.web_kpi_summary(_parsed_log(spark, folder, _KPI))
 
 
 def web_kpi_text(spark: SparkSession, folder: str) -> DataFrame:
-    return wl.web_kpi_text(_parsed_log(spark, folder))
+    return wl.web_kpi_text(_parsed_log(spark, folder, _KPI))
 
 
 def daily_web_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return wl.daily_web_kpis(_parsed_log(spark, folder))
+    return wl.daily_web_kpis(_parsed_log(spark, folder, _KPI + ("time_local",)))
 
 
 def robot_hits_by_kind(spark: SparkSession, folder: str) -> DataFrame:
-    return wl.robot_hits_by_kind(_parsed_log(spark, folder), tables.robot_agents(spark, folder))
+    return wl.robot_hits_by_kind(_parsed_log(spark, folder, ("ip", "user_agent")), tables.robot_agents(spark, folder))
 
 
 # Cell dwell time ------------------------------------------------------------
