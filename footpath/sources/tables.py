@@ -29,9 +29,27 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    A large table arrives in many files and row groups and is left alone.  A
+    small one stored as a single row group would otherwise parse in one task
+    while the other cores idle; it is dealt round-robin to every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one input table of a dataset folder with its known columns."""
-    return spark.read.parquet(table_path(folder, name)).select(*TABLE_COLUMNS[name])
+    """Read one input table of a dataset folder with its known columns.
+
+    Raw-line tables are spread over the cores when they arrive in too few
+    splits; the small robot list is read as it is.
+    """
+    df = spark.read.parquet(table_path(folder, name)).select(*TABLE_COLUMNS[name])
+    return df if name == ROBOT_AGENTS else spread(df)
 
 
 def access_log(spark: SparkSession, folder: str) -> DataFrame:
