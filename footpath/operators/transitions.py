@@ -336,24 +336,44 @@ def next_location_backtest(pairs: DataFrame, cutoff: str, k: int = DEFAULT_K) ->
     )
 
 
+def _materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table and read it back: a cut in the lineage."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def location_rank(
     probs: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-10,
-    max_iterations: int = 300,
-    check_every: int = 5,
+    tolerance: float = 1e-9,
+    max_iterations: int = 500,
+    steps_per_write: int = 20,
+    broadcast_rows: int = 1_000_000,
+    work_folder: str | None = None,
 ) -> DataFrame:
     """Long-run share of time per place on the transition graph, with random restarts.
 
     Power iteration of ``rank(b) = (1 - d) / N + d * (sum_a rank(a) p(a, b)
     + dangling / N)``, where ``dangling`` is the rank mass of the probability
-    that leaves a node for no named place.  The graph is over places, so each
-    step joins a node table with an edge table, both bounded by the number of
-    places.  Every step is checkpointed to the session's checkpoint folder to
-    cut lineage; the loop stops when the largest relative change of a step
-    falls below ``tolerance`` (checked every ``check_every`` steps).
-    Needs a checkpoint directory (see ``footpath.session.work_dir``).
+    that leaves a node for no named place.
+
+    The graph is over places, not visits.  Each node also gets a zero-weight
+    edge to itself that carries its leaked probability, so one join of the
+    ranks with the edge table yields both the inflow of every node and its
+    dangling mass, and a step reads the previous ranks once.  The total
+    dangling mass is a window sum over the step's node rows, one row per
+    place.  ``steps_per_write`` steps chain in one plan; then the ranks are
+    written as a Parquet table under ``work_folder`` (two tables used in
+    turn), which cuts the lineage, and the largest relative change of the
+    last step is checked against ``tolerance``.  A graph of at most
+    ``broadcast_rows`` rows (counted first) is broadcast, and its steps then
+    run in one partition, a block of steps in a single stage.  ``work_folder``
+    defaults to a new folder under the session's checkpoint directory.
     """
+    from footpath.session import new_work_folder
+
+    spark = probs.sparkSession
+    folder = work_folder or new_work_folder(spark, "location-rank")
     edges = probs.filter(F.col("loc").isNotNull() & F.col("next_loc").isNotNull()).select(
         F.col("loc").alias("src"), F.col("next_loc").alias("dst"), F.col("probability").alias("p")
     )
@@ -364,42 +384,48 @@ def location_rank(
         .distinct()
     )
     out_mass = edges.groupBy("src").agg(F.sum("p").alias("out"))
-    nodes = (
-        named.join(out_mass, named.node == out_mass.src, "left")
-        .select("node", (F.lit(1.0) - F.coalesce(F.col("out"), F.lit(0.0))).alias("leak"))
-        .checkpoint()
+    leaks = named.join(out_mass, named.node == out_mass.src, "left").select(
+        F.col("node").alias("src"),
+        F.col("node").alias("dst"),
+        F.lit(0.0).alias("p"),
+        (F.lit(1.0) - F.coalesce(F.col("out"), F.lit(0.0))).alias("leak"),
     )
-    edges = edges.checkpoint()
-    n = nodes.count()
+    graph = _materialize(edges.withColumn("leak", F.lit(None).cast("double")).unionByName(leaks), f"{folder}/graph")
+    n = graph.filter(F.col("leak").isNotNull()).count()
     if n == 0:
-        return nodes.select(F.col("node").alias("loc"), F.lit(0.0).alias("rank"))
+        return spark.createDataFrame([], "loc string, rank double")
+    small_graph = graph.count() <= broadcast_rows
+    if small_graph:
+        graph = F.broadcast(graph)
     teleport = (1.0 - damping) / n
-    rank = nodes.select("node", "leak", F.lit(1.0 / n).alias("rank")).checkpoint()
-    for step in range(1, max_iterations + 1):
-        inflow = (
-            rank.join(edges, rank.node == edges.src)
-            .groupBy("dst")
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
-        )
-        dangling = rank.agg(F.sum(F.col("rank") * F.col("leak"))).scalar()
-        new_rank = (
-            rank.select("node", "leak", F.col("rank").alias("old"))
-            .join(inflow, F.col("node") == F.col("dst"), "left")
-            .select(
-                "node",
-                "leak",
+    every_node = Window.partitionBy()
+    rank = graph.filter(F.col("leak").isNotNull()).select(F.col("src").alias("node"), F.lit(1.0 / n).alias("rank"))
+    done = 0
+    while done < max_iterations:
+        if small_graph:
+            # The whole graph is in every task already; one partition lets the
+            # sums and the window of a step run without an exchange.
+            rank = rank.coalesce(1)
+        for _ in range(min(steps_per_write, max_iterations - done)):
+            flows = rank.join(graph, rank.node == graph.src).select(
+                "dst",
+                (F.col("rank") * F.col("p")).alias("inflow"),
+                F.when(F.col("leak").isNotNull(), F.col("rank") * F.col("leak")).alias("dangling"),
+                F.when(F.col("leak").isNotNull(), F.col("rank")).alias("old"),
+            )
+            per_node = flows.groupBy("dst").agg(
+                F.sum("inflow").alias("inflow"), F.sum("dangling").alias("dangling"), F.max("old").alias("old")
+            )
+            total_dangling = F.sum("dangling").over(every_node)
+            rank = per_node.select(
+                F.col("dst").alias("node"),
+                (F.lit(teleport) + F.lit(damping) * (F.col("inflow") + total_dangling / F.lit(n))).alias("rank"),
                 "old",
-                (F.lit(teleport) + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + dangling / F.lit(n))).alias(
-                    "rank"
-                ),
             )
-            .checkpoint()
-        )
-        done = False
-        if step % check_every == 0:
-            change = new_rank.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
-            done = change is not None and change < tolerance
-        rank = new_rank.select("node", "leak", "rank")
-        if done:
+            done += 1
+        rank = _materialize(rank, f"{folder}/rank-{(done // steps_per_write) % 2}")
+        change = rank.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
+        rank = rank.select("node", "rank")
+        if change is not None and change < tolerance:
             break
     return rank.select(F.col("node").alias("loc"), "rank")
