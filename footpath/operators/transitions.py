@@ -7,15 +7,15 @@ Pipeline::
     -> top k per origin
 
 Skew.  Pairing needs each subscriber's visits in order, and one placeholder
-subscriber may own a large share of all lines.  Instead of sorting a whole
-history in one task, pairing runs on *visit groups*: visits are first
-counted per ``(imsi, ts, loc)`` (a partial aggregate, so repeats collapse on
-the map side).  Within one ``(imsi, ts)`` hour the groups are ordered by
-place; the last group of an hour links to the first group of the
-subscriber's next hour through a small per-hour table.  A group of ``c``
-identical visits yields ``c - 1`` self pairs plus one pair to the next
-group.  Pairs therefore travel as *weighted* rows ``(..., n)``; counts sum
-``n`` and only the operators whose output is one row per pair expand them.
+subscriber may own a large share of all lines.  Visits are first counted per
+``(imsi, ts, loc)``, a hash aggregate whose map-side partial step collapses
+repeats before any exchange.  After it a subscriber holds at most one row
+per (hour, place), so the pairing window over a subscriber sorts a number of
+rows bounded by the hours it covers times the places it visits, not by the
+number of its lines.  A group of ``c`` identical visits yields ``c - 1``
+self pairs plus one pair to the next group, so pairs travel as *weighted*
+rows ``(..., n)``; counts sum ``n`` and only the operators whose output is
+one row per pair expand them.
 """
 
 from __future__ import annotations
@@ -94,57 +94,33 @@ def weighted_pairs(visits: DataFrame) -> DataFrame:
 def pairs_from_groups(groups: DataFrame) -> DataFrame:
     """Weighted consecutive pairs from visit groups ``imsi, ts, loc, c`` (``c`` equal visits).
 
-    ``(imsi, ts, loc)`` must be unique in ``groups``.
+    ``(imsi, ts, loc)`` must be unique in ``groups``.  One window per
+    subscriber over the groups, in (ts, loc nulls last) order, links each
+    group to the next; a group of ``c`` visits also pairs with itself
+    ``c - 1`` times.  Each group emits at most two rows, from one pass.
     """
-    # Order of places within one subscriber-hour, nulls last.
-    w_hour = Window.partitionBy("imsi", "ts").orderBy(F.col("loc").asc_nulls_last())
-    within = (
-        groups.withColumn("next_loc_in_hour", F.lead("loc").over(w_hour))
-        .withColumn("has_next_in_hour", F.lead(F.lit(True)).over(w_hour).isNotNull())
-    )
-
-    # First place of each subscriber-hour (null only when the hour has no named
-    # place), and the first place of the subscriber's next hour.
-    heads = groups.groupBy("imsi", "ts").agg(F.min("loc").alias("head_loc"))
-    w_next = Window.partitionBy("imsi").orderBy("ts")
-    links = heads.select(
+    w = Window.partitionBy("imsi").orderBy(F.col("ts").asc(), F.col("loc").asc_nulls_last())
+    linked = groups.select(
         "imsi",
         "ts",
-        F.lead("ts").over(w_next).alias("next_hour_ts"),
-        F.lead("head_loc").over(w_next).alias("next_hour_loc"),
-    )
-
-    self_pairs = within.filter(F.col("c") > 1).select(
-        "imsi",
-        "ts",
-        F.col("ts").alias("next_ts"),
         "loc",
-        F.col("loc").alias("next_loc"),
-        (F.col("c") - 1).alias("n"),
+        "c",
+        F.lead("ts").over(w).alias("following_ts"),
+        F.lead("loc").over(w).alias("following_loc"),
     )
-    in_hour = within.filter(F.col("has_next_in_hour")).select(
-        "imsi",
-        "ts",
-        F.col("ts").alias("next_ts"),
-        "loc",
-        F.col("next_loc_in_hour").alias("next_loc"),
-        F.lit(1).cast("bigint").alias("n"),
+    repeat = F.struct(
+        F.col("ts").alias("next_ts"), F.col("loc").alias("next_loc"), (F.col("c") - 1).alias("n")
     )
-    across = (
-        within.filter(~F.col("has_next_in_hour"))
-        .select("imsi", "ts", "loc")
-        .join(links, on=["imsi", "ts"])
-        .filter(F.col("next_hour_ts").isNotNull())
-        .select(
-            "imsi",
-            "ts",
-            F.col("next_hour_ts").alias("next_ts"),
-            "loc",
-            F.col("next_hour_loc").alias("next_loc"),
-            F.lit(1).cast("bigint").alias("n"),
-        )
+    onward = F.struct(
+        F.col("following_ts").alias("next_ts"), F.col("following_loc").alias("next_loc"), F.lit(1).cast("bigint").alias("n")
+    )
+    candidates = F.array(
+        F.when(F.col("c") > 1, repeat), F.when(F.col("following_ts").isNotNull(), onward)
+    )
+    return (
+        linked.select("imsi", "ts", "loc", F.explode(F.filter(candidates, lambda x: x.isNotNull())).alias("pair"))
+        .select("imsi", "ts", "pair.next_ts", "loc", "pair.next_loc", "pair.n")
     )
-    return self_pairs.unionByName(in_hour).unionByName(across)
 
 
 _EXPAND_CHUNK = 4096
