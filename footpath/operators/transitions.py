@@ -167,6 +167,15 @@ def origin_totals(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("loc").agg(F.sum(_weight(pairs)).cast("bigint").alias("total"))
 
 
+def origin_totals_from_counts(counts: DataFrame) -> DataFrame:
+    """Origin totals as the sum of ``cnt`` per origin of ``transition_counts``.
+
+    Equal to ``origin_totals`` over the same pairs; reading the counts lets
+    a join of counts and totals share one exchange of the pairs.
+    """
+    return counts.groupBy("loc").agg(F.sum("cnt").cast("bigint").alias("total"))
+
+
 def join_origin_totals(counts: DataFrame, totals: DataFrame) -> DataFrame:
     """Attach each origin's total to its transition counts; a null origin matches nothing.
 

@@ -241,8 +241,8 @@ def origin_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_origin_totals(spark: SparkSession, folder: str) -> DataFrame:
-    kept = _kept(spark, folder)
-    return tr.join_origin_totals(tr.transition_counts(kept), tr.origin_totals(kept))
+    counts = tr.transition_counts(_kept(spark, folder))
+    return tr.join_origin_totals(counts, tr.origin_totals_from_counts(counts))
 
 
 def transition_probabilities(spark: SparkSession, folder: str) -> DataFrame:
