@@ -150,11 +150,113 @@ def referrer_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _read_or_empty(spark, result, "referrer_host string, hits bigint")
 
 
+# Versioned result tables ---------------------------------------------------
+#
+# A result that a batch changes in place (dwell rows, transition counts) is
+# kept as two alternating folders, each holding one complete version tagged
+# with the batch id that wrote it plus a marker row.  Batch N builds on the
+# newest version older than N and writes the other folder, so a replayed
+# batch rebuilds the same version from the same base.
+
+
+def _version_id(spark: SparkSession, path: str, schema: str) -> int | None:
+    row = _read_or_empty(spark, path, schema).filter(F.col("_marker")).select("batch_id").limit(1).first()
+    return None if row is None else row[0]
+
+
+def _update_versioned(
+    spark: SparkSession,
+    root: str,
+    batch_id: int,
+    schema: str,
+    build: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Write version ``batch_id`` = ``build(previous version)`` into the free folder."""
+    full = f"{schema}, batch_id bigint, _marker boolean"
+    ids = {name: _version_id(spark, os.path.join(root, name), full) for name in ("a", "b")}
+    older = {name: i for name, i in ids.items() if i is not None and i < batch_id}
+    base_name = max(older, key=older.get) if older else None
+    if base_name is None:
+        base = spark.createDataFrame([], schema)
+    else:
+        base = _read_or_empty(spark, os.path.join(root, base_name), full).filter(~F.col("_marker"))
+        base = base.drop("batch_id", "_marker")
+    target = "b" if base_name == "a" else "a"
+    rows = build(base).withColumn("_marker", F.lit(False))
+    marker = spark.createDataFrame([], schema).unionByName(
+        spark.range(1).select(*[F.lit(None).cast(t).alias(c) for c, t in _fields(schema)])
+    ).withColumn("_marker", F.lit(True))
+    out = rows.unionByName(marker).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    out.write.mode("overwrite").parquet(os.path.join(root, target))
+
+
+def _latest_version(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    full = f"{schema}, batch_id bigint, _marker boolean"
+    ids = {name: _version_id(spark, os.path.join(root, name), full) for name in ("a", "b")}
+    present = {name: i for name, i in ids.items() if i is not None}
+    if not present:
+        return spark.createDataFrame([], schema)
+    newest = max(present, key=present.get)
+    rows = _read_or_empty(spark, os.path.join(root, newest), full).filter(~F.col("_marker"))
+    return rows.drop("batch_id", "_marker")
+
+
+def _fields(schema: str) -> list[tuple[str, str]]:
+    return [tuple(part.strip().split(" ", 1)) for part in schema.split(",")]
+
+
+def _tag_source_or_fail(feeds: DataFrame) -> DataFrame:
+    """Streaming form of the feed-name check: a misnamed file fails the query, naming it."""
+    name = F.col("file_name")
+    source = (
+        F.when(name.startswith(ff.POS), F.lit(ff.POS))
+        .when(name.startswith(ff.NET), F.lit(ff.NET))
+        .otherwise(F.raise_error(F.concat(F.lit("feed file "), name, F.lit(" is neither a POS nor a NET feed"))))
+    )
+    return feeds.select("line_id", source.alias("source"), "line")
+
+
 # Dwell time -----------------------------------------------------------------
 
-_PINGS = "imsi string, slot string, ts timestamp_ntz, cgi string, batch_id bigint"
-_DWELL = "imsi string, slot string, cgi string, stay_minutes double, batch_id bigint"
-_REJECTS = "reason string, n bigint, batch_id bigint"
+_DWELL = "imsi string, slot string, cgi string, stay_minutes double"
+_PING_INPUT = "imsi string, slot string, sec int, cgi string"
+_PING_STATE = "secs array<int>, cgis array<string>"
+
+
+def _dwell_state_function(max_gap_seconds: int):
+    """Per (imsi, slot): merge new pings into the per-second state and recompute its rows.
+
+    The state holds one cell per second (the greatest), at most 86,400
+    entries.  The output is every dwell row of the key, plus a row with a
+    null cell marking that the key was recomputed (its old rows are replaced).
+    """
+    import pandas as pd
+
+    def update(key, batches, state):
+        imsi, slot = key
+        frames = [pdf[["sec", "cgi"]] for pdf in batches]
+        if state.exists:
+            secs, cgis = state.get
+            frames.append(pd.DataFrame({"sec": list(secs), "cgi": list(cgis)}))
+        pings = pd.concat(frames, ignore_index=True).groupby("sec", as_index=False)["cgi"].max()
+        pings = pings.sort_values("sec", ignore_index=True)
+        state.update((pings["sec"].astype("int64").tolist(), pings["cgi"].tolist()))
+        slot_end = int(slot[3:5]) * 3600
+        following = pings["sec"].shift(-1).fillna(slot_end).astype("int64")
+        gap = following - pings["sec"].astype("int64")
+        kept = pings.assign(gap=gap)[gap <= max_gap_seconds]
+        minutes = kept.groupby("cgi", as_index=False)["gap"].sum()
+        rows = pd.DataFrame(
+            {
+                "imsi": imsi,
+                "slot": slot,
+                "cgi": list(minutes["cgi"]) + [None],
+                "stay_minutes": list(minutes["gap"] / 60.0) + [None],
+            }
+        )
+        yield rows
+
+    return update
 
 
 def run_dwell_time_stream(
@@ -165,66 +267,73 @@ def run_dwell_time_stream(
     cuts: Sequence[int] = DWELL_CUTS,
     max_files_per_trigger: int | None = None,
     once: bool = True,
+    max_gap_seconds: int = dw.DEFAULT_MAX_GAP_SECONDS,
 ) -> str:
-    """Keep dwell rows for ``date`` up to date as feed files arrive.
+    """Keep dwell rows for ``date`` up to date as feed files arrive, late lines included.
 
-    Per batch: classify the new lines; append reject counts and the batch's
-    accepted pings (deduplicated per second); recompute the dwell rows of
-    every (imsi, slot) the batch touched from all of its pings so far; append
-    those rows, with a marker row for a key left without any.
+    Two streaming queries read the feed folder.  One classifies lines and
+    keeps reject counts per reason (a streaming aggregate).  The other sends
+    accepted pings to a stateful operator keyed by (imsi, slot) whose state
+    is that key's pings, one per second; each batch recomputes the touched
+    keys only, and their rows replace the old ones in the result table.
     """
     cuts = ff.validate_cuts(cuts)
     ff.validate_date(date)
-    pings_root = os.path.join(state_dir, "pings")
+    day_start = F.lit(date).cast("date").cast("timestamp_ntz")
+
+    def classified_stream() -> DataFrame:
+        feeds = read_stream(spark, source, tables.FEED_LINES, max_files_per_trigger)
+        return dw.classify_pings(_tag_source_or_fail(feeds), date, cuts)
+
+    rejects = classified_stream().filter(F.col("reason").isNotNull()).groupBy("reason").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    rejects_path = os.path.join(state_dir, "rejects")
+
+    def write_rejects(df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(rejects_path)
+
+    pings = (
+        classified_stream()
+        .filter(F.col("reason").isNull())
+        .select("imsi", "slot", F.timestamp_diff("SECOND", day_start, F.col("ts")).cast("int").alias("sec"), "cgi")
+    )
+    dwell = pings.groupBy("imsi", "slot").applyInPandasWithState(
+        _dwell_state_function(max_gap_seconds), _DWELL, _PING_STATE, "update", "NoTimeout"
+    )
     dwell_root = os.path.join(state_dir, "dwell")
-    rejects_root = os.path.join(state_dir, "rejects")
-    stream = read_stream(spark, source, tables.FEED_LINES, max_files_per_trigger)
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
+    def merge_dwell(df: DataFrame, batch_id: int) -> None:
         session = df.sparkSession
-        part = f"batch_id={batch_id}"
-        classified = dw.classify_pings(dw.scan_station_feeds(df), date, cuts).persist()
+        changed = df.persist()
         try:
-            dw.reject_counts(classified).write.mode("overwrite").parquet(os.path.join(rejects_root, part))
-            new = dw.dedupe_pings(dw.accepted_pings(classified))
-            new.write.mode("overwrite").parquet(os.path.join(pings_root, part))
+            touched = changed.select("imsi", "slot").distinct()
+            fresh = changed.filter(F.col("cgi").isNotNull())
+
+            def build(current: DataFrame) -> DataFrame:
+                return current.join(touched, on=["imsi", "slot"], how="left_anti").unionByName(fresh)
+
+            _update_versioned(session, dwell_root, batch_id, _DWELL, build)
         finally:
-            classified.unpersist()
-        pings = _read_or_empty(session, pings_root, _PINGS).filter(F.col("batch_id") <= batch_id)
-        touched = pings.filter(F.col("batch_id") == batch_id).select("imsi", "slot").distinct()
-        history = pings.join(touched, on=["imsi", "slot"], how="left_semi").drop("batch_id")
-        dwell = dw.dwell_from_classified(
-            history.withColumn("reason", F.lit(None).cast("string"))
-        ).select("imsi", "slot", "cgi", "stay_minutes")
-        markers = touched.select(
-            "imsi",
-            "slot",
-            F.lit(None).cast("string").alias("cgi"),
-            F.lit(None).cast("double").alias("stay_minutes"),
-        )
-        dwell.unionByName(markers).write.mode("overwrite").parquet(os.path.join(dwell_root, part))
+            changed.unpersist()
 
-    _run(stream, state_dir, "append", on_batch, once)
+    _run(rejects, os.path.join(state_dir, "rejects-query"), "complete", write_rejects, once)
+    _run(dwell, os.path.join(state_dir, "dwell-query"), "update", merge_dwell, once)
     return state_dir
 
 
 def current_dwell(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The latest dwell rows per (imsi, slot) of a dwell stream's state folder."""
-    versions = _read_or_empty(spark, os.path.join(state_dir, "dwell"), _DWELL)
-    latest = Window.partitionBy("imsi", "slot")
-    return (
-        versions.withColumn("_latest", F.max("batch_id").over(latest))
-        .filter((F.col("batch_id") == F.col("_latest")) & F.col("cgi").isNotNull())
-        .select("imsi", "cgi", "slot", "stay_minutes")
+    """The current dwell rows of a dwell stream's state folder."""
+    return _latest_version(spark, os.path.join(state_dir, "dwell"), _DWELL).select(
+        "imsi", "cgi", "slot", "stay_minutes"
     )
 
 
 def current_reject_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Reject counts by reason summed over all committed batches (four rows)."""
-    counts = _read_or_empty(spark, os.path.join(state_dir, "rejects"), _REJECTS)
+    """Reject counts by reason over all committed batches (four rows)."""
+    counts = _read_or_empty(spark, os.path.join(state_dir, "rejects"), "reason string, n bigint")
     reasons = spark.createDataFrame([(r,) for r in ff.REJECT_REASONS], "reason string")
-    summed = counts.groupBy("reason").agg(F.sum("n").alias("n"))
-    return reasons.join(summed, on="reason", how="left").select(
+    return reasons.join(counts, on="reason", how="left").select(
         "reason", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")
     )
 
@@ -237,9 +346,60 @@ def dwell_time_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 # Next location --------------------------------------------------------------
 
-_VISITS = "imsi string, ts timestamp_ntz, loc string, c bigint, batch_id bigint"
-_CONTRIB = "imsi string, loc string, next_loc string, cnt bigint, batch_id bigint"
-_MODEL = "loc string, next_loc string, probability double"
+_VISIT_INPUT = "imsi string, hour long, loc string"
+_DELTA = "loc string, next_loc string, cnt long"
+_VISIT_STATE = "hours array<long>, locs array<string>, counts array<long>, " \
+    "pair_locs array<string>, pair_next array<string>, pair_counts array<long>"
+_COUNTS = "loc string, next_loc string, cnt bigint"
+
+
+def _pairs_state_function(max_gap_hours: int):
+    """Per subscriber: merge new visits into its visit groups and emit the change in its
+    kept transition counts.
+
+    The state holds the subscriber's visits counted per (hour, place) and the
+    transition counts it contributed so far; the output is the difference,
+    so summing all outputs gives the transition counts of all subscribers.
+    """
+    import pandas as pd
+
+    def update(key, batches, state):
+        frames = [pdf[["hour", "loc"]].assign(c=1) for pdf in batches]
+        old_pairs = pd.DataFrame({"loc": [], "next_loc": [], "cnt": []})
+        if state.exists:
+            hours, locs, counts, p_loc, p_next, p_cnt = state.get
+            frames.append(pd.DataFrame({"hour": list(hours), "loc": list(locs), "c": list(counts)}))
+            old_pairs = pd.DataFrame({"loc": list(p_loc), "next_loc": list(p_next), "cnt": list(p_cnt)})
+        visits = pd.concat(frames, ignore_index=True)
+        groups = visits.groupby(["hour", "loc"], dropna=False, as_index=False)["c"].sum()
+        groups = groups.sort_values(["hour", "loc"], na_position="last", ignore_index=True)
+        nxt_hour = groups["hour"].shift(-1)
+        nxt_loc = groups["loc"].shift(-1)
+        repeats = groups[groups["c"] > 1]
+        repeat_pairs = pd.DataFrame({"loc": repeats["loc"], "next_loc": repeats["loc"], "cnt": repeats["c"] - 1})
+        onward = nxt_hour.notna() & (nxt_hour - groups["hour"] < max_gap_hours)
+        onward_pairs = pd.DataFrame({"loc": groups["loc"][onward], "next_loc": nxt_loc[onward], "cnt": 1})
+        pairs = pd.concat([repeat_pairs, onward_pairs], ignore_index=True)
+        pairs = pairs.groupby(["loc", "next_loc"], dropna=False, as_index=False)["cnt"].sum()
+        state.update(
+            (
+                groups["hour"].astype("int64").tolist(),
+                groups["loc"].tolist(),
+                groups["c"].astype("int64").tolist(),
+                pairs["loc"].tolist(),
+                pairs["next_loc"].tolist(),
+                pairs["cnt"].astype("int64").tolist(),
+            )
+        )
+        delta = pd.concat([pairs, old_pairs.assign(cnt=-old_pairs["cnt"])], ignore_index=True)
+        delta = delta.groupby(["loc", "next_loc"], dropna=False, as_index=False)["cnt"].sum()
+        delta = delta[delta["cnt"] != 0]
+        yield pd.DataFrame(
+            {"loc": delta["loc"].astype(object), "next_loc": delta["next_loc"].astype(object),
+             "cnt": delta["cnt"].astype("int64")}
+        )
+
+    return update
 
 
 def run_next_location_stream(
@@ -248,59 +408,49 @@ def run_next_location_stream(
     state_dir: str,
     max_files_per_trigger: int | None = None,
     once: bool = True,
+    max_gap_hours: int = tr.DEFAULT_MAX_GAP_HOURS,
+    k: int = tr.DEFAULT_K,
 ) -> str:
     """Keep the next-location model up to date as trajectory files arrive, in any order.
 
-    Per batch: append the batch's valid visits counted per (imsi, ts, loc);
-    recompute the kept transition counts of every subscriber the batch
-    touched from that subscriber's whole history; append them as that
-    subscriber's new contribution; then rebuild the model from the latest
-    contribution of every subscriber.
+    Valid visits go to a stateful operator keyed by subscriber whose state is
+    that subscriber's visits counted per (hour, place); a late visit re-pairs
+    the subscriber's history and the operator emits the change in its
+    transition counts.  Each batch adds those changes to the transition-count
+    table and rewrites the model (top ``k`` places per origin).
     """
-    visits_root = os.path.join(state_dir, "visits")
-    contrib_root = os.path.join(state_dir, "contributions")
+    visits = tr.valid_visits(
+        tr.slot_start_time(tr.scan_trajectory(read_stream(spark, source, tables.VISIT_LINES, max_files_per_trigger)))
+    )
+    hours = visits.select(
+        "imsi",
+        F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("ts")).alias("hour"),
+        "loc",
+    )
+    deltas = hours.groupBy("imsi").applyInPandasWithState(
+        _pairs_state_function(max_gap_hours), _DELTA, _VISIT_STATE, "update", "NoTimeout"
+    )
+    counts_root = os.path.join(state_dir, "counts")
     model_path = os.path.join(state_dir, "model")
-    stream = read_stream(spark, source, tables.VISIT_LINES, max_files_per_trigger)
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
+    def merge_counts(df: DataFrame, batch_id: int) -> None:
         session = df.sparkSession
-        part = f"batch_id={batch_id}"
-        visits = tr.valid_visits(tr.slot_start_time(tr.scan_trajectory(df)))
-        counted = visits.groupBy("imsi", "ts", "loc").agg(F.count(F.lit(1)).alias("c"))
-        counted.write.mode("overwrite").parquet(os.path.join(visits_root, part))
-        history = _read_or_empty(session, visits_root, _VISITS).filter(F.col("batch_id") <= batch_id)
-        touched = history.filter(F.col("batch_id") == batch_id).select("imsi").distinct()
-        mine = history.join(touched, on="imsi", how="left_semi")
-        grouped = mine.groupBy("imsi", "ts", "loc").agg(F.sum("c").cast("bigint").alias("c"))
-        kept = tr.filter_transitions(tr.pairs_from_groups(grouped))
-        contrib = kept.groupBy("imsi", "loc", "next_loc").agg(F.sum("n").cast("bigint").alias("cnt"))
-        markers = touched.select(
-            "imsi",
-            F.lit(None).cast("string").alias("loc"),
-            F.lit(None).cast("string").alias("next_loc"),
-            F.lit(0).cast("bigint").alias("cnt"),
-        )
-        contrib.unionByName(markers).write.mode("overwrite").parquet(os.path.join(contrib_root, part))
-        _current_model(session, state_dir, batch_id).write.mode("overwrite").parquet(model_path)
+        change = df.select("loc", "next_loc", F.col("cnt").cast("bigint").alias("cnt"))
 
-    _run(stream, state_dir, "append", on_batch, once)
-    return model_path
+        def build(current: DataFrame) -> DataFrame:
+            summed = current.unionByName(change).groupBy("loc", "next_loc").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+            return summed.filter(F.col("cnt") != 0)
 
+        _update_versioned(session, counts_root, batch_id, _COUNTS, build)
+        counts = _latest_version(session, counts_root, _COUNTS)
+        tr.top_k_per_location(tr.probabilities_from_counts(counts), k).write.mode("overwrite").parquet(model_path)
 
-def _current_model(spark: SparkSession, state_dir: str, up_to: int | None = None) -> DataFrame:
-    versions = _read_or_empty(spark, os.path.join(state_dir, "contributions"), _CONTRIB)
-    if up_to is not None:
-        versions = versions.filter(F.col("batch_id") <= up_to)
-    latest = Window.partitionBy("imsi")
-    current = versions.withColumn("_latest", F.max("batch_id").over(latest)).filter(
-        (F.col("batch_id") == F.col("_latest")) & (F.col("cnt") > 0)
-    )
-    counts = current.groupBy("loc", "next_loc").agg(F.sum("cnt").cast("bigint").alias("cnt"))
-    return tr.top_k_per_location(tr.probabilities_from_counts(counts))
+    _run(deltas, os.path.join(state_dir, "pairs-query"), "update", merge_counts, once)
+    return model_path
 
 
 def current_model(spark: SparkSession, state_dir: str) -> DataFrame:
-    return _read_or_empty(spark, os.path.join(state_dir, "model"), _MODEL)
+    return _read_or_empty(spark, os.path.join(state_dir, "model"), "loc string, next_loc string, probability double")
 
 
 def next_location_stream(spark: SparkSession, folder: str) -> DataFrame:
