@@ -1,21 +1,24 @@
 """Structured Streaming versions of the KPIs, dwell time and the next-location model.
 
 Every job reads its input table as a file stream (new Parquet files landing
-in a folder), keeps its progress in a checkpoint, and after each micro-batch
-rewrites or extends a result table.  A stopped job restarted on the same
-``state_dir`` resumes after the last committed batch, so no line is lost or
-counted twice.  Late lines are never dropped: nothing here uses a watermark.
+in a folder), keeps its progress and operator state in checkpoints under
+``state_dir``, and after each micro-batch rewrites a result table.  A
+stopped job restarted on the same ``state_dir`` resumes after the last
+committed batch, so no line is lost or counted twice.  Late lines are never
+dropped: nothing here uses a watermark.
 
 * Web KPIs keep Spark's own streaming state (counts, sums, distinct
-  addresses) and overwrite a small result table with the complete answer
-  after each batch; rewriting the same answer on a replayed batch is harmless.
+  addresses, counts per host) and overwrite a small result table with the
+  complete answer after each batch; a replayed batch rewrites the same answer.
 * Dwell time and the next-location model depend on the order of each
-  subscriber's history, which a late line can change anywhere.  Each batch
-  appends its pre-aggregated rows to a history table partitioned by batch id,
-  recomputes the affected subscribers with the batch operators, and appends
-  their new rows; the current answer is the latest version per key.
-  Writes go to ``batch_id=N`` folders with overwrite, so a replayed batch
-  replaces its own output and nothing else.
+  subscriber's history, which a late line can change anywhere.  A stateful
+  operator (``applyInPandasWithState``) keyed by (imsi, slot), or by imsi,
+  keeps that key's history: one cell per second, or visits counted per
+  (hour, place).  Each batch loads only the keys it touches.  The dwell
+  operator emits the touched keys' complete rows; the next-place operator
+  emits the change in the subscriber's transition counts.  Both results live
+  in two alternating versioned folders, so a replayed batch rebuilds its
+  version from the same base.
 """
 
 from __future__ import annotations
