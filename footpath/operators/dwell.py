@@ -30,27 +30,30 @@ DEFAULT_MAX_GAP_SECONDS = 3600
 
 
 class FeedNameError(ValueError):
-    """A feed file whose name starts with neither ``POS`` nor ``NET``."""
+    """A feed file whose name starts with neither ``POS`` nor ``NET`` (raised by text readers)."""
 
 
-def scan_station_feeds(feeds: DataFrame) -> DataFrame:
+def scan_station_feeds(feeds: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Tag each feed line by the case-sensitive prefix of its file name.
 
     ``feeds`` has ``line_id``, ``file_name`` and ``line``.  A file named
-    neither ``POS*`` nor ``NET*`` fails the job before any row is returned;
-    the check scans only the file-name column and stops at the first offender.
+    neither ``POS*`` nor ``NET*`` fails the job with an error naming the
+    file: the tag is a ``raise_error`` for such a name, so the check costs no
+    pass of its own and works on streams as well.  ``carry`` names further
+    input columns passed through (such as ``file_name``).
     """
     name = F.col("file_name")
-    known = name.startswith(ff.POS) | name.startswith(ff.NET)
-    bad = feeds.filter(~F.coalesce(known, F.lit(False))).select("file_name").limit(1).collect()
-    if bad:
-        raise FeedNameError(f"feed file {bad[0]['file_name']!r} is neither a POS nor a NET feed")
-    source = F.when(name.startswith(ff.POS), F.lit(ff.POS)).otherwise(F.lit(ff.NET))
-    return feeds.select("line_id", source.alias("source"), "line")
+    source = (
+        F.when(name.startswith(ff.POS), F.lit(ff.POS))
+        .when(name.startswith(ff.NET), F.lit(ff.NET))
+        .otherwise(F.raise_error(F.concat(F.lit("feed file "), name, F.lit(" is neither a POS nor a NET feed"))))
+    )
+    return feeds.select("line_id", source.alias("source"), "line", *[c for c in carry if c != "line"])
 
 
-def _split(tagged: DataFrame, keep: tuple[str, ...] = ("line_id", "source")) -> DataFrame:
+def _split(tagged: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Tagged lines with ``parts``: the fields after trailing tabs are removed, split once."""
+    keep = ["line_id", "source", *carry]
     return evaluate_once(tagged, keep, {"parts": F.split(ff.strip_trailing_tabs(F.col("line")), "\t")})
 
 
@@ -105,7 +108,9 @@ def assign_slot(parsed: DataFrame, cuts: Sequence[int] = DEFAULT_CUTS) -> DataFr
     )
 
 
-def classify_pings(tagged: DataFrame, date: str | None, cuts: Sequence[int] = DEFAULT_CUTS) -> DataFrame:
+def classify_pings(
+    tagged: DataFrame, date: str | None, cuts: Sequence[int] = DEFAULT_CUTS, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Every feed line with its reject reason, or, when accepted, its ts and slot.
 
     Checks run in order and the first failure names the reason: too few
@@ -115,15 +120,15 @@ def classify_pings(tagged: DataFrame, date: str | None, cuts: Sequence[int] = DE
     passes the date check, which processes all days in one run.
 
     ``tagged`` has ``line_id``, ``source`` and ``line``.  Output columns:
-    ``line_id, reason, imsi, cgi, ts, slot``.
+    ``line_id, reason, imsi, cgi, ts, slot``, then the ``carry`` columns.
     """
     cuts = ff.validate_cuts(cuts)
     if date is not None:
         ff.validate_date(date)
     enough, imsi, cgi, time = _fields(F.col("source"), F.col("parts"))
     fields = evaluate_once(
-        _split(tagged),
-        ["line_id"],
+        _split(tagged, carry),
+        ["line_id", *carry],
         {"enough": enough, "imsi": imsi, "cgi": cgi, "time": time, "clock": ff.clock_text(time)},
     )
     enough, imsi, cgi, time = F.col("enough"), F.col("imsi"), F.col("cgi"), F.col("time")
@@ -150,6 +155,7 @@ def classify_pings(tagged: DataFrame, date: str | None, cuts: Sequence[int] = DE
         F.when(accepted, cgi).alias("cgi"),
         F.when(accepted, ff.add_seconds(day_start, secs)).alias("ts"),
         F.when(accepted, slot).alias("slot"),
+        *carry,
     )
 
 
@@ -246,12 +252,17 @@ def reject_counts(classified: DataFrame) -> DataFrame:
     )
 
 
-def rejected_feed_lines(feeds: DataFrame, classified: DataFrame) -> DataFrame:
-    """Rejected feed lines with their reason, file name and text, for a quarantine output."""
-    rejected = classified.filter(F.col("reason").isNotNull()).select("line_id", "reason")
-    return rejected.join(feeds.select("line_id", "file_name", "line"), on="line_id").select(
-        "line_id", "file_name", "line", "reason"
-    )
+def rejected_feed_lines(
+    feeds: DataFrame, date: str | None, cuts: Sequence[int] = DEFAULT_CUTS
+) -> DataFrame:
+    """Rejected feed lines with their reason, file name and text, for a quarantine output.
+
+    The file name and the line ride along through classification, so the
+    feed is read once and never joined back to itself.
+    """
+    carry = ("file_name", "line")
+    classified = classify_pings(scan_station_feeds(feeds, carry=carry), date, cuts, carry=carry)
+    return classified.filter(F.col("reason").isNotNull()).select("line_id", "file_name", "line", "reason")
 
 
 def cell_dwell_totals(dwell: DataFrame) -> DataFrame:

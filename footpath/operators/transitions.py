@@ -35,21 +35,25 @@ BAD_TIME = "BAD_TIME"
 VISIT_REASONS = (KEPT, NO_IMSI, BAD_TIME)
 
 
-def scan_trajectory(lines: DataFrame) -> DataFrame:
-    """Split ``imsi|time|loc`` lines; missing or empty fields are null, extra ones ignored."""
-    split = evaluate_once(lines, ["line_id"], {"parts": tf.pipe_fields(F.col("line"))})
+def scan_trajectory(lines: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Split ``imsi|time|loc`` lines; missing or empty fields are null, extra ones ignored.
+
+    ``carry`` names input columns (such as ``line``) passed through unchanged.
+    """
+    split = evaluate_once(lines, ["line_id", *carry], {"parts": tf.pipe_fields(F.col("line"))})
     parts = F.col("parts")
     return split.select(
         "line_id",
         tf.nonempty(F.get(parts, 0)).alias("imsi"),
         tf.nonempty(F.get(parts, 1)).alias("time"),
         tf.nonempty(F.get(parts, 2)).alias("loc"),
+        *carry,
     )
 
 
-def slot_start_time(visits: DataFrame) -> DataFrame:
+def slot_start_time(visits: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Add ``ts``: the slot start read from the first 13 characters of ``time``."""
-    return evaluate_once(visits, ["line_id", "imsi", "loc"], {"ts": tf.slot_start(F.col("time"))})
+    return evaluate_once(visits, ["line_id", "imsi", "loc", *carry], {"ts": tf.slot_start(F.col("time"))})
 
 
 def _visit_reason() -> Column:
@@ -71,9 +75,9 @@ def trajectory_rejects(timed: DataFrame) -> DataFrame:
 
 def rejected_visit_lines(lines: DataFrame) -> DataFrame:
     """Trajectory lines that cannot become visits, with reason NO_IMSI or BAD_TIME."""
-    timed = lines.transform(scan_trajectory).transform(slot_start_time)
-    rejected = timed.select("line_id", _visit_reason().alias("reason")).filter(F.col("reason") != KEPT)
-    return rejected.join(lines.select("line_id", "line"), on="line_id").select("line_id", "line", "reason")
+    timed = slot_start_time(scan_trajectory(lines, carry=("line",)), carry=("line",))
+    judged = timed.select("line_id", "line", _visit_reason().alias("reason"))
+    return judged.filter(F.col("reason") != KEPT)
 
 
 def valid_visits(timed: DataFrame) -> DataFrame:

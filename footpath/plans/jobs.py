@@ -88,8 +88,7 @@ def run_dwell(
     sinks.write_dwell_text(dw.dwell_from_classified(classified), out_path)
     counts = {r: int(observation.get.get(r, 0) or 0) for r in ff.REJECT_REASONS}
     if quarantine_path:
-        rejected = dw.classify_pings(dw.scan_station_feeds(feeds), date, cuts)
-        sinks.write_quarantine(dw.rejected_feed_lines(feeds, rejected), quarantine_path)
+        sinks.write_quarantine(dw.rejected_feed_lines(feeds, date, cuts), quarantine_path)
     return counts
 
 

@@ -184,9 +184,7 @@ def dwell_by_subscriber_slot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    feeds = tables.feed_lines(spark, folder)
-    classified = dw.classify_pings(dw.scan_station_feeds(feeds), DWELL_DATE, DWELL_CUTS)
-    return dw.rejected_feed_lines(feeds, classified)
+    return dw.rejected_feed_lines(tables.feed_lines(spark, folder), DWELL_DATE, DWELL_CUTS)
 
 
 # Next location --------------------------------------------------------------

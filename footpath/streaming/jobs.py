@@ -208,17 +208,6 @@ def _fields(schema: str) -> list[tuple[str, str]]:
     return [tuple(part.strip().split(" ", 1)) for part in schema.split(",")]
 
 
-def _tag_source_or_fail(feeds: DataFrame) -> DataFrame:
-    """Streaming form of the feed-name check: a misnamed file fails the query, naming it."""
-    name = F.col("file_name")
-    source = (
-        F.when(name.startswith(ff.POS), F.lit(ff.POS))
-        .when(name.startswith(ff.NET), F.lit(ff.NET))
-        .otherwise(F.raise_error(F.concat(F.lit("feed file "), name, F.lit(" is neither a POS nor a NET feed"))))
-    )
-    return feeds.select("line_id", source.alias("source"), "line")
-
-
 # Dwell time -----------------------------------------------------------------
 
 _DWELL = "imsi string, slot string, cgi string, stay_minutes double"
@@ -286,7 +275,7 @@ def run_dwell_time_stream(
 
     def classified_stream() -> DataFrame:
         feeds = read_stream(spark, source, tables.FEED_LINES, max_files_per_trigger)
-        return dw.classify_pings(_tag_source_or_fail(feeds), date, cuts)
+        return dw.classify_pings(dw.scan_station_feeds(feeds), date, cuts)
 
     rejects = classified_stream().filter(F.col("reason").isNotNull()).groupBy("reason").agg(
         F.count(F.lit(1)).alias("n")

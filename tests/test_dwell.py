@@ -71,8 +71,10 @@ def test_reject_counts_on_f3(spark):
 
 def test_misnamed_feed_file_fails(spark):
     feeds = feeds_df(spark, {"POS_1": POS_1[:1], "OTHER": ["x"]})
-    with pytest.raises(dw.FeedNameError, match="OTHER"):
-        dw.scan_station_feeds(feeds)
+    with pytest.raises(Exception, match="OTHER"):
+        dw.scan_station_feeds(feeds).collect()
+    with pytest.raises(Exception, match="OTHER"):
+        dw.dwell_time(dw.scan_station_feeds(feeds), DATE, CUTS).collect()
 
 
 @pytest.mark.parametrize(
