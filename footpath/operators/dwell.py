@@ -295,3 +295,15 @@ def dwell_text(dwell: DataFrame) -> DataFrame:
     return dwell.select(
         F.concat_ws("|", "imsi", "cgi", "slot", F.col("stay_minutes").cast("string")).alias("line")
     )
+
+
+def cell_hourly_footfall(classified: DataFrame) -> DataFrame:
+    """Distinct subscribers with an accepted ping per cell and clock hour.
+
+    Output ``cgi, hour, subscribers``.  Distinct (cell, hour, subscriber)
+    triples are formed first, a partial aggregate that collapses a chatty
+    subscriber on the map side, and then counted per (cell, hour).
+    """
+    accepted = classified.filter(F.col("reason").isNull())
+    triples = accepted.select("cgi", F.hour("ts").alias("hour"), "imsi").distinct()
+    return triples.groupBy("cgi", "hour").agg(F.count(F.lit(1)).alias("subscribers"))

@@ -243,3 +243,34 @@ def robot_hits_by_kind(log: DataFrame, robot_agents: DataFrame) -> DataFrame:
         F.coalesce(F.col("hits"), F.lit(0)).cast("bigint").alias("hits"),
         F.coalesce(F.col("unique_ips"), F.lit(0)).cast("bigint").alias("unique_ips"),
     )
+
+
+def request_path(request: Column) -> Column:
+    """The target of a ``METHOD target PROTOCOL`` request without its query string.
+
+    Null when the request is not three space-separated parts (``-``, empty,
+    truncated requests).
+    """
+    target = F.regexp_extract(request, r"\A[^ ]+ ([^ ]+) [^ ]+\z", 1)
+    return F.when(target != "", F.substring_index(target, "?", 1))
+
+
+def top_pages(log: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` request paths with the most page views, ranked from 1, ties by path.
+
+    Page views follow the rules of ``page_views``; requests without a readable
+    path are left out.  The ranking is a group-limited ``row_number``.
+    """
+    views = (
+        log.filter(_page_view_condition())
+        .select(request_path(F.col("request")).alias("path"))
+        .filter(F.col("path").isNotNull())
+        .groupBy("path")
+        .agg(F.count(F.lit(1)).alias("views"))
+    )
+    w = Window.orderBy(F.col("views").desc(), F.col("path").asc())
+    return (
+        views.withColumn("rank", F.row_number().over(w))
+        .filter(F.col("rank") <= k)
+        .select(F.col("rank").cast("int"), "path", "views")
+    )

@@ -102,6 +102,10 @@ def daily_web_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return wl.daily_web_kpis(_parsed_log(spark, folder, _KPI + ("time_local",)))
 
 
+def top_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return wl.top_pages(_parsed_log(spark, folder, ("request", "status", "user_agent")), k=20)
+
+
 def robot_hits_by_kind(spark: SparkSession, folder: str) -> DataFrame:
     return wl.robot_hits_by_kind(_parsed_log(spark, folder, ("ip", "user_agent")), tables.robot_agents(spark, folder))
 
@@ -183,6 +187,10 @@ def dwell_by_subscriber_slot(spark: SparkSession, folder: str) -> DataFrame:
     return dw.dwell_by_subscriber_slot(dwell_time(spark, folder))
 
 
+def cell_hourly_footfall(spark: SparkSession, folder: str) -> DataFrame:
+    return dw.cell_hourly_footfall(classify_pings(spark, folder))
+
+
 def rejected_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return dw.rejected_feed_lines(tables.feed_lines(spark, folder), DWELL_DATE, DWELL_CUTS)
 

@@ -170,6 +170,20 @@ SELECT k.kind, CAST(coalesce(h.hits, 0) AS BIGINT) AS hits, CAST(coalesce(h.uniq
 FROM kinds k LEFT JOIN hits h ON k.kind = h.kind
 """
 
+TOP_PAGES = f"""
+WITH p AS ({PARSED_LOG}),
+views AS (
+  SELECT split_part(regexp_extract(request, '^[^ ]+ ([^ ]+) [^ ]+$', 1), '?', 1) AS path, count(*) AS views
+  FROM p
+  WHERE NOT {_HAS_MARKER} AND {_IS_VIEW_STATUS} AND NOT {_IS_ROBOT}
+    AND regexp_extract(request, '^[^ ]+ ([^ ]+) [^ ]+$', 1) <> ''
+  GROUP BY 1
+)
+SELECT CAST(rank AS INTEGER) AS rank, path, CAST(views AS BIGINT) AS views FROM (
+  SELECT row_number() OVER (ORDER BY views DESC, path ASC) AS rank, path, views FROM views
+) WHERE rank <= 20
+"""
+
 # Cell dwell time --------------------------------------------------------------
 
 DWELL_DATE = "2026-05-06"
@@ -336,6 +350,12 @@ SELECT imsi, slot, sum(stay_minutes) AS total_minutes, CAST(count(DISTINCT cgi)
 FROM ({DWELL_TIME}) GROUP BY imsi, slot
 """
 
+CELL_HOURLY_FOOTFALL = f"""
+WITH {_classified(DWELL_DATE)}
+SELECT cgi, CAST(hour(ts) AS INTEGER) AS hour, CAST(count(DISTINCT imsi) AS BIGINT) AS subscribers
+FROM classified WHERE reason IS NULL GROUP BY cgi, hour(ts)
+"""
+
 REJECTED_FEED_LINES = f"""
 WITH {_classified(DWELL_DATE)}
 SELECT c.line_id, f.file_name, f.line, c.reason
@@ -492,6 +512,7 @@ BY_QUERY = {
     "web_kpi_text": WEB_KPI_TEXT,
     "daily_web_kpis": DAILY_WEB_KPIS,
     "robot_hits_by_kind": ROBOT_HITS_BY_KIND,
+    "top_pages": TOP_PAGES,
     "scan_station_feeds": SCAN_STATION_FEEDS,
     "decode_pings": DECODE_PINGS,
     "classify_pings": CLASSIFY_PINGS,
@@ -508,6 +529,7 @@ BY_QUERY = {
     "cell_dwell_totals": CELL_DWELL_TOTALS,
     "dwell_by_subscriber_slot": DWELL_BY_SUBSCRIBER_SLOT,
     "rejected_feed_lines": REJECTED_FEED_LINES,
+    "cell_hourly_footfall": CELL_HOURLY_FOOTFALL,
     "scan_trajectory": SCAN_TRAJECTORY,
     "slot_start_time": SLOT_START_TIME,
     "consecutive_pairs": CONSECUTIVE_PAIRS,
