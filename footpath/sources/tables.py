@@ -36,10 +36,13 @@ def spread(df: DataFrame) -> DataFrame:
     small one stored as a single row group would otherwise parse in one task
     while the other cores idle; it is dealt round-robin to every core.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the scan's splits read as they are.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
