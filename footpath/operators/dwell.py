@@ -126,14 +126,13 @@ def classify_pings(
     if date is not None:
         ff.validate_date(date)
     enough, imsi, cgi, time = _fields(F.col("source"), F.col("parts"))
-    fields = evaluate_once(
-        _split(tagged, carry),
-        ["line_id", *carry],
-        {"enough": enough, "imsi": imsi, "cgi": cgi, "time": time, "clock": ff.clock_text(time)},
-    )
+    once = {"enough": enough, "imsi": imsi, "cgi": cgi, "time": time, "clock": ff.clock_text(time)}
+    if date is None:
+        once["day_start"] = _day_start(time)
+    fields = evaluate_once(_split(tagged, carry), ["line_id", *carry], once)
     enough, imsi, cgi, time = F.col("enough"), F.col("imsi"), F.col("cgi"), F.col("time")
     if date is None:
-        day_start = _day_start(time)
+        day_start = F.col("day_start")
         date_ok = day_start.isNotNull()
     else:
         day_start = F.lit(date).cast("date").cast("timestamp_ntz")
