@@ -107,15 +107,6 @@ def clock_text_seconds(clock: Column) -> Column:
     return F.when(ok, h * 3600 + m * 60 + s)
 
 
-def clock_seconds(time: Column) -> Column:
-    """Seconds after midnight read from ``<10 chars> H:M:S...``; null unless a real time.
-
-    Hours must be 0-23 and minutes and seconds 0-59; text after the seconds
-    (a fraction, a zone word) is ignored and never rounds.
-    """
-    return clock_text_seconds(clock_text(time))
-
-
 def slot_end_hour(hour: Column, cuts: Sequence[int]) -> Column:
     """First cut above the hour; null when the hour is at or past the last cut."""
     expr = F.lit(None).cast("int")

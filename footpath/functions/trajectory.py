@@ -19,11 +19,6 @@ def nonempty(value: Column) -> Column:
     return F.when(value != "", value)
 
 
-def pipe_field(line: Column, index: int) -> Column:
-    """Field ``index`` (zero-based) of a pipe-delimited line; null when missing or empty."""
-    return nonempty(F.get(pipe_fields(line), index))
-
-
 def slot_start(time: Column) -> Column:
     """Start of the visit slot: the first 13 characters read as ``yyyy-MM-dd HH``.
 

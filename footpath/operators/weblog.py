@@ -133,7 +133,7 @@ def referrer_counts(log: DataFrame, legacy_trim: bool = False) -> DataFrame:
     """Non-marker requests per referrer host; non-URL referrers are their own host."""
     return (
         exclude_requests(log)
-        .select(wf.referrer_host(F.col("referrer"), legacy_trim).alias("referrer_host"))
+        .transform(lambda df: with_referrer_host(df, legacy_trim))
         .groupBy("referrer_host")
         .agg(F.count(F.lit(1)).alias("hits"))
     )
