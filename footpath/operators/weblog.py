@@ -274,3 +274,36 @@ def top_pages(log: DataFrame, k: int = 20) -> DataFrame:
         .filter(F.col("rank") <= k)
         .select(F.col("rank").cast("int"), "path", "views")
     )
+
+
+def ua_robot_classification(log: DataFrame, robot_agents: DataFrame) -> DataFrame:
+    """Per distinct user agent: whether it is a robot, how that was recognised, and its traffic.
+
+    ``robot_by`` is ``list`` when the agent is in the known-robot list (its
+    ``kind`` is given), ``name`` when it names itself a robot (bot, spider,
+    crawl, slurp, ASCII case ignored), and null for other agents.  ``hits``
+    counts its requests; ``page_views`` counts those that pass the ad-marker
+    and status rules of ``page_views`` and come from an agent that is not a
+    robot by either rule.  Requests are first aggregated per agent (a partial
+    aggregate), so the small robot list joins the distinct agents only.
+    This combines the robot word rule with an exact list; a third-party
+    agent database would classify some agents differently.
+    """
+    per_agent = log.groupBy("user_agent").agg(
+        F.count(F.lit(1)).alias("hits"),
+        F.count_if(~wf.has_ad_marker(F.col("request")) & wf.status_is_view(F.col("status"))).alias("views_if_human"),
+    )
+    listed = robot_agents.select(F.col("agent").alias("user_agent"), "kind")
+    joined = per_agent.join(bounded_broadcast(listed), on="user_agent", how="left")
+    robot_by = (
+        F.when(F.col("kind").isNotNull(), F.lit("list"))
+        .when(wf.is_robot_agent(F.col("user_agent")), F.lit("name"))
+    )
+    return joined.select(
+        "user_agent",
+        robot_by.isNotNull().alias("is_robot"),
+        robot_by.alias("robot_by"),
+        "kind",
+        F.col("hits").cast("bigint").alias("hits"),
+        F.when(robot_by.isNull(), F.col("views_if_human")).otherwise(F.lit(0)).cast("bigint").alias("page_views"),
+    )

@@ -106,6 +106,11 @@ def top_pages(spark: SparkSession, folder: str) -> DataFrame:
     return wl.top_pages(_parsed_log(spark, folder, ("request", "status", "user_agent")), k=20)
 
 
+def ua_robot_classification(spark: SparkSession, folder: str) -> DataFrame:
+    log = _parsed_log(spark, folder, ("request", "status", "user_agent"))
+    return wl.ua_robot_classification(log, tables.robot_agents(spark, folder))
+
+
 def robot_hits_by_kind(spark: SparkSession, folder: str) -> DataFrame:
     return wl.robot_hits_by_kind(_parsed_log(spark, folder, ("ip", "user_agent")), tables.robot_agents(spark, folder))
 

@@ -184,6 +184,25 @@ SELECT CAST(rank AS INTEGER) AS rank, path, CAST(views AS BIGINT) AS views FROM
 ) WHERE rank <= 20
 """
 
+UA_ROBOT_CLASSIFICATION = f"""
+WITH p AS ({PARSED_LOG}),
+per_agent AS (
+  SELECT user_agent, count(*) AS hits,
+         count(*) FILTER (WHERE NOT {_HAS_MARKER} AND {_IS_VIEW_STATUS}) AS views_if_human
+  FROM p GROUP BY user_agent
+),
+judged AS (
+  SELECT a.user_agent, r.kind, a.hits, a.views_if_human,
+         CASE WHEN r.kind IS NOT NULL THEN 'list'
+              WHEN regexp_matches(translate(a.user_agent, '{_UPPER}', '{_UPPER.lower()}'), 'bot|spider|crawl|slurp')
+              THEN 'name' END AS robot_by
+  FROM per_agent a LEFT JOIN robot_agents r ON a.user_agent = r.agent
+)
+SELECT user_agent, robot_by IS NOT NULL AS is_robot, robot_by, kind, CAST(hits AS BIGINT) AS hits,
+       CAST(CASE WHEN robot_by IS NULL THEN views_if_human ELSE 0 END AS BIGINT) AS page_views
+FROM judged
+"""
+
 # Cell dwell time --------------------------------------------------------------
 
 DWELL_DATE = "2026-05-06"
@@ -513,6 +532,7 @@ BY_QUERY = {
     "daily_web_kpis": DAILY_WEB_KPIS,
     "robot_hits_by_kind": ROBOT_HITS_BY_KIND,
     "top_pages": TOP_PAGES,
+    "ua_robot_classification": UA_ROBOT_CLASSIFICATION,
     "scan_station_feeds": SCAN_STATION_FEEDS,
     "decode_pings": DECODE_PINGS,
     "classify_pings": CLASSIFY_PINGS,

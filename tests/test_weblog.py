@@ -180,3 +180,18 @@ def test_text_round_trip(spark, scratch_dir):
     assert got[0] == "\t5"
     with pytest.raises(Exception):
         sinks.write_scalar_kpi(wl.page_views(log), os.path.join(out, "page_views"))
+
+
+def test_agent_classification_report(spark):
+    agents = ["Mozilla/5.0", "Googlebot/2.1", "curl/8", "Mozilla/5.0"]
+    rows = [f'10.0.0.{i} - - [04/Jan/2012:10:00:00 +0800] "GET /p HTTP/1.1" 200 1 "-" "{a}"' for i, a in enumerate(agents)]
+    rows.append('10.0.0.9 - - [04/Jan/2012:10:00:00 +0800] "GET /ctp080113 HTTP/1.1" 200 1 "-" "Mozilla/5.0"')
+    log = wl.parse_access_log(lines_df(spark, rows))
+    listed = spark.createDataFrame([("curl/8", "tool")], "agent string, kind string")
+    got = {r.user_agent: (r.is_robot, r.robot_by, r.kind, r.hits, r.page_views)
+           for r in wl.ua_robot_classification(log, listed).collect()}
+    assert got == {
+        "Mozilla/5.0": (False, None, None, 3, 2),
+        "Googlebot/2.1": (True, "name", None, 1, 0),
+        "curl/8": (True, "list", "tool", 1, 0),
+    }
