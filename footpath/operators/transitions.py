@@ -334,9 +334,9 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
 def location_rank(
     probs: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-8,
     max_iterations: int = 500,
-    steps_per_write: int = 20,
+    steps_per_write: int = 10,
     broadcast_rows: int = 1_000_000,
     work_folder: str | None = None,
 ) -> DataFrame:
@@ -354,9 +354,10 @@ def location_rank(
     place.  ``steps_per_write`` steps chain in one plan; then the ranks are
     written as a Parquet table under ``work_folder`` (two tables used in
     turn), which cuts the lineage, and the largest relative change of the
-    last step is checked against ``tolerance``.  A graph of at most
-    ``broadcast_rows`` rows (counted first) is broadcast, and its steps then
-    run in one partition, a block of steps in a single stage.  ``work_folder``
+    last step is checked against ``tolerance``; a relative change below
+    1e-8 bounds the relative error of the ranks well below 1e-6.  A graph of
+    at most ``broadcast_rows`` rows (counted first) is broadcast to the step
+    joins.  ``work_folder``
     defaults to a new folder under the session's checkpoint directory.
     """
     from footpath.session import new_work_folder
@@ -383,18 +384,13 @@ def location_rank(
     n = graph.filter(F.col("leak").isNotNull()).count()
     if n == 0:
         return spark.createDataFrame([], "loc string, rank double")
-    small_graph = graph.count() <= broadcast_rows
-    if small_graph:
+    if graph.count() <= broadcast_rows:
         graph = F.broadcast(graph)
     teleport = (1.0 - damping) / n
     every_node = Window.partitionBy()
     rank = graph.filter(F.col("leak").isNotNull()).select(F.col("src").alias("node"), F.lit(1.0 / n).alias("rank"))
     done = 0
     while done < max_iterations:
-        if small_graph:
-            # The whole graph is in every task already; one partition lets the
-            # sums and the window of a step run without an exchange.
-            rank = rank.coalesce(1)
         for _ in range(min(steps_per_write, max_iterations - done)):
             flows = rank.join(graph, rank.node == graph.src).select(
                 "dst",
