@@ -92,19 +92,19 @@ def weighted_pairs(visits: DataFrame) -> DataFrame:
     Visits order by ``ts``, then ``loc`` ascending with null last; ``n``
     visits of a subscriber give ``n - 1`` pairs in total.
     """
-    return pairs_from_groups(visits.groupBy("imsi", "ts", "loc").agg(F.count(F.lit(1)).alias("c")))
+    return pairs_from_groups(visit_groups(visits))
 
 
-def pairs_from_groups(groups: DataFrame) -> DataFrame:
-    """Weighted consecutive pairs from visit groups ``imsi, ts, loc, c`` (``c`` equal visits).
+def link_groups(groups: DataFrame) -> DataFrame:
+    """Each visit group with the time and place of the subscriber's next group.
 
-    ``(imsi, ts, loc)`` must be unique in ``groups``.  One window per
-    subscriber over the groups, in (ts, loc nulls last) order, links each
-    group to the next; a group of ``c`` visits also pairs with itself
-    ``c - 1`` times.  Each group emits at most two rows, from one pass.
+    Adds ``following_ts`` and ``following_loc`` (null for the last group).
+    ``c`` is part of the ordering, a no-op because (imsi, ts, loc) is
+    unique, so every consumer of these links needs the same exchange of the
+    groups and adaptive execution can reuse one shuffle for all of them.
     """
-    w = Window.partitionBy("imsi").orderBy(F.col("ts").asc(), F.col("loc").asc_nulls_last())
-    linked = groups.select(
+    w = Window.partitionBy("imsi").orderBy(F.col("ts").asc(), F.col("loc").asc_nulls_last(), F.col("c"))
+    return groups.select(
         "imsi",
         "ts",
         "loc",
@@ -112,6 +112,22 @@ def pairs_from_groups(groups: DataFrame) -> DataFrame:
         F.lead("ts").over(w).alias("following_ts"),
         F.lead("loc").over(w).alias("following_loc"),
     )
+
+
+def visit_groups(visits: DataFrame) -> DataFrame:
+    """Visits counted per ``(imsi, ts, loc)`` as ``c``, with a map-side partial count."""
+    return visits.groupBy("imsi", "ts", "loc").agg(F.count(F.lit(1)).alias("c"))
+
+
+def pairs_from_groups(groups: DataFrame) -> DataFrame:
+    """Weighted consecutive pairs from visit groups ``imsi, ts, loc, c`` (``c`` equal visits).
+
+    ``(imsi, ts, loc)`` must be unique in ``groups``.  One window per
+    subscriber over the groups, in (ts, loc nulls last) order, links each
+    group to the next; a group of ``c`` visits also pairs with itself
+    ``c - 1`` times.  Each group emits at most two rows, from one pass.
+    """
+    linked = link_groups(groups)
     repeat = F.struct(
         F.col("ts").alias("next_ts"), F.col("loc").alias("next_loc"), (F.col("c") - 1).alias("n")
     )
@@ -267,23 +283,44 @@ def last_visits(visits: DataFrame) -> DataFrame:
     )
 
 
-def predict_next_location(visits: DataFrame, model: DataFrame) -> DataFrame:
-    """Likeliest next place after each subscriber's latest visit, by ``model``.
+def predict_from_groups(
+    groups: DataFrame, max_gap_hours: int = DEFAULT_MAX_GAP_HOURS, k: int = DEFAULT_K
+) -> DataFrame:
+    """Predictions and the model they use from one set of visit groups.
 
-    ``model`` is the output of ``next_location``; its first row per origin
-    (highest probability, ties by next_loc nulls last) is the prediction.
+    The subscriber's last group is the one with no following group, and the
+    model is learned from the same links, so the visits are read and
+    exchanged once.
     """
+    linked = link_groups(groups)
+    last = linked.filter(F.col("following_ts").isNull()).select(
+        "imsi", F.col("ts").alias("last_ts"), F.col("loc").alias("last_loc")
+    )
+    model = next_location_from_pairs(filter_transitions(pairs_from_groups(groups), max_gap_hours), k)
+    return _join_prediction(last, model)
+
+
+def _join_prediction(last: DataFrame, model: DataFrame) -> DataFrame:
     w = Window.partitionBy("loc").orderBy(F.col("probability").desc(), F.col("next_loc").asc_nulls_last())
     best = (
         model.withColumn("_rank", F.row_number().over(w))
         .filter(F.col("_rank") == 1)
         .select(F.col("loc").alias("last_loc"), F.col("next_loc").alias("predicted_loc"), "probability")
     )
-    return last_visits(visits).join(best, on="last_loc", how="left").select(
+    return last.join(best, on="last_loc", how="left").select(
         "imsi", "last_ts", "last_loc", "predicted_loc", "probability"
     )
 
 
+def predict_next_location(visits: DataFrame, model: DataFrame) -> DataFrame:
+    """Likeliest next place after each subscriber's latest visit, by ``model``.
+
+    ``model`` is the output of ``next_location``; its first row per origin
+    (highest probability, ties by next_loc nulls last) is the prediction.
+    """
+    return _join_prediction(last_visits(visits), model)
+
+
 def next_location_backtest(pairs: DataFrame, cutoff: str, k: int = DEFAULT_K) -> DataFrame:
     """Train on pairs ending before ``cutoff``, test on pairs starting at or after it.
 

@@ -280,8 +280,7 @@ def location_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_next_location(spark: SparkSession, folder: str) -> DataFrame:
-    visits = tr.valid_visits(_timed(spark, folder))
-    return tr.predict_next_location(visits, tr.next_location(_lines(spark, folder)))
+    return tr.predict_from_groups(tr.visit_groups(tr.valid_visits(_timed(spark, folder))))
 
 
 def next_location_backtest(spark: SparkSession, folder: str) -> DataFrame:

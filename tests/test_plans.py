@@ -49,6 +49,7 @@ def test_no_python_evaluation_and_partitioned_windows(spark, folder, name):
         ("reject_counts", "feed_lines"),
         ("next_location", "visit_lines"),
         ("transition_probabilities", "visit_lines"),
+        ("predict_next_location", "visit_lines"),
     ],
 )
 def test_input_is_scanned_once(spark, folder, name, table):
