@@ -132,7 +132,9 @@ def pairs_from_groups(groups: DataFrame) -> DataFrame:
         F.col("ts").alias("next_ts"), F.col("loc").alias("next_loc"), (F.col("c") - 1).alias("n")
     )
     onward = F.struct(
-        F.col("following_ts").alias("next_ts"), F.col("following_loc").alias("next_loc"), F.lit(1).cast("bigint").alias("n")
+        F.col("following_ts").alias("next_ts"),
+        F.col("following_loc").alias("next_loc"),
+        F.lit(1).cast("bigint").alias("n"),
     )
     candidates = F.array(
         F.when(F.col("c") > 1, repeat), F.when(F.col("following_ts").isNotNull(), onward)
@@ -163,7 +165,12 @@ def expand_pairs(weighted: DataFrame) -> DataFrame:
     )
     size = F.least(F.lit(_EXPAND_CHUNK).cast("bigint"), F.col("n") - F.col("_chunk") * _EXPAND_CHUNK)
     return chunks.select(
-        "imsi", "ts", "next_ts", "loc", "next_loc", F.explode(F.array_repeat(F.lit(True), size.cast("int"))).alias("_one")
+        "imsi",
+        "ts",
+        "next_ts",
+        "loc",
+        "next_loc",
+        F.explode(F.array_repeat(F.lit(True), size.cast("int"))).alias("_one"),
     ).drop("_one")
 
 
@@ -354,7 +361,9 @@ def next_location_backtest(pairs: DataFrame, cutoff: str, k: int = DEFAULT_K) ->
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("test_pairs"),
         F.coalesce(F.sum(F.when(F.col("covered"), F.col("n"))), F.lit(0)).cast("bigint").alias("covered"),
         F.coalesce(F.sum(F.when(F.col("model_rank") == 1, F.col("n"))), F.lit(0)).cast("bigint").alias("hits_at_1"),
-        F.coalesce(F.sum(F.when(F.col("model_rank").isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("hits_at_3"),
+        F.coalesce(F.sum(F.when(F.col("model_rank").isNotNull(), F.col("n"))), F.lit(0))
+        .cast("bigint")
+        .alias("hits_at_3"),
     )
     return summary.withColumn(
         "hit_rate_at_3",

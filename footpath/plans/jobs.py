@@ -98,7 +98,8 @@ def run_dwell_all_days(
     """Write dwell rows for every day in the feeds, one Parquet folder per day; return reject counts."""
     cuts = ff.validate_cuts(cuts)
     feeds = text.read_station_feeds(spark, feed_path)
-    classified, observation = _reject_metrics(dw.classify_pings(dw.scan_station_feeds(feeds), None, cuts), "rejects_all")
+    all_days = dw.classify_pings(dw.scan_station_feeds(feeds), None, cuts)
+    classified, observation = _reject_metrics(all_days, "rejects_all")
     dwell = dw.dwell_from_classified(classified, by_day=True).select("day", "imsi", "cgi", "slot", "stay_minutes")
     sinks.write_by_day(dwell, out_dir)
     return {r: int(observation.get.get(r, 0) or 0) for r in ff.REJECT_REASONS}

@@ -430,7 +430,11 @@ def run_next_location_stream(
         change = df.select("loc", "next_loc", F.col("cnt").cast("bigint").alias("cnt"))
 
         def build(current: DataFrame) -> DataFrame:
-            summed = current.unionByName(change).groupBy("loc", "next_loc").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+            summed = (
+                current.unionByName(change)
+                .groupBy("loc", "next_loc")
+                .agg(F.sum("cnt").cast("bigint").alias("cnt"))
+            )
             return summed.filter(F.col("cnt") != 0)
 
         _update_versioned(session, counts_root, batch_id, _COUNTS, build)
