@@ -158,6 +158,22 @@ def classify_pings(
     )
 
 
+def accepted_pings_for_day(tagged: DataFrame, date: str, cuts: Sequence[int] = DEFAULT_CUTS) -> DataFrame:
+    """Accepted pings of ``date`` (``imsi, cgi, ts, slot``), skipping other days' lines early.
+
+    A line can only be accepted when its time starts with the date, so its
+    text must contain the date.  That plain substring test runs before the
+    split and the clock expression and drops the other days' lines (most of
+    a multi-day feed) at the cost of one scan of each line.  Reject counts
+    still need ``classify_pings`` over every line.
+    """
+    ff.validate_date(date)
+    # The source test keeps the file-name check on every line: for a lawful
+    # name it is false, for any other name evaluating it fails the job.
+    candidates = tagged.filter(F.col("line").contains(date) | F.col("source").isNull())
+    return accepted_pings(classify_pings(candidates, date, cuts))
+
+
 def accepted_pings(classified: DataFrame) -> DataFrame:
     """Accepted rows of ``classify_pings``: ``imsi, cgi, ts, slot``."""
     return classified.filter(F.col("reason").isNull()).select("imsi", "cgi", "ts", "slot")
@@ -207,9 +223,15 @@ def dwell_from_classified(
     classified: DataFrame, by_day: bool = False, max_gap_seconds: int = DEFAULT_MAX_GAP_SECONDS
 ) -> DataFrame:
     """Dwell rows from ``classify_pings`` output."""
+    return dwell_from_accepted(accepted_pings(classified), by_day, max_gap_seconds)
+
+
+def dwell_from_accepted(
+    accepted: DataFrame, by_day: bool = False, max_gap_seconds: int = DEFAULT_MAX_GAP_SECONDS
+) -> DataFrame:
+    """Dwell rows from accepted pings ``imsi, cgi, ts, slot``."""
     return (
-        accepted_pings(classified)
-        .transform(dedupe_pings)
+        accepted.transform(dedupe_pings)
         .transform(lambda df: ping_intervals(df, by_day=by_day))
         .transform(lambda df: filter_dwell_gaps(df, max_gap_seconds))
         .transform(lambda df: sum_dwell(df, by_day=by_day))
@@ -223,7 +245,7 @@ def dwell_time(
     max_gap_seconds: int = DEFAULT_MAX_GAP_SECONDS,
 ) -> DataFrame:
     """Minutes each subscriber stayed at each cell in each slot of ``date``."""
-    return dwell_from_classified(classify_pings(tagged, date, cuts), max_gap_seconds=max_gap_seconds)
+    return dwell_from_accepted(accepted_pings_for_day(tagged, date, cuts), max_gap_seconds=max_gap_seconds)
 
 
 def dwell_time_all_days(

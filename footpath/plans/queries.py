@@ -9,6 +9,7 @@ and cuts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footpath.operators import dwell as dw
 from footpath.operators import transitions as tr
@@ -148,7 +149,7 @@ def classify_pings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_pings(spark: SparkSession, folder: str) -> DataFrame:
-    accepted = dw.accepted_pings(classify_pings(spark, folder))
+    accepted = dw.accepted_pings_for_day(_tagged(spark, folder), DWELL_DATE, DWELL_CUTS)
     return dw.dedupe_pings(accepted).select("imsi", "slot", "ts", "cgi")
 
 
@@ -193,7 +194,8 @@ def dwell_by_subscriber_slot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cell_hourly_footfall(spark: SparkSession, folder: str) -> DataFrame:
-    return dw.cell_hourly_footfall(classify_pings(spark, folder))
+    accepted = dw.accepted_pings_for_day(_tagged(spark, folder), DWELL_DATE, DWELL_CUTS)
+    return dw.cell_hourly_footfall(accepted.withColumn("reason", F.lit(None).cast("string")))
 
 
 def rejected_feed_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -285,10 +285,9 @@ def run_dwell_time_stream(
     def write_rejects(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(rejects_path)
 
-    pings = (
-        classified_stream()
-        .filter(F.col("reason").isNull())
-        .select("imsi", "slot", F.timestamp_diff("SECOND", day_start, F.col("ts")).cast("int").alias("sec"), "cgi")
+    feeds = read_stream(spark, source, tables.FEED_LINES, max_files_per_trigger)
+    pings = dw.accepted_pings_for_day(dw.scan_station_feeds(feeds), date, cuts).select(
+        "imsi", "slot", F.timestamp_diff("SECOND", day_start, F.col("ts")).cast("int").alias("sec"), "cgi"
     )
     dwell = pings.groupBy("imsi", "slot").applyInPandasWithState(
         _dwell_state_function(max_gap_seconds), _DWELL, _PING_STATE, "update", "NoTimeout"

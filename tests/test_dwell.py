@@ -75,6 +75,10 @@ def test_misnamed_feed_file_fails(spark):
         dw.scan_station_feeds(feeds).collect()
     with pytest.raises(Exception, match="OTHER"):
         dw.dwell_time(dw.scan_station_feeds(feeds), DATE, CUTS).collect()
+    # also when no line of the misnamed file holds the requested day
+    other_day = feeds_df(spark, {"POS_1": POS_1[:1], "OTHER": ["u\ti\t1\tA\t2001-01-01 08:00:00"]})
+    with pytest.raises(Exception, match="OTHER"):
+        dw.dwell_time(dw.scan_station_feeds(other_day), DATE, CUTS).collect()
 
 
 @pytest.mark.parametrize(
