@@ -34,6 +34,11 @@ def _parsed_log(spark: SparkSession, folder: str, fields: tuple[str, ...] = _ALL
     return wl.parse_access_log(tables.access_log(spark, folder), fields)
 
 
+def scan_access_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every access-log line with its file, as read for the KPI jobs."""
+    return tables.access_log(spark, folder)
+
+
 def parse_access_log(spark: SparkSession, folder: str) -> DataFrame:
     return _parsed_log(spark, folder)
 

@@ -58,6 +58,8 @@ _IS_ROBOT = (
 _HAS_MARKER = "(contains(request, 'ctp080113') OR contains(request, 'popwin_js'))"
 _IS_VIEW_STATUS = "(status IS NULL OR status = 200)"
 
+SCAN_ACCESS_LOG = "SELECT line_id, log_file, line FROM access_log"
+
 PARSE_ACCESS_LOG = PARSED_LOG
 
 MALFORMED_LOG_LINES = f"""
@@ -514,6 +516,7 @@ FROM scored
 
 # What each named query returns, for the queries that have an exact answer.
 BY_QUERY = {
+    "scan_access_log": SCAN_ACCESS_LOG,
     "parse_access_log": PARSE_ACCESS_LOG,
     "malformed_log_lines": MALFORMED_LOG_LINES,
     "exclude_requests": EXCLUDE_REQUESTS,

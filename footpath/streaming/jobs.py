@@ -297,6 +297,10 @@ def run_dwell_time_stream(
     def merge_dwell(df: DataFrame, batch_id: int) -> None:
         session = df.sparkSession
         changed = df.persist()
+        if changed.isEmpty():
+            # Nothing of the day changed; the newest version stays current.
+            changed.unpersist()
+            return
         try:
             touched = changed.select("imsi", "slot").distinct()
             fresh = changed.filter(F.col("cgi").isNotNull())
@@ -426,6 +430,8 @@ def run_next_location_stream(
 
     def merge_counts(df: DataFrame, batch_id: int) -> None:
         session = df.sparkSession
+        if df.isEmpty():
+            return
         change = df.select("loc", "next_loc", F.col("cnt").cast("bigint").alias("cnt"))
 
         def build(current: DataFrame) -> DataFrame:
