@@ -73,6 +73,26 @@ def log_field(line: Column, name: str) -> Column:
     return F.regexp_extract(line, COMBINED_LOG_PATTERN, LOG_FIELDS.index(name) + 1)
 
 
+# Joins the packed fields; a line holding this character takes the per-field path.
+_PACK_SEPARATOR = "\u0000"
+
+
+def log_fields_packed(line: Column, names: tuple[str, ...]) -> Column:
+    """The raw text of several fields of a matching line in one regular-expression pass.
+
+    The whole line is replaced by its groups joined by NUL and then split,
+    so a line costs one match however many fields are read.  Null for a line
+    that contains NUL itself; ``log_field`` serves those lines.
+    """
+    template = _PACK_SEPARATOR.join(f"${LOG_FIELDS.index(n) + 1}" for n in names)
+    packed = F.regexp_replace(line, COMBINED_LOG_PATTERN, template)
+    return F.when(~line.contains(_PACK_SEPARATOR), F.split(packed, _PACK_SEPARATOR))
+
+
+def has_pack_separator(line: Column) -> Column:
+    return line.contains(_PACK_SEPARATOR)
+
+
 def unquote(token: Column) -> Column:
     """Drop the enclosing double quotes of a quoted token; bare tokens pass unchanged."""
     return F.when(

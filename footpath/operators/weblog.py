@@ -48,8 +48,14 @@ def parse_access_log(lines: DataFrame, fields: tuple[str, ...] = wf.LOG_FIELDS)
     """
     line = F.col("line")
     matched = lines.filter(wf.log_line_matches(line))
-    raw = evaluate_once(matched, ["line_id"], {name: wf.log_field(line, name) for name in fields})
-    return raw.select("line_id", *[_TYPED[name](F.col(name)).alias(name) for name in fields])
+    # One match packs every wanted field; a line containing the packing
+    # separator falls back to one extraction per field.
+    rare = wf.has_pack_separator(line)
+    exprs = {"_packed": wf.log_fields_packed(line, tuple(fields))}
+    exprs.update({f"_{name}": F.when(rare, wf.log_field(line, name)) for name in fields})
+    raw = evaluate_once(matched, ["line_id"], exprs)
+    text = {name: F.coalesce(F.get(F.col("_packed"), i), F.col(f"_{name}")) for i, name in enumerate(fields)}
+    return raw.select("line_id", *[_TYPED[name](text[name]).alias(name) for name in fields])
 
 
 def malformed_log_lines(lines: DataFrame) -> DataFrame:

@@ -103,3 +103,11 @@ def test_parser_matches_plain_python(spark):
         assert (row.status, row.bytes) == (want_status, want_bytes), line
     assert expected_count == len(got)
     assert expected_count > 300
+
+
+def test_lines_with_the_packing_separator_still_parse(spark):
+    # made-up line with a NUL inside the agent, which the packed path cannot carry
+    line = '10.0.0.1 - - [01/Mar/2026:00:00:01 +0800] "GET / HTTP/1.1" 200 5 "-" "bad\x00agent"'
+    df = spark.createDataFrame([(1, "r.log", line)], "line_id bigint, log_file string, line string")
+    row = wl.parse_access_log(df).collect()[0]
+    assert row.user_agent == "bad\x00agent" and row.status == 200 and row.request == "GET / HTTP/1.1"

@@ -66,8 +66,8 @@ def test_scan_reads_only_the_line(spark, folder):
 
 def test_log_regex_runs_once_per_field(spark, folder):
     plan = executed_plan(queries.page_views(spark, folder))
-    # rlike once, plus one extraction each for request, status and user agent
-    assert plan.count("regexp_extract(line") == 3
+    # rlike once, plus one packing pass for request, status and user agent
+    assert plan.count("regexp_replace(line") == 1
 
 
 def test_dwell_sum_reuses_window_partitioning(spark, folder):
