@@ -66,7 +66,8 @@ def read_trajectory(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Pipe-delimited ``imsi|time|loc`` files read with a declared schema.
 
     No header, quoting or escaping; missing or empty fields are null and
-    fields after the third are ignored.  Output ``line_id, imsi, time, loc``.
+    fields after the third are ignored.  Blank lines give no row (they hold
+    no visit).  Output ``line_id, imsi, time, loc``.
     """
     df = (
         spark.read.schema(TRAJECTORY_SCHEMA)

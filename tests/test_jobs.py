@@ -80,3 +80,21 @@ def test_next_location_job(spark, scratch_dir):
     got = {(r.loc, r.next_loc): round(r.probability, 12) for r in jobs.run_next_location(spark, path, show=False).collect()}
     assert got[("H", "W")] == 0.4 and got[("W", "H")] == 1.0
     assert got[("中山大学", "广州信息港")] == 0.6
+
+
+def test_trajectory_text_path_matches_table_path(spark, scratch_dir, data_root):
+    from collections import Counter
+
+    from footpath.operators import transitions as tr
+    from footpath.sources import tables, text
+
+    lines = [r.line for r in tables.visit_lines(spark, os.path.join(data_root, "odd")).collect()]
+    path = os.path.join(scratch_dir, "visits.txt")
+    write(path, lines)
+    by_csv = Counter((r.imsi, r.time, r.loc) for r in text.read_trajectory(spark, path).collect())
+    by_split = Counter((r.imsi, r.time, r.loc) for r in tr.scan_trajectory(text.read_trajectory_lines(spark, path)).collect())
+    assert by_csv == by_split
+    from_text = {(r.loc, r.next_loc): round(r.probability, 12) for r in jobs.run_next_location(spark, path, show=False).collect()}
+    from_table = {(r.loc, r.next_loc): round(r.probability, 12)
+                  for r in tr.next_location(tables.visit_lines(spark, os.path.join(data_root, "odd"))).collect()}
+    assert from_text == from_table
