@@ -98,3 +98,18 @@ def test_trajectory_text_path_matches_table_path(spark, scratch_dir, data_root):
     from_table = {(r.loc, r.next_loc): round(r.probability, 12)
                   for r in tr.next_location(tables.visit_lines(spark, os.path.join(data_root, "odd"))).collect()}
     assert from_text == from_table
+
+
+def test_command_line_usage(spark, capsys):
+    assert jobs.main([]) == 2
+    assert jobs.main(["dwell", "too", "few"]) == 2
+    assert "python -m footpath.plans.jobs" in capsys.readouterr().out
+
+
+def test_work_dir_uses_the_session_checkpoint_setting(spark):
+    from footpath.session import new_work_folder, work_dir
+
+    configured = spark.conf.get("spark.checkpoint.dir")
+    assert work_dir(spark) == configured
+    first, second = new_work_folder(spark, "job"), new_work_folder(spark, "job")
+    assert first != second and first.startswith(configured)
