@@ -105,8 +105,18 @@ def run_dwell_all_days(
     return {r: int(observation.get.get(r, 0) or 0) for r in ff.REJECT_REASONS}
 
 
-def run_next_location(spark: SparkSession, path: str, show: bool = True) -> DataFrame:
-    """Read trajectory files with a declared schema and return (and print) the model."""
+def run_next_location(
+    spark: SparkSession, path: str, show: bool = True, quarantine_path: str | None = None
+) -> DataFrame:
+    """Read trajectory files with a declared schema and return (and print) the model.
+
+    With ``quarantine_path`` the lines that cannot become visits (no
+    subscriber, unreadable time) are written there as Parquet, with their
+    reason.
+    """
+    if quarantine_path:
+        rejected = tr.rejected_visit_lines(text.read_trajectory_lines(spark, path))
+        sinks.write_quarantine(rejected, quarantine_path)
     visits = text.read_trajectory(spark, path)
     timed = tr.slot_start_time(visits.select("line_id", "imsi", "time", "loc"))
     model = tr.next_location_from_pairs(tr.filter_transitions(tr.weighted_pairs(tr.valid_visits(timed))))

@@ -76,8 +76,11 @@ def test_dwell_all_days_job(spark, scratch_dir):
 
 def test_next_location_job(spark, scratch_dir):
     path = os.path.join(scratch_dir, "lbs.data")
-    write(path, F4 + F5)
-    got = {(r.loc, r.next_loc): round(r.probability, 12) for r in jobs.run_next_location(spark, path, show=False).collect()}
+    write(path, F4 + F5 + ["|2020-01-01 00-09|H", "z|2020/01/01 00-09|H"])
+    quarantine = os.path.join(scratch_dir, "rejected_visits")
+    model = jobs.run_next_location(spark, path, show=False, quarantine_path=quarantine)
+    got = {(r.loc, r.next_loc): round(r.probability, 12) for r in model.collect()}
+    assert sorted(r.reason for r in spark.read.parquet(quarantine).collect()) == ["BAD_TIME", "NO_IMSI"]
     assert got[("H", "W")] == 0.4 and got[("W", "H")] == 1.0
     assert got[("中山大学", "广州信息港")] == 0.6
 
