@@ -8,7 +8,7 @@ job.  Run from a shell::
     python -m footpath.plans.jobs daily-web-kpis <log path> <output folder>
     python -m footpath.plans.jobs dwell <feed folder> <output path> <yyyy-MM-dd> <cuts, e.g. 07-09-17-24>
     python -m footpath.plans.jobs dwell-all-days <feed folder> <output folder> <cuts>
-    python -m footpath.plans.jobs next-location <trajectory path>
+    python -m footpath.plans.jobs next-location <trajectory path> [quarantine folder]
 """
 
 from __future__ import annotations
@@ -143,8 +143,8 @@ def main(argv: list[str]) -> int:
         counts = run_dwell_all_days(spark, *args)
         for reason, n in counts.items():
             print(f"{reason}\t{n}")
-    elif command == "next-location" and len(args) == 1:
-        run_next_location(spark, args[0])
+    elif command == "next-location" and len(args) in (1, 2):
+        run_next_location(spark, args[0], quarantine_path=args[1] if len(args) == 2 else None)
     else:
         print(__doc__)
         return 2
