@@ -57,7 +57,6 @@ _REFERRER_URL_REST = (
     r"(?is)\A(?:https?|ftp)://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)(?::[0-9]*)?(?:[/?#].*|\z)"
 )
 
-_MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 _LOG_TIME_PATTERN = (
     r"\A\[([0-9]{2})/([A-Z][a-z]{2})/([0-9]{4}):([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] [+-][0-9]{4}\]\z"
 )
@@ -143,16 +142,8 @@ def log_day(time_local: Column) -> Column:
     """Calendar date written in ``[dd/Mon/yyyy:HH:mm:ss +hhmm]``, offset not applied.
 
     Null for ``-`` or text that is not a real date and time of that form.
+    The date is rearranged by one ``regexp_replace`` and read with a strict
+    English month pattern; the match test keeps only well-formed text.
     """
-    month = F.regexp_extract(time_local, _LOG_TIME_PATTERN, 2)
-    month_number = F.lit(None).cast("string")
-    for i, name in reversed(list(enumerate(_MONTHS, start=1))):
-        month_number = F.when(month == name, F.lit(f"{i:02d}")).otherwise(month_number)
-    iso = F.concat(
-        F.regexp_extract(time_local, _LOG_TIME_PATTERN, 3),
-        F.lit("-"),
-        month_number,
-        F.lit("-"),
-        F.regexp_extract(time_local, _LOG_TIME_PATTERN, 1),
-    )
-    return F.when(time_local.rlike(_LOG_TIME_PATTERN), iso.try_cast("date"))
+    rearranged = F.regexp_replace(time_local, _LOG_TIME_PATTERN, "$3-$2-$1")
+    return F.when(time_local.rlike(_LOG_TIME_PATTERN), F.try_to_date(rearranged, "yyyy-MMM-dd"))
