@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footpath.llm.near_duplicates import near_duplicate_components
 from footpath.llm.substring_dedup import remove_repeated_passages
 
 
@@ -22,3 +23,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document once passages found in earlier documents are cut."""
     cut = remove_repeated_passages(documents(spark, folder).select("doc_id", "text"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate component of each document, by the Jaccard similarity of its shingles."""
+    return near_duplicate_components(documents(spark, folder)).withColumnRenamed("id", "doc_id")
