@@ -21,7 +21,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footpath.llm.sketch import merged_sketch, sketch_bits
@@ -36,6 +36,7 @@ SHARED, COMMON, VERY_COMMON = 2, 32, 1024
 
 _SMALL_SET = 20
 _LEADER_ROUNDS = 3
+_PARITY_WORDS = 4
 
 
 def _sets(batch: Batch) -> list[np.ndarray]:
@@ -85,6 +86,21 @@ def _combined_keys(common: np.ndarray, level: np.ndarray, missing: int, size: in
     return np.concatenate([mix(mix(x[:, 0] + salt) * np.uint64(3) + x[:, 1:].sum(axis=1, dtype=np.uint64)) for x in (pairs, triples)])
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap with a bit for each of 256 shingle classes: whether the set holds an odd number of the class.
+
+    Two bitmaps differ in at most as many bits as the sets differ in shingles.
+    """
+    odd = np.bincount((shingles & np.uint64(64 * _PARITY_WORDS - 1)).astype(np.int64), minlength=64 * _PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _may_link(a: str, b: str) -> Column:
+    """False only for documents whose sets differ in more shingles than a link allows."""
+    differing = sum((F.bit_count(F.col(a)[f"p{k}"].bitwiseXOR(F.col(b)[f"p{k}"])) for k in range(_PARITY_WORDS)), F.lit(0))
+    return (100 + PERCENT) * differing <= (100 - PERCENT) * (F.col(a)["n"] + F.col(b)["n"])
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for record in batches:
         sets = _sets(read_batch(record.column(1)))
@@ -157,9 +173,13 @@ def near_duplicate_components(docs: DataFrame, doc_id: str = "doc_id", text: str
             ends = np.cumsum([len(s) for s in sets])
             keys = [np.unique(set_keys(s, levels[end - len(s) : end])) for s, end in zip(sets, ends)]
             rows = np.repeat(np.arange(len(sets)), [len(k) for k in keys])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64)), record.column(0).take(pa.array(rows))], ["key", "id"])
+            bits = np.concatenate([parity(s) for s in sets]).reshape(-1, _PARITY_WORDS)
+            sizes = np.array([len(s) for s in sets], dtype=np.int64)
+            columns = [np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64), sizes[rows], *bits[rows].T]
+            yield pa.RecordBatch.from_arrays([record.column(0).take(pa.array(rows))] + [pa.array(c) for c in columns], ["id", "key", "n", "p0", "p1", "p2", "p3"])
 
-    unique.mapInArrow(index, "key long, id long").write.parquet(f"{folder}/index")
+    indexed = unique.mapInArrow(index, "id long, key long, n long, p0 long, p1 long, p2 long, p3 long")
+    indexed.select("key", F.struct("id", "n", "p0", "p1", "p2", "p3").alias("doc")).write.parquet(f"{folder}/index")
     links = _links(spark.read.parquet(f"{folder}/index"), unique, folder)
 
     merged = components(links, f"{folder}/components")
@@ -176,18 +196,28 @@ def _links(index: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
     """
     spark = index.sparkSession
     bodies = texts.select("id", "body")
-    links = None
-    labels = None
+    sizes = index.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    index = index.join(sizes, "key")
+    centre = index.groupBy(F.col("doc.id").alias("id")).agg(F.sum("size").alias("weight"))
+    index = index.drop("size").join(centre, F.col("doc.id") == F.col("id"))
+    index.write.parquet(f"{folder}/shared")
+    index = spark.read.parquet(f"{folder}/shared")
+    links = labels = None
     for step in range(_LEADER_ROUNDS + 1):
         own = index.withColumn("component", F.col("id")) if labels is None else index.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        parts = own.groupBy("key", "component").agg(F.min(F.struct(F.xxhash64("id", F.lit(step)), "id"))["id"].alias("leader"), F.count("*").alias("n"))
+        # The first leader is the document that shares most; later ones are any others.
+        rank = F.struct((F.col("weight") if step == 0 else F.xxhash64("id", F.lit(step))).alias("rank"), "doc")
+        parts = own.groupBy("key", "component").agg(F.max(rank).alias("leader"), F.count("*").alias("n"))
         chosen = parts.groupBy("key").agg(F.max(F.struct("n", "leader", "component")).alias("top"), F.count("*").alias("n_parts")).where("n_parts > 1")
-        open_keys = own.join(chosen.select("key", "top"), "key").where("component != top.component")
+        chosen = chosen.select("key", F.col("top.leader.doc").alias("leader"), F.col("top.component").alias("largest"))
+        open_keys = own.join(chosen, "key").where("component != largest")
         if step < _LEADER_ROUNDS:
-            pairs = open_keys.select(F.col("top.leader").alias("x"), F.col("id").alias("y"))
+            pairs = open_keys.select(F.col("leader").alias("x"), F.col("doc").alias("y")).where(_may_link("x", "y"))
         else:
-            others = own.select("key", F.col("id").alias("y"), F.col("component").alias("other"))
-            pairs = open_keys.select("key", F.col("id").alias("x"), "component").join(others, "key").where("component != other").select("x", "y")
+            others = own.select("key", F.col("doc").alias("y"), F.col("component").alias("other"))
+            left = open_keys.select(F.col("key").alias("own_key"), F.col("doc").alias("x"), "component")
+            pairs = left.join(others, (F.col("own_key") == F.col("key")) & (F.col("component") != F.col("other")) & _may_link("x", "y"))
+        pairs = pairs.select(F.col("x.id").alias("x"), F.col("y.id").alias("y"))
         pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
         both = pairs.join(bodies.withColumnRenamed("id", "a").withColumnRenamed("body", "left"), "a").join(bodies.withColumnRenamed("id", "b").withColumnRenamed("body", "right"), "b")
         both.select("a", "b", "left", "right").mapInArrow(_verify, "a long, b long").write.parquet(f"{folder}/links/step={step}")
