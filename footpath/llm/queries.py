@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footpath.llm.near_duplicates import near_duplicate_components
+from footpath.llm.quality import quality_rules
 from footpath.llm.substring_dedup import remove_repeated_passages
 
 
@@ -28,3 +29,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate component of each document, by the Jaccard similarity of its shingles."""
     return near_duplicate_components(documents(spark, folder)).withColumnRenamed("id", "doc_id")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Base counts and the keep decision of the quality rules for each document."""
+    return quality_rules(documents(spark, folder))
