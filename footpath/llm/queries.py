@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footpath.llm.decontamination import benchmark_passages
 from footpath.llm.near_duplicates import near_duplicate_components
 from footpath.llm.quality import quality_rules
 from footpath.llm.substring_dedup import remove_repeated_passages
@@ -34,3 +35,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Base counts and the keep decision of the quality rules for each document."""
     return quality_rules(documents(spark, folder))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents, with their place and similarity."""
+    return benchmark_passages(documents(spark, folder), _table(spark, folder, "benchmark"))
