@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footpath.llm.decontamination import benchmark_passages
+from footpath.llm.language_model import language_model_scores
 from footpath.llm.near_duplicates import near_duplicate_components
 from footpath.llm.quality import quality_rules
 from footpath.llm.substring_dedup import remove_repeated_passages
@@ -40,3 +41,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in documents, with their place and similarity."""
     return benchmark_passages(documents(spark, folder), _table(spark, folder, "benchmark"))
+
+
+def _remainder(divisor: int) -> Column:
+    """The part of the corpus a document falls in, by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of each document; a fifth of the documents is held out of training."""
+    docs = documents(spark, folder).select("doc_id", "text", (_remainder(5) == 1).alias("held_out"))
+    scores = language_model_scores(docs, "not held_out").withColumnRenamed("id", "doc_id")
+    return scores.select("doc_id", (_remainder(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
