@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footpath.llm.budget import least_count
 from footpath.llm.words import read_batch
 from footpath.session import new_work_folder
 
@@ -188,14 +189,7 @@ def train_tree(texts: DataFrame, folder: str) -> ContextTree:
     estimate = _log_estimate(total - ones, ones)
     stop = np.exp(estimate - np.logaddexp(estimate, split))
 
-    # Nodes by the power of two of their count: the rarest go when there are too many.
-    sizes = nodes.groupBy(F.floor(F.log2("total")).alias("size")).count().orderBy(F.desc("size")).collect()
-    least, kept = 0, 0
-    for row in sizes:
-        kept += row["count"]
-        if kept > MAX_NODES:
-            least = 2 ** (row["size"] + 1)
-            break
+    least = least_count(nodes, "total", MAX_NODES)
     table = nodes.where(F.col("total") >= least).select("key", F.col("stop").cast("float"), F.col("one").cast("float")).toArrow()
     keys, stops, one = (table[c].to_numpy() for c in ("key", "stop", "one"))
     return ContextTree(np.concatenate([_key(0, before, 0), keys]), np.concatenate([stop, stops]), np.concatenate([(ones + 0.5) / (total + 1), one]))
@@ -232,7 +226,7 @@ def language_model_scores(docs: DataFrame, training: str, doc_id: str = "doc_id"
     counts = spark.read.parquet(f"{folder}/words")
     n_all, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     base = math.log10(n_all + 0.5 * (n_distinct + 1))
-    table = counts.where(F.col("n") >= max(1, n_all / MAX_FREQUENT_WORDS)).toArrow().sort_by("word")
+    table = counts.where(F.col("n") >= least_count(counts, "n", MAX_FREQUENT_WORDS)).toArrow().sort_by("word")
     frequent = spark.sparkContext.broadcast((table["word"].to_numpy(), table["n"].to_numpy()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

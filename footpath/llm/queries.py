@@ -7,11 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footpath.llm.bpe import decode_ids, encode_texts
 from footpath.llm.decontamination import benchmark_passages
 from footpath.llm.language_model import language_model_scores
 from footpath.llm.near_duplicates import near_duplicate_components
 from footpath.llm.quality import quality_rules
 from footpath.llm.substring_dedup import remove_repeated_passages
+from footpath.llm.token_files import read_token_files, write_token_files
+from footpath.session import new_work_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +56,29 @@ def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder).select("doc_id", "text", (_remainder(5) == 1).alias("held_out"))
     scores = language_model_scores(docs, "not held_out").withColumnRenamed("id", "doc_id")
     return scores.select("doc_id", (_remainder(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def _tokenizer(name: str) -> str:
+    """The JSON of a tokenizer in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files, and describe what a reader finds in them."""
+    path = new_work_folder(spark, "token-files")
+    write_token_files(documents(spark, folder), path, _tokenizer("word_bpe_49k.json"), end_id=2)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's byte-level token ids and of the text decoded from them."""
+    definition = _tokenizer("byte_bpe_50k.json")
+    encoded = encode_texts(documents(spark, folder).select("doc_id", "text"), definition)
+    joined = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return decode_ids(encoded, definition).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(joined.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
