@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from footpath.llm.bpe import decode_ids, encode_texts
 from footpath.llm.decontamination import benchmark_passages
+from footpath.llm.language import identify_languages
 from footpath.llm.language_model import language_model_scores
 from footpath.llm.near_duplicates import near_duplicate_components
 from footpath.llm.quality import quality_rules
@@ -82,3 +83,10 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(joined.cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of each document; a quarter of the documents is held out of training."""
+    docs = documents(spark, folder).withColumn("held_out", _remainder(4) == 2)
+    found = identify_languages(docs, "not held_out").withColumnRenamed("id", "doc_id")
+    return found.select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
