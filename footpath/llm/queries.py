@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footpath.llm.bpe import decode_ids, encode_texts
+from footpath.llm.chat import rotate_perspectives
 from footpath.llm.decontamination import benchmark_passages
 from footpath.llm.language import identify_languages
 from footpath.llm.language_model import language_model_scores
@@ -15,6 +16,7 @@ from footpath.llm.near_duplicates import near_duplicate_components
 from footpath.llm.quality import quality_rules
 from footpath.llm.substring_dedup import remove_repeated_passages
 from footpath.llm.token_files import read_token_files, write_token_files
+from footpath.llm.toxicity import toxicity_scores
 from footpath.session import new_work_folder
 
 
@@ -59,7 +61,7 @@ def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", (_remainder(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_definition(name: str) -> str:
     """The JSON of a tokenizer in the folder that TOKENIZER_DIR names."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
@@ -68,13 +70,13 @@ def _tokenizer(name: str) -> str:
 def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, and describe what a reader finds in them."""
     path = new_work_folder(spark, "token-files")
-    write_token_files(documents(spark, folder), path, _tokenizer("word_bpe_49k.json"), end_id=2)
+    write_token_files(documents(spark, folder), path, tokenizer_definition("word_bpe_49k.json"), end_id=2)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's byte-level token ids and of the text decoded from them."""
-    definition = _tokenizer("byte_bpe_50k.json")
+    definition = tokenizer_definition("byte_bpe_50k.json")
     encoded = encode_texts(documents(spark, folder).select("doc_id", "text"), definition)
     joined = F.concat_ws(",", F.col("ids").cast("array<string>"))
     return decode_ids(encoded, definition).select(
@@ -90,3 +92,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder).withColumn("held_out", _remainder(4) == 2)
     found = identify_languages(docs, "not held_out").withColumnRenamed("id", "doc_id")
     return found.select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of each document; a fifth of the labels is held out of training."""
+    labels = _table(spark, folder, "labels").where(_remainder(5) != 0)
+    found = toxicity_scores(documents(spark, folder), labels).withColumnRenamed("id", "doc_id")
+    return found.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation rendered from the point of view of each participant."""
+    return rotate_perspectives(_table(spark, folder, "conversations"))
