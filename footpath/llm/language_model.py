@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footpath.llm.budget import least_count
-from footpath.llm.words import read_batch
+from footpath.llm.words import in_slices, read_batch
 from footpath.session import new_work_folder
 
 DEPTH = 5
 
 #: Largest numbers of tree nodes and of frequent words held by every task.
 #: Rarer contexts are left to their parents; rarer words are looked up by a join.
-MAX_NODES = 4_000_000
+MAX_NODES = 2_000_000
 MAX_FREQUENT_WORDS = 1_000_000
 
 _PIECE = 4 << 20
@@ -165,7 +165,7 @@ def train_tree(texts: DataFrame, folder: str) -> ContextTree:
     spark = texts.sparkSession
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for record in batches:
+        for record in in_slices(batches):
             codes, _ = coded_bytes([plain_text(x) for x in record.column(0).to_pylist()])
             found, counts = np.unique(codes, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["code", "n"])
@@ -231,7 +231,7 @@ def language_model_scores(docs: DataFrame, training: str, doc_id: str = "doc_id"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, often = frequent.value
-        for record in batches:
+        for record in in_slices(batches):
             ids, bodies = record.column(0), [plain_text(x) for x in record.column(1).to_pylist()]
             codes, sizes = coded_bytes(bodies)
             scores = np.add.reduceat(tree.value.score(codes), np.cumsum(sizes) - sizes)

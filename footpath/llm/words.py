@@ -8,6 +8,7 @@ pass of numpy over a batch's bytes yields the hashes of all its words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -126,6 +127,13 @@ def read_batch(column: pa.Array | pa.ChunkedArray) -> Batch:
     return Batch(data, bounds, word_start, np.searchsorted(word_start, bounds))
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that numbers made for every byte or word stay few."""
+    for batch in batches:
+        for low in range(0, batch.num_rows, rows):
+            yield batch.slice(low, rows)
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """The hash of every run of ``size`` consecutive words, by its first word.
 
