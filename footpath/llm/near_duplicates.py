@@ -144,7 +144,7 @@ def components(links: DataFrame, folder: str) -> DataFrame:
         step += 1
 
 
-def near_duplicate_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_sketch_bits: int = 28) -> DataFrame:
+def near_duplicate_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_sketch_bits: int = 27) -> DataFrame:
     """The near-duplicate component of every document.
 
     Two documents link when the Jaccard similarity of their sets of distinct
@@ -180,6 +180,7 @@ def near_duplicate_components(docs: DataFrame, doc_id: str = "doc_id", text: str
 
     indexed = unique.mapInArrow(index, "id long, key long, n long, p0 long, p1 long, p2 long, p3 long")
     indexed.select("key", F.struct("id", "n", "p0", "p1", "p2", "p3").alias("doc")).write.parquet(f"{folder}/index")
+    sketch.release()
     links = _links(spark.read.parquet(f"{folder}/index"), unique, folder)
 
     merged = components(links, f"{folder}/components")

@@ -41,9 +41,10 @@ class Sketch:
             np.minimum(least, level & 3, out=least)
         return least
 
-    def unpersist(self) -> None:
+    def release(self) -> None:
+        """Free the sketch on all machines; nothing that is still to run may use it."""
         for row in self.rows:
-            row.unpersist()
+            row.destroy()
 
 
 def _cells(items: np.ndarray, row: int, bits: int) -> np.ndarray:

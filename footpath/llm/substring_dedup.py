@@ -38,7 +38,7 @@ def _anchors(batch: Batch, hashes: np.ndarray, window: int) -> tuple[np.ndarray,
     return starts, anchors, new
 
 
-def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW, max_sketch_bits: int = 27) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW, max_sketch_bits: int = 26) -> DataFrame:
     """Cut every word covered by a window whose words also start in a document with a smaller id.
 
     Returns the rows and columns of ``docs`` with ``n_words``, ``n_removed``
