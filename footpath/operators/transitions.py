@@ -384,78 +384,42 @@ def location_rank(
     tolerance: float = 1e-8,
     max_iterations: int = 500,
     steps_per_write: int = 10,
-    broadcast_rows: int = 1_000_000,
     work_folder: str | None = None,
 ) -> DataFrame:
     """Long-run share of time per place on the transition graph, with random restarts.
 
-    Power iteration of ``rank(b) = (1 - d) / N + d * (sum_a rank(a) p(a, b)
-    + dangling / N)``, where ``dangling`` is the rank mass of the probability
-    that leaves a node for no named place.
-
-    The graph is over places, not visits.  Each node also gets a zero-weight
-    edge to itself that carries its leaked probability, so one join of the
-    ranks with the edge table yields both the inflow of every node and its
-    dangling mass, and a step reads the previous ranks once.  The total
-    dangling mass is a window sum over the step's node rows, one row per
-    place.  ``steps_per_write`` steps chain in one plan; then the ranks are
-    written as a Parquet table under ``work_folder`` (two tables used in
-    turn), which cuts the lineage, and the largest relative change of the
-    last step is checked against ``tolerance``; a relative change below
-    1e-8 bounds the relative error of the ranks well below 1e-6.  A graph of
-    at most ``broadcast_rows`` rows (counted first) is broadcast to the step
-    joins.  ``work_folder``
-    defaults to a new folder under the session's checkpoint directory.
+    A walker follows the probabilities, or with probability ``1 - damping``
+    (and whenever it leaves for no named place) restarts anywhere.  Restarts
+    reach every place alike, so they only scale the answer: the ranks are
+    ``y(b) = 1 + damping * sum_a y(a) p(a, b)`` divided by their sum.
+
+    ``steps_per_write`` steps chain in one plan; then the values are written
+    as a Parquet table under ``work_folder``, which cuts the lineage, and the
+    largest relative change of the last step is held against ``tolerance``.
+    Ranks that have not settled after ``max_iterations`` steps are an error.
     """
     spark = probs.sparkSession
     folder = work_folder or new_work_folder(spark, "location-rank")
     edges = probs.filter(F.col("loc").isNotNull() & F.col("next_loc").isNotNull()).select(
         F.col("loc").alias("src"), F.col("next_loc").alias("dst"), F.col("probability").alias("p")
     )
-    named = (
-        probs.select(F.col("loc").alias("node"))
-        .unionByName(probs.select(F.col("next_loc").alias("node")))
-        .filter(F.col("node").isNotNull())
-        .distinct()
-    )
-    out_mass = edges.groupBy("src").agg(F.sum("p").alias("out"))
-    leaks = named.join(out_mass, named.node == out_mass.src, "left").select(
-        F.col("node").alias("src"),
-        F.col("node").alias("dst"),
-        F.lit(0.0).alias("p"),
-        (F.lit(1.0) - F.coalesce(F.col("out"), F.lit(0.0))).alias("leak"),
-    )
-    graph = _materialize(edges.withColumn("leak", F.lit(None).cast("double")).unionByName(leaks), f"{folder}/graph")
-    n = graph.filter(F.col("leak").isNotNull()).count()
-    if n == 0:
-        return spark.createDataFrame([], "loc string, rank double")
-    if graph.count() <= broadcast_rows:
-        graph = F.broadcast(graph)
-    teleport = (1.0 - damping) / n
-    every_node = Window.partitionBy()
-    rank = graph.filter(F.col("leak").isNotNull()).select(F.col("src").alias("node"), F.lit(1.0 / n).alias("rank"))
-    done = 0
-    while done < max_iterations:
-        for _ in range(min(steps_per_write, max_iterations - done)):
-            flows = rank.join(graph, rank.node == graph.src).select(
-                "dst",
-                (F.col("rank") * F.col("p")).alias("inflow"),
-                F.when(F.col("leak").isNotNull(), F.col("rank") * F.col("leak")).alias("dangling"),
-                F.when(F.col("leak").isNotNull(), F.col("rank")).alias("old"),
-            )
-            per_node = flows.groupBy("dst").agg(
-                F.sum("inflow").alias("inflow"), F.sum("dangling").alias("dangling"), F.max("old").alias("old")
+    places = probs.select(F.col("loc").alias("node")).unionByName(probs.select(F.col("next_loc").alias("node")))
+    places = _materialize(places.filter(F.col("node").isNotNull()).distinct(), f"{folder}/places")
+    # An edge without a probability leads each place to itself: one join then reads the last values once.
+    itself = places.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(None).cast("double").alias("p"))
+    graph = _materialize(edges.unionByName(itself), f"{folder}/graph")
+    value = places.withColumn("y", F.lit(1.0))
+    for done in range(steps_per_write, max_iterations + 1, steps_per_write):
+        for _ in range(steps_per_write):
+            flows = value.join(graph, value.node == graph.src).select(
+                F.col("dst").alias("node"), (F.col("y") * F.col("p")).alias("inflow"), F.when(F.col("p").isNull(), F.col("y")).alias("old")
             )
-            total_dangling = F.sum("dangling").over(every_node)
-            rank = per_node.select(
-                F.col("dst").alias("node"),
-                (F.lit(teleport) + F.lit(damping) * (F.col("inflow") + total_dangling / F.lit(n))).alias("rank"),
-                "old",
+            value = flows.groupBy("node").agg(
+                (F.lit(1.0) + F.lit(damping) * F.coalesce(F.sum("inflow"), F.lit(0.0))).alias("y"), F.max("old").alias("old")
             )
-            done += 1
-        rank = _materialize(rank, f"{folder}/rank-{(done // steps_per_write) % 2}")
-        change = rank.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
-        rank = rank.select("node", "rank")
-        if change is not None and change < tolerance:
-            break
-    return rank.select(F.col("node").alias("loc"), "rank")
+        value = _materialize(value, f"{folder}/values-{done}")
+        change, total = value.agg(F.max(F.abs(F.col("y") - F.col("old")) / F.col("y")), F.sum("y")).first()
+        if change is None or change < tolerance:
+            return value.select(F.col("node").alias("loc"), (F.col("y") / F.lit(total)).alias("rank"))
+        value = value.select("node", "y")
+    raise RuntimeError(f"the ranks have not settled after {max_iterations} steps")

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from footpath.functions import weblog as wf
 from footpath.functions.evaluate import evaluate_once
-from footpath.plans.joins import bounded_broadcast
 
 
 _TYPED = {
@@ -86,12 +85,10 @@ def drop_robots(log: DataFrame, words: tuple[str, ...] = wf.ROBOT_WORDS) -> Data
 def drop_listed_robots(log: DataFrame, robot_agents: DataFrame) -> DataFrame:
     """Drop rows whose user agent equals, exactly, an agent of the robot list.
 
-    The list is a small reference table, so it is broadcast behind a row-count
-    check (see ``footpath.plans.joins.bounded_broadcast``); a list beyond the
-    bound falls back to a shuffled anti join.
+    Spark broadcasts the list when its size in bytes allows, and shuffles otherwise.
     """
     agents = robot_agents.select(F.col("agent").alias("user_agent")).distinct()
-    return log.join(bounded_broadcast(agents), on="user_agent", how="left_anti")
+    return log.join(agents, on="user_agent", how="left_anti")
 
 
 def with_referrer_host(log: DataFrame, legacy_trim: bool = False, name: str = "referrer_host") -> DataFrame:
@@ -233,13 +230,13 @@ def daily_web_kpis(log: DataFrame) -> DataFrame:
 def robot_hits_by_kind(log: DataFrame, robot_agents: DataFrame) -> DataFrame:
     """Requests and distinct addresses per kind of listed robot; unmatched kinds show 0.
 
-    The robot list is broadcast behind a size check; the per-kind aggregate is
+    Spark broadcasts the robot list when its size allows; the per-kind aggregate is
     then joined back onto the (small) list of kinds to fill zero rows.
     """
     agents = robot_agents.select(F.col("agent").alias("user_agent"), "kind")
     hits = (
         log.select("user_agent", "ip")
-        .join(bounded_broadcast(agents), on="user_agent", how="inner")
+        .join(agents, on="user_agent", how="inner")
         .groupBy("kind")
         .agg(F.count(F.lit(1)).alias("hits"), F.count_distinct("ip").alias("unique_ips"))
     )
@@ -300,7 +297,7 @@ def ua_robot_classification(log: DataFrame, robot_agents: DataFrame) -> DataFram
         F.count_if(~wf.has_ad_marker(F.col("request")) & wf.status_is_view(F.col("status"))).alias("views_if_human"),
     )
     listed = robot_agents.select(F.col("agent").alias("user_agent"), "kind")
-    joined = per_agent.join(bounded_broadcast(listed), on="user_agent", how="left")
+    joined = per_agent.join(listed, on="user_agent", how="left")
     robot_by = (
         F.when(F.col("kind").isNotNull(), F.lit("list"))
         .when(wf.is_robot_agent(F.col("user_agent")), F.lit("name"))

@@ -36,6 +36,8 @@ def run_web_kpis(spark: SparkSession, log_path: str, out_dir: str, quarantine: b
     figures together, once for the referrer counts.  With ``quarantine`` the
     lines that do not parse go to ``malformed_lines`` as Parquet.
     """
+    names = ["page_views", "unique_ips", "bytes_served", "referrer_counts"] + ["malformed_lines"] * bool(quarantine)
+    sinks.require_absent(spark, [os.path.join(out_dir, name) for name in names])
     lines = text.read_log_lines(spark, log_path)
     log = wl.parse_access_log(lines)
     # One pass computes the three scalar figures, each with its own filters.
@@ -108,7 +110,7 @@ def run_dwell_all_days(
 def run_next_location(
     spark: SparkSession, path: str, show: bool = True, quarantine_path: str | None = None
 ) -> DataFrame:
-    """Read trajectory files with a declared schema and return (and print) the model.
+    """Read trajectory files with a declared schema and return the model, printing every row of it.
 
     With ``quarantine_path`` the lines that cannot become visits (no
     subscriber, unreadable time) are written there as Parquet, with their
@@ -121,7 +123,8 @@ def run_next_location(
     timed = tr.slot_start_time(visits.select("line_id", "imsi", "time", "loc"))
     model = tr.next_location_from_pairs(tr.filter_transitions(tr.weighted_pairs(tr.valid_visits(timed))))
     if show:
-        model.orderBy("loc", F.col("probability").desc(), "next_loc").show(1000, truncate=False)
+        for row in model.orderBy("loc", F.col("probability").desc(), "next_loc").toLocalIterator():
+            print(f"{row.loc}\t{'' if row.next_loc is None else row.next_loc}\t{row.probability}")
     return model
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footpath.operators.dwell import dwell_text
@@ -22,6 +22,14 @@ def write_lines(lines: DataFrame, path: str, single_sorted_file: bool = False) -
     out.write.mode("errorifexists").text(path)
 
 
+def require_absent(spark: SparkSession, paths: list[str]) -> None:
+    """Fail before any work is done when one of a job's output paths exists."""
+    for name in paths:
+        path = spark._jvm.org.apache.hadoop.fs.Path(name)
+        if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+            raise FileExistsError(f"{name} exists already")
+
+
 def kpi_line(key, value) -> F.Column:
     """``key<TAB>value``; scalar KPIs use an empty key, so the line starts with a tab."""
     return F.concat(F.coalesce(key, F.lit("")), F.lit("\t"), value.cast("string"))
@@ -36,7 +44,7 @@ def write_scalar_kpi(result: DataFrame, path: str) -> None:
 def write_keyed_kpi(result: DataFrame, path: str, key: str, value: str) -> None:
     """Write ``key<TAB>value`` lines as one file in byte order of the key."""
     lines = result.select(kpi_line(F.col(key), F.col(value)).alias("value"), F.col(key).alias("_k"))
-    lines.orderBy("_k").coalesce(1).select("value").write.mode("errorifexists").text(path)
+    lines.repartition(1).sortWithinPartitions("_k").select("value").write.mode("errorifexists").text(path)
 
 
 def write_dwell_text(dwell: DataFrame, path: str) -> None:

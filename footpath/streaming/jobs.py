@@ -358,6 +358,10 @@ def _pairs_state_function(max_gap_hours: int):
     """
     import pandas as pd
 
+    def texts(column):
+        # pandas holds a missing place as NaN, which the state would keep as text.
+        return [None if pd.isna(value) else value for value in column]
+
     def update(key, batches, state):
         frames = [pdf[["hour", "loc"]].assign(c=1) for pdf in batches]
         old_pairs = pd.DataFrame({"loc": [], "next_loc": [], "cnt": []})
@@ -379,10 +383,10 @@ def _pairs_state_function(max_gap_hours: int):
         state.update(
             (
                 groups["hour"].astype("int64").tolist(),
-                groups["loc"].tolist(),
+                texts(groups["loc"]),
                 groups["c"].astype("int64").tolist(),
-                pairs["loc"].tolist(),
-                pairs["next_loc"].tolist(),
+                texts(pairs["loc"]),
+                texts(pairs["next_loc"]),
                 pairs["cnt"].astype("int64").tolist(),
             )
         )
@@ -390,8 +394,8 @@ def _pairs_state_function(max_gap_hours: int):
         delta = delta.groupby(["loc", "next_loc"], dropna=False, as_index=False)["cnt"].sum()
         delta = delta[delta["cnt"] != 0]
         yield pd.DataFrame(
-            {"loc": delta["loc"].astype(object), "next_loc": delta["next_loc"].astype(object),
-             "cnt": delta["cnt"].astype("int64")}
+            {"loc": pd.Series(texts(delta["loc"]), dtype=object), "next_loc": pd.Series(texts(delta["next_loc"]), dtype=object),
+             "cnt": pd.Series(delta["cnt"].to_numpy(), dtype="int64")}
         )
 
     return update
@@ -430,9 +434,10 @@ def run_next_location_stream(
 
     def merge_counts(df: DataFrame, batch_id: int) -> None:
         session = df.sparkSession
-        if df.isEmpty():
+        change = df.select("loc", "next_loc", F.col("cnt").cast("bigint").alias("cnt")).persist()
+        if change.isEmpty():
+            change.unpersist()
             return
-        change = df.select("loc", "next_loc", F.col("cnt").cast("bigint").alias("cnt"))
 
         def build(current: DataFrame) -> DataFrame:
             summed = (
@@ -445,6 +450,7 @@ def run_next_location_stream(
         _update_versioned(session, counts_root, batch_id, _COUNTS, build)
         counts = _latest_version(session, counts_root, _COUNTS)
         tr.top_k_per_location(tr.probabilities_from_counts(counts), k).write.mode("overwrite").parquet(model_path)
+        change.unpersist()
 
     _run(deltas, os.path.join(state_dir, "pairs-query"), "update", merge_counts, once)
     return model_path

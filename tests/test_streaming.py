@@ -5,10 +5,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from compare import normalize
 from footpath.operators import dwell as dw
 from footpath.operators import transitions as tr
 from footpath.operators import weblog as wl
+from footpath.sources import tables
 from footpath.streaming import jobs
 from test_dwell import NET_1, POS_1
 from test_transitions import F4, F5
@@ -90,3 +93,14 @@ def test_stream_queries_on_tables(spark, data_root):
     assert normalize(jobs.next_location_stream(spark, folder).collect()) == normalize(
         q.next_location(spark, folder).collect()
     )
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_next_location_stream_in_four_batches_with_a_restart(spark, data_root, scratch_dir, dataset):
+    lines = tables.visit_lines(spark, os.path.join(data_root, dataset))
+    src, state = os.path.join(scratch_dir, "visits"), os.path.join(scratch_dir, "state")
+    for part in range(4):
+        lines.where(f"line_id % 4 = {part}").coalesce(1).write.parquet(os.path.join(src, f"part{part}"))
+        if part % 2:
+            jobs.run_next_location_stream(spark, os.path.join(src, "*"), state, max_files_per_trigger=1)
+    assert normalize(jobs.current_model(spark, state).collect()) == normalize(tr.next_location(lines).collect())
