@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footpath.llm.budget import least_count
-from footpath.llm.tokenizer import INNER_SPACE, WordIds, load
+from footpath.llm.tokenizer import INNER_SPACE, LONGEST, WordIds, byte_characters, load
 from footpath.session import new_work_folder
 
 #: Most words in the table that every worker holds, about 150 bytes each.
@@ -34,8 +34,11 @@ def split_words(text: str | None) -> list[str]:
         return []
     if INNER_SPACE.search(text):
         return [text]
-    first, *rest = text.split(" ")
-    return [first] * bool(first) + [" " + w for w in rest]
+    if "\0" in text:
+        first, *rest = text.split(" ")
+        return [first] * bool(first) + [" " + w for w in rest]
+    parts = text.replace(" ", "\0 ").split("\0")
+    return parts if parts[0] else parts[1:]
 
 
 def word_table(texts: DataFrame, definition: str) -> DataFrame:
@@ -45,13 +48,15 @@ def word_table(texts: DataFrame, definition: str) -> DataFrame:
         for record in batches:
             words: Counter[str] = Counter()
             for text in record.column(0).to_pylist():
-                words.update(w for w in split_words(text) if len(w) <= 64)
+                words.update(split_words(text))
+            for long in [w for w in words if len(w) > LONGEST]:
+                del words[long]
             yield pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], ["word", "n"])
 
     shared = texts.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = WordIds(load(shared.value))
+        ids = WordIds(shared.value)
         for record in batches:
             yield pa.RecordBatch.from_arrays([record.column(0), pa.array([ids[w] for w in record.column(0).to_pylist()], pa.binary())], ["word", "ids"])
 
@@ -90,19 +95,13 @@ def _table_of(shared) -> WordIds:
     if id(shared.value) not in _TABLES:
         definition, words, ids = shared.value
         _TABLES.clear()
-        _TABLES[id(shared.value)] = WordIds(load(definition), dict(zip(words, ids)))
+        _TABLES[id(shared.value)] = WordIds(definition, dict(zip(words, ids)))
     return _TABLES[id(shared.value)]
 
 
 def id_pieces(definition: str) -> list[bytes]:
-    """The bytes of every id of a byte-level vocabulary.
-
-    The vocabulary writes bytes as characters: printable ones of Latin-1 stand
-    for themselves, the others for the characters from U+0100 on, in order.
-    """
-    own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in own]
-    byte_of = {chr(b): b for b in own} | {chr(0x100 + k): b for k, b in enumerate(others)}
+    """The bytes of every id of a byte-level vocabulary."""
+    byte_of = {c: b for b, c in enumerate(byte_characters())}
     tokenizer = load(definition)
     pieces = [b""] * tokenizer.get_vocab_size()
     for piece, number in tokenizer.get_vocab().items():

@@ -64,7 +64,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
     narrow = "<u2" if size <= 1 << 16 else "<u4"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = WordIds(load(shared.value))
+        ids = WordIds(shared.value)
         for record in batches:
             found = [np.frombuffer(b"".join([*map(ids.__getitem__, (t or "").split(" ")), end]), "<u4").astype(narrow).tobytes() for t in record.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([record.column(0), pa.array(found, pa.binary())], ["doc_id", "ids"])

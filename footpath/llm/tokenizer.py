@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import re
+from array import array
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: Words that a worker remembers the ids of; about 100 bytes each.
 REMEMBERED = 400_000
 
+#: Characters of the longest word that is remembered.
+LONGEST = 64
+
 _LOADED: dict[int, Tokenizer] = {}
 
 #: A space inside a run of white space: byte-level splitting depends on what surrounds it.
@@ -27,18 +31,70 @@ def load(definition: str) -> Tokenizer:
     return _LOADED[key]
 
 
+#: Words that are split here as the library would split them: Latin letters, digits and common punctuation.
+_LETTERS, _DIGITS = "A-Za-zÀ-ÖØ-öø-ÿ", "0-9"
+_PLAIN = re.compile(rf"[ \n.,;:!?'\"()\-{_LETTERS}{_DIGITS}]*")
+
+#: The split pattern of byte-level vocabularies that name none of their own.
+_BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def byte_characters() -> list[str]:
+    """The character that byte-level vocabularies write for each byte.
+
+    Printable characters of Latin-1 stand for themselves, those from U+0100 on
+    for the other bytes, in order.
+    """
+    own = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return [chr(b if b in own else next(others)) for b in range(256)]
+
+
+def plain_splitter(definition: str) -> tuple[re.Pattern[str], bool] | None:
+    """How a vocabulary splits plain words, and whether it reads them in lower case; none if it works otherwise."""
+    parts = json.loads(definition)
+    rules, steps = parts["normalizer"] or {}, parts["pre_tokenizer"] or {}
+    rules = {r["type"] for r in rules.get("normalizers", [rules] if rules else [])}
+    steps = steps.get("pretokenizers", [steps])
+    if parts["model"]["type"] != "BPE" or rules - {"NFC", "Replace", "Lowercase"} or steps[-1].get("type") != "ByteLevel" or steps[-1]["add_prefix_space"]:
+        return None
+    if len(steps) == 1 and steps[0]["use_regex"] and not rules:
+        pattern = _BYTE_LEVEL
+    elif len(steps) == 2 and steps[0]["type"] == "Split" and steps[0]["invert"] and steps[0]["behavior"] == "Removed" and not steps[1]["use_regex"]:
+        pattern = steps[0]["pattern"].get("Regex", "")
+    else:
+        return None
+    return re.compile(pattern.replace(r"\p{L}", _LETTERS).replace(r"\p{N}", _DIGITS)), "Lowercase" in rules
+
+
 class WordIds(dict):
-    """Ids of words, encoded when first met.  It starts afresh when it holds too many."""
+    """Ids of words, beginning with ``known`` ones.  Others are encoded when met, and the first of them remembered.
 
-    def __init__(self, tokenizer: Tokenizer, known: dict[str, bytes] | None = None):
-        super().__init__()
-        self.tokenizer, self.known = tokenizer, known or {}
+    Most words are plain; their parts go straight to the vocabulary's merges,
+    which is several times faster than the library's way for whole texts.
+    """
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.known.get(word)
+    def __init__(self, definition: str, known: dict[str, bytes] | None = None):
+        super().__init__(known or {})
+        self.tokenizer, self.parts = load(definition), {}
+        self.merges, self.splitter = self.tokenizer.model, plain_splitter(definition)
+        self.characters = dict(enumerate(byte_characters()))
+
+    def _part(self, part: str) -> bytes:
+        ids = self.parts.get(part)
         if ids is None:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = ids
+            symbols = part.encode().decode("latin-1").translate(self.characters)
+            ids = array("I", [token.id for token in self.merges.tokenize(symbols)]).tobytes()
+            if len(self.parts) < REMEMBERED:
+                self.parts[part] = ids
+        return ids
+
+    def __missing__(self, word: str) -> bytes:
+        if not self.splitter or len(word) > LONGEST or not _PLAIN.fullmatch(word):
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        else:
+            pattern, lower = self.splitter
+            ids = b"".join(map(self._part, pattern.findall(word.lower() if lower else word)))
+        if len(self) < REMEMBERED and len(word) <= LONGEST:
+            self[word] = ids
         return ids
