@@ -182,26 +182,29 @@ def accepted_pings(classified: DataFrame) -> DataFrame:
 def dedupe_pings(pings: DataFrame) -> DataFrame:
     """One ping per (imsi, slot, second); the greatest cell (byte order) wins a tie.
 
-    A hash aggregate with a partial step before the exchange, so repeated
-    pings of one subscriber collapse on the map side.
+    The greatest text is found by a sorting aggregate.  ``dwell_from_accepted``
+    avoids that sort: it drops equal pings and leaves ties to ``ping_intervals``.
     """
     return pings.groupBy("imsi", "slot", "ts").agg(F.max("cgi").alias("cgi"))
 
 
-def ping_intervals(deduped: DataFrame, by_day: bool = False) -> DataFrame:
+def ping_intervals(pings: DataFrame, by_day: bool = False) -> DataFrame:
     """Credit each ping with the seconds until the next ping in its slot, or the slot end.
 
+    Of several cells in one second only the greatest (byte order) gets a row.
     The slot ends at its end hour on the ping's date; 24 is the next midnight.
     With ``by_day`` the window also splits by date, for runs over many days,
     and the output keeps a ``day`` column.
     """
     day = F.col("ts").cast("date")
     keys = ["imsi", "day", "slot"] if by_day else ["imsi", "slot"]
-    w = Window.partitionBy(*keys).orderBy("ts")
+    w = Window.partitionBy(*keys).orderBy("ts", "cgi")
     slot_end = F.timestamp_add("HOUR", ff.slot_end_of_label(F.col("slot")), F.col("day").cast("timestamp_ntz"))
     out = (
-        deduped.withColumn("day", day)
-        .withColumn("next_ts", F.coalesce(F.lead("ts").over(w), slot_end))
+        pings.withColumn("day", day)
+        .withColumn("following", F.lead("ts").over(w))
+        .filter(F.col("following").isNull() | (F.col("following") > F.col("ts")))
+        .withColumn("next_ts", F.coalesce("following", slot_end))
         .withColumn("gap_seconds", F.timestamp_diff("SECOND", F.col("ts"), F.col("next_ts")))
     )
     cols = ["imsi", "slot", "ts", "cgi", "next_ts", "gap_seconds"]
@@ -229,9 +232,12 @@ def dwell_from_classified(
 def dwell_from_accepted(
     accepted: DataFrame, by_day: bool = False, max_gap_seconds: int = DEFAULT_MAX_GAP_SECONDS
 ) -> DataFrame:
-    """Dwell rows from accepted pings ``imsi, cgi, ts, slot``."""
+    """Dwell rows from accepted pings ``imsi, cgi, ts, slot``.
+
+    Equal pings collapse in a hash aggregate with a step before the exchange.
+    """
     return (
-        accepted.transform(dedupe_pings)
+        accepted.select("imsi", "slot", "ts", "cgi").distinct()
         .transform(lambda df: ping_intervals(df, by_day=by_day))
         .transform(lambda df: filter_dwell_gaps(df, max_gap_seconds))
         .transform(lambda df: sum_dwell(df, by_day=by_day))

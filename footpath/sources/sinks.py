@@ -11,14 +11,13 @@ from footpath.operators.dwell import dwell_text
 def write_lines(lines: DataFrame, path: str, single_sorted_file: bool = False) -> None:
     """Write a one-column frame of text lines to a new folder.
 
-    With ``single_sorted_file`` the lines go to one file in byte order: a
-    range-partitioned sort runs in parallel and ``coalesce(1)`` then
-    concatenates the sorted ranges in order into a single writer.
+    With ``single_sorted_file`` one task sorts all lines and writes them to
+    one file in byte order, so it suits results, not raw data.
     """
     col = lines.columns[0]
     out = lines.select(F.col(col).alias("value"))
     if single_sorted_file:
-        out = out.orderBy("value").coalesce(1)
+        out = out.repartition(1).sortWithinPartitions("value")
     out.write.mode("errorifexists").text(path)
 
 
@@ -61,6 +60,7 @@ def write_by_day(df: DataFrame, path: str, day: str = "day") -> None:
     """Write one Parquet sub-folder per day (``day=yyyy-MM-dd``).
 
     Rows are clustered by day before the write so each task writes few
-    day folders instead of one small file per day per task.
+    day folders instead of one small file per day per task.  Adaptive
+    execution splits a large day over several tasks.
     """
-    df.repartition(day).write.mode("errorifexists").partitionBy(day).parquet(path)
+    df.hint("rebalance", day).write.mode("errorifexists").partitionBy(day).parquet(path)

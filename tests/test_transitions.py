@@ -180,6 +180,8 @@ def test_predict_and_backtest(spark):
     bt = tr.next_location_backtest(tr.kept_pairs(lines), "2020-01-01 12:00:00").collect()[0]
     # test pairs: a W@09->H@17 is train? no: ts 09 < cutoff, so unused; a H@17->H@00, H@00->W@09; b G@11->H@23 dropped (12 h)
     assert (bt.test_pairs, bt.covered) == (2, 2)
+    # The model knows G, S and W after H, equally likely: H -> W is its third guess, H -> H none.
+    assert (bt.hits_at_1, bt.hits_at_3, bt.hit_rate_at_3) == (0, 1, 0.5)
 
 
 def test_trajectory_text_reader(spark, scratch_dir):
