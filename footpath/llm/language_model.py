@@ -3,8 +3,9 @@
 Every byte is eight binary decisions.  A decision is predicted in the contexts
 of the last 0 to ``DEPTH`` bytes by Krichevsky-Trofimov estimates, and the
 estimates of all depths are mixed with the weights that the training text gives
-them.  Counting runs over the whole training text; the tree is weighted context
-byte by context byte, in parallel.  A unigram word model is scored beside it.
+them.  Counting runs over all texts; the tree is weighted, and every distinct
+byte in its context scored, context byte by context byte, in parallel.  A
+unigram word model is scored beside it.
 """
 
 from __future__ import annotations
@@ -23,12 +24,13 @@ from footpath.session import new_work_folder
 
 DEPTH = 5
 
-#: Largest numbers of tree nodes and of frequent words held by every task.
-#: Rarer contexts are left to their parents; rarer words are looked up by a join.
-MAX_NODES = 2_000_000
+#: Contexts are weighed together that end in the same bytes, this many.
+GROUP_BYTES = 1
+
+#: Largest numbers of frequent codes and words held by every task; rarer ones are looked up by a join.
+MAX_FREQUENT_CODES = 2_000_000
 MAX_FREQUENT_WORDS = 1_000_000
 
-_PIECE = 4 << 20
 _END = b"\0"
 _BEFORE = b"\n" * DEPTH
 _END_WORD = 0
@@ -75,124 +77,119 @@ def _decisions(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return before, np.stack([byte >> (7 - k) & 1 for k in range(8)])
 
 
-def _key(context: np.ndarray, before: np.ndarray, depth: int) -> np.ndarray:
-    return (context << 8 | before) << 3 | depth
+def _weigh_nodes(total: np.ndarray, ones: np.ndarray, split: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The weight of stopping at each node, its probability of a one, and its log weighted probability.
+
+    ``split`` is the log weighted probability of all nodes below it.  A node
+    that the training text never reaches has no probability of a one (NaN).
+    """
+    estimate = _log_estimate(total - ones, ones)
+    one = np.where(total > 0, (ones + 0.5) / (total + 1), np.nan)
+    if split is None:
+        return np.ones(len(total)), one, estimate
+    weighted = np.logaddexp(estimate, split) - math.log(2)
+    return np.exp(estimate - weighted - math.log(2)), one, weighted
+
+
+def _mix(below: np.ndarray, stop: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """Probabilities of a one at nodes, given those below them; unknown contexts leave it to the estimate above."""
+    return np.where(np.isnan(below), one, stop * one + (1 - stop) * below)
 
 
-def weigh_contexts(codes: np.ndarray, counts: np.ndarray, shallowest: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Tree nodes of all contexts that end in the same byte.
+def weigh_contexts(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Weigh all contexts that end in the same ``GROUP_BYTES`` bytes.
 
-    Returns keys, counts, the weight of stopping at the node, the probability
-    of a one, and the log weighted probability.
+    Returns the keys, counts, counted ones and log weighted probabilities of
+    the group's shallowest nodes, and for each code the probabilities of a one
+    that these nodes give its eight decisions.  Codes may have a count of 0.
+    """
+    before, bits = _decisions(codes)
+    keys = ((codes >> np.uint64(8)).astype(np.int64) << 8 | before).reshape(-1)
+    total = np.broadcast_to(counts, bits.shape).reshape(-1).astype(np.float64)
+    ones = total * bits.reshape(-1)
+    node = np.arange(len(keys))
+    predicted = np.full(len(keys), np.nan)
+    weighted = None
+    for depth in range(DEPTH, GROUP_BYTES - 1, -1):
+        keys, parent = np.unique(keys & ((1 << 8 * (depth + 1)) - 1), return_inverse=True)
+        split = None if weighted is None else np.bincount(parent, weighted, len(keys))
+        total, ones = (np.bincount(parent, x, len(keys)) for x in (total, ones))
+        stop, one, weighted = _weigh_nodes(total, ones, split)
+        node = parent[node]
+        predicted = _mix(predicted, stop[node], one[node])
+    return keys, total, ones, weighted, predicted.reshape(bits.shape)
+
+
+def weigh_roots(keys: np.ndarray, sums: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Weights and probabilities of the nodes above all groups, deepest first, each by its key.
+
+    ``sums`` holds the counts, counted ones and log weighted probabilities of
+    the groups' nodes, added up for each of ``keys``.
     """
+    nodes = np.zeros((3, 256**GROUP_BYTES))
+    nodes[:, keys] = sums
+    levels = []
+    for depth in range(GROUP_BYTES - 1, -1, -1):
+        stop, one, weighted = _weigh_nodes(*nodes)
+        levels.append((stop, one))
+        if depth:
+            # The byte that this depth adds is the highest of the key.
+            nodes = np.stack([nodes[0], nodes[1], weighted]).reshape(3, 256, -1).sum(axis=1)
+    return levels
+
+
+def _log_probability(codes: np.ndarray, predicted: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Log10 probability of each coded byte, from what its group's nodes predict."""
     before, bits = _decisions(codes)
-    context = (codes >> np.uint64(8)).astype(np.int64)
-    below = None
-    out = []
-    for depth in range(DEPTH, shallowest - 1, -1):
-        own = context & ((1 << 8 * depth) - 1)
-        keys, slot = np.unique(_key(own, before, depth), return_inverse=True)
-        slot = slot.reshape(-1)
-        weights = np.broadcast_to(counts, bits.shape).reshape(-1)
-        total = np.bincount(slot, weights, len(keys))
-        ones = np.bincount(slot, weights * bits.reshape(-1), len(keys))
-        estimate = _log_estimate(total - ones, ones)
-        weighted = estimate
-        if below is not None:
-            parent = _key((below[0] >> 11) & ((1 << 8 * depth) - 1), below[0] >> 3 & 255, depth)
-            split = np.bincount(np.searchsorted(keys, parent), below[1], len(keys))
-            weighted = np.logaddexp(estimate, split) - math.log(2)
-        stop = np.exp(estimate - weighted - (math.log(2) if below is not None else 0))
-        out.append((keys, total, stop, (ones + 0.5) / (total + 1), weighted))
-        below = (keys, weighted)
-    return tuple(np.concatenate(x) for x in zip(*out))
-
-
-class ContextTree:
-    """The weighted tree; probabilities of coded bytes are computed once and kept."""
-
-    def __init__(self, keys: np.ndarray, stop: np.ndarray, one: np.ndarray):
-        order = np.argsort(keys)
-        self.keys, self.stop, self.one = keys[order], stop[order].astype(np.float32), one[order].astype(np.float32)
-        self.codes, self.scores = np.zeros(0, np.uint64), np.zeros(0)
-
-    def __getstate__(self):
-        return self.keys, self.stop, self.one
-
-    def __setstate__(self, state):
-        self.keys, self.stop, self.one = state
-        self.codes, self.scores = np.zeros(0, np.uint64), np.zeros(0)
-
-    def _compute(self, codes: np.ndarray) -> np.ndarray:
-        before, bits = _decisions(codes)
-        context = (codes >> np.uint64(8)).astype(np.int64)
-        one = np.full(bits.shape, 0.5)
-        left = np.ones(bits.shape)
-        mixed = np.zeros(bits.shape)
-        for depth in range(DEPTH + 1):
-            key = _key(context & ((1 << 8 * depth) - 1), before, depth)
-            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            known = self.keys[at] == key
-            # An unknown context hands what weight is left to the estimate above it.
-            mixed += np.where(known, 0, left * one)
-            left = np.where(known, left, 0)
-            one = np.where(known, self.one[at], one)
-            stop = np.where(known, self.stop[at] if depth < DEPTH else 1.0, 0)
-            mixed += left * stop * one
-            left *= 1 - stop
-        return np.log10(np.where(bits == 1, mixed, 1 - mixed)).sum(axis=0)
-
-    def score(self, codes: np.ndarray) -> np.ndarray:
-        """Log10 probability of each coded byte."""
-        if not len(self.keys):
-            return np.full(len(codes), -8 * math.log10(2))
-        out = np.empty(len(codes))
-        for low in range(0, len(codes), _PIECE):
-            found, slot = np.unique(codes[low : low + _PIECE], return_inverse=True)
-            new = np.setdiff1d(found, self.codes, assume_unique=True)
-            if len(new):
-                if len(self.codes) > MAX_NODES:
-                    self.codes, self.scores, new = self.codes[:0], self.scores[:0], found
-                merged = np.concatenate([self.codes, new])
-                order = np.argsort(merged)
-                self.codes, self.scores = merged[order], np.concatenate([self.scores, self._compute(new)])[order]
-            out[low : low + _PIECE] = self.scores[np.searchsorted(self.codes, found)][slot]
-        return out
-
-
-def train_tree(texts: DataFrame, folder: str) -> ContextTree:
-    """Count every coded byte of ``texts`` (one binary column) and weigh the context tree."""
+    keys = (codes >> np.uint64(8)).astype(np.int64) << 8 | before
+    for stop, one in levels:
+        at = keys & (len(one) - 1)
+        predicted = _mix(predicted, stop[at], one[at])
+    predicted = np.where(np.isnan(predicted), 0.5, predicted)
+    return np.log10(np.where(bits == 1, predicted, 1 - predicted)).sum(axis=0)
+
+
+def score_codes(texts: DataFrame, folder: str) -> DataFrame:
+    """(code, n, score) of every distinct coded byte of ``texts``: how often it occurs, and its log10 probability.
+
+    ``texts`` has a binary column ``body`` and a column ``training``, which
+    says whether the tree learns from the text.
+    """
     spark = texts.sparkSession
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for record in in_slices(batches):
-            codes, _ = coded_bytes([plain_text(x) for x in record.column(0).to_pylist()])
-            found, counts = np.unique(codes, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["code", "n"])
+            for learned in (True, False):
+                bodies = [plain_text(x) for x, training in zip(*(c.to_pylist() for c in record.columns)) if bool(training) == learned]
+                if bodies:
+                    found, counts = np.unique(coded_bytes(bodies)[0], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts), pa.array(counts * learned)], ["code", "n", "learned"])
 
     def weigh(table: pa.Table) -> pa.Table:
-        keys, total, stop, one, weighted = weigh_contexts(table["code"].to_numpy().view(np.uint64), table["n"].to_numpy())
-        return pa.table({"key": keys, "total": total, "stop": stop, "one": one, "weighted": weighted})
-
-    codes = texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    last_byte = F.shiftright("code", 8).bitwiseAND(255)
-    nodes = codes.groupBy(last_byte.alias("last_byte")).applyInArrow(weigh, "key long, total double, stop double, one double, weighted double")
-    nodes.write.parquet(f"{folder}/nodes")
-    nodes = spark.read.parquet(f"{folder}/nodes")
-
-    # The root of each decision combines one node for each last byte.
-    depth, before = F.col("key").bitwiseAND(7), F.shiftright("key", 3).bitwiseAND(255)
-    roots = nodes.where(depth == 1).groupBy(before.alias("before")).agg(F.sum("total"), F.sum(F.col("total") * F.col("one") + F.col("one") - 0.5), F.sum("weighted")).collect()
-    if not roots:
-        return ContextTree(np.zeros(0, np.int64), np.zeros(0), np.zeros(0))
-    before, total, ones, split = (np.array(x) for x in zip(*roots))
-    estimate = _log_estimate(total - ones, ones)
-    stop = np.exp(estimate - np.logaddexp(estimate, split))
+        keys, total, ones, weighted, predicted = weigh_contexts(table["code"].to_numpy().view(np.uint64), table["learned"].to_numpy())
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(0, predicted.size + 1, 8, dtype=np.int32)), pa.array(predicted.T.reshape(-1)))
+        codes = pa.table({"code": table["code"], "n": table["n"], "predicted": lists})
+        return pa.concat_tables([codes, pa.table({"key": keys, "total": total, "ones": ones, "weighted": weighted})], promote_options="default")
+
+    codes = texts.select("body", "training").mapInArrow(count, "code long, n long, learned long").groupBy("code").agg(F.sum("n").alias("n"), F.sum("learned").alias("learned"))
+    group = F.shiftright("code", 8).bitwiseAND(256**GROUP_BYTES - 1)
+    weighed = codes.groupBy(group.alias("group")).applyInArrow(weigh, "code long, n long, predicted array<double>, key long, total double, ones double, weighted double")
+    weighed.write.parquet(f"{folder}/contexts")
+    weighed = spark.read.parquet(f"{folder}/contexts")
+
+    # The nodes above the groups are few, whatever the corpus.
+    key = F.col("key").bitwiseAND(256**GROUP_BYTES - 1)
+    sums = weighed.where("key is not null").groupBy(key.alias("key")).agg(*(F.sum(c).alias(c) for c in ("total", "ones", "weighted"))).toArrow()
+    levels = spark.sparkContext.broadcast(weigh_roots(sums["key"].to_numpy(), np.stack([sums[c].to_numpy() for c in ("total", "ones", "weighted")])))
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for record in batches:
+            own = record.column(0).to_numpy().view(np.uint64)
+            predicted = record.column(2).flatten().to_numpy(zero_copy_only=False).reshape(-1, 8).T
+            yield pa.RecordBatch.from_arrays([record.column(0), record.column(1), pa.array(_log_probability(own, predicted, levels.value))], ["code", "n", "score"])
 
-    least = least_count(nodes, "total", MAX_NODES)
-    table = nodes.where(F.col("total") >= least).select("key", F.col("stop").cast("float"), F.col("one").cast("float")).toArrow()
-    keys, stops, one = (table[c].to_numpy() for c in ("key", "stop", "one"))
-    return ContextTree(np.concatenate([_key(0, before, 0), keys]), np.concatenate([stop, stops]), np.concatenate([(ones + 0.5) / (total + 1), one]))
+    weighed.where("code is not null").select("code", "n", "predicted").mapInArrow(finish, "code long, n long, score double").write.parquet(f"{folder}/codes")
+    return spark.read.parquet(f"{folder}/codes")
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
@@ -207,6 +204,18 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word long, n long").where("n > 0").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _known_scores(texts: list[bytes], codes: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's summed scores of the given codes and its number of codes; then all other codes, and whose they are."""
+    own, sizes = coded_bytes(texts)
+    found, slot = np.unique(own, return_inverse=True)
+    at = np.minimum(np.searchsorted(codes, found), max(len(codes) - 1, 0))
+    known = codes[at] == found if len(codes) else np.zeros(len(found), dtype=bool)
+    values = np.where(known, scores[at], 0) if len(codes) else np.zeros(len(found))
+    rare = np.flatnonzero(~known[slot])
+    ends = np.cumsum(sizes)
+    return np.add.reduceat(values[slot], ends - sizes), sizes, own[rare], np.searchsorted(ends, rare, side="right")
+
+
 def language_model_scores(docs: DataFrame, training: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every text with both models, trained on the rows where ``training`` holds.
 
@@ -221,45 +230,51 @@ def language_model_scores(docs: DataFrame, training: str, doc_id: str = "doc_id"
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("body"), F.expr(training).alias("training"))
     train = texts.where("training").select("body")
 
-    tree = spark.sparkContext.broadcast(train_tree(train, folder))
+    codes = score_codes(texts, folder)
+    table = codes.where(F.col("n") >= least_count(codes, "n", MAX_FREQUENT_CODES)).select("code", "score").toArrow().sort_by("code")
+    frequent_codes = spark.sparkContext.broadcast((table["code"].to_numpy().view(np.uint64), table["score"].to_numpy()))
     _word_counts(train).write.parquet(f"{folder}/words")
     counts = spark.read.parquet(f"{folder}/words")
     n_all, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     base = math.log10(n_all + 0.5 * (n_distinct + 1))
     table = counts.where(F.col("n") >= least_count(counts, "n", MAX_FREQUENT_WORDS)).toArrow().sort_by("word")
-    frequent = spark.sparkContext.broadcast((table["word"].to_numpy(), table["n"].to_numpy()))
+    frequent_words = spark.sparkContext.broadcast((table["word"].to_numpy(), table["n"].to_numpy()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, often = frequent.value
+        words, often = frequent_words.value
         for record in in_slices(batches):
-            ids, bodies = record.column(0), [plain_text(x) for x in record.column(1).to_pylist()]
-            codes, sizes = coded_bytes(bodies)
-            scores = np.add.reduceat(tree.value.score(codes), np.cumsum(sizes) - sizes)
+            ids = record.column(0)
+            scores, sizes, rare_codes, code_owner = _known_scores([plain_text(x) for x in record.column(1).to_pylist()], *frequent_codes.value)
             batch = read_batch(record.column(1))
             found = np.insert(batch.hashes(fold_case=True).view(np.int64), batch.first_word[1:], _END_WORD)
             owner = np.repeat(np.arange(len(ids)), batch.words_per_doc + 1)
             at = np.minimum(np.searchsorted(words, found), max(len(words) - 1, 0))
             known = words[at] == found if len(words) else np.zeros(len(found), dtype=bool)
             logs = np.bincount(owner[known], np.log10(often[at[known]] + 0.5), len(ids)) if known.any() else np.zeros(len(ids))
-            rare, from_doc = found[~known], owner[~known]
-            # One row for each document, then one for each of its rarer words.
-            none = np.zeros(len(rare))
+            # One row for each document, then one for each of its rarer words and codes.
+            rows = [len(ids), int((~known).sum()), len(rare_codes)]
+            kind = np.repeat(np.arange(3), rows)
+            none = np.zeros(rows[1] + rows[2])
             columns = [
-                pa.concat_arrays([record.column(0), record.column(0).take(pa.array(from_doc))]),
-                pa.array(np.append(np.zeros(len(ids), np.int64), rare), mask=np.append(np.ones(len(ids), bool), none.astype(bool))),
+                ids.take(pa.array(np.concatenate([np.arange(len(ids)), owner[~known], code_owner]))),
+                pa.array(np.concatenate([np.zeros(rows[0], np.int64), found[~known], np.zeros(rows[2], np.int64)]), mask=kind != 1),
+                pa.array(np.concatenate([np.zeros(rows[0] + rows[1], np.int64), rare_codes.view(np.int64)]), mask=kind != 2),
                 pa.array(np.append(batch.words_per_doc + 1, none).astype(np.int64)),
                 pa.array(np.append(np.bincount(owner[known], minlength=len(ids)), none).astype(np.int64)),
                 pa.array(np.append(logs, none)),
                 pa.array(np.append(scores, none)),
                 pa.array(np.append(sizes - 1, none).astype(np.int64)),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "word", "n_tokens", "n_known", "logs", "score", "n_bytes"])
+            yield pa.RecordBatch.from_arrays(columns, ["id", "word", "code", *sums])
 
-    parts = texts.select("id", "body").mapInArrow(score, "id long, word long, n_tokens long, n_known long, logs double, score double, n_bytes long")
+    sums = ["n_tokens", "n_known", "logs", "score", "n_bytes"]
+    parts = texts.select("id", "body").mapInArrow(score, "id long, word long, code long, n_tokens long, n_known long, logs double, score double, n_bytes long")
     parts.write.parquet(f"{folder}/parts")
     parts = spark.read.parquet(f"{folder}/parts")
-    rare = parts.where("word is not null").select("id", "word").join(counts, "word", "left").select("id", F.lit(0).cast("long").alias("n_tokens"), F.when(F.col("n") > 0, 1).otherwise(0).cast("long").alias("n_known"), F.log10(F.coalesce("n", F.lit(0)) + 0.5).alias("logs"), F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("n_bytes"))
-    total = parts.where("word is null").drop("word").unionByName(rare).groupBy("id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "logs", "score", "n_bytes")))
+    whole = parts.where("word is null and code is null").select("id", *sums)
+    rare_words = parts.where("word is not null").select("id", "word").join(counts, "word", "left").select("id", F.when(F.col("n") > 0, 1).otherwise(0).cast("long").alias("n_known"), F.log10(F.coalesce("n", F.lit(0)) + 0.5).alias("logs"))
+    rare_codes = parts.where("code is not null").select("id", "code").join(codes, "code").select("id", "score")
+    total = whole.unionByName(rare_words, allowMissingColumns=True).unionByName(rare_codes, allowMissingColumns=True).groupBy("id").agg(*(F.sum(c).alias(c) for c in sums))
     return total.select(
         "id",
         "n_tokens",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from footpath.llm import decontamination, near_duplicates
+from footpath.llm import decontamination, language_model, near_duplicates
 from footpath.llm.bpe import decode_ids, encode_texts
 from footpath.llm.chat import rotate_perspectives
 from footpath.llm.language import identify_languages
@@ -192,6 +193,49 @@ def test_language_model_prefers_what_it_learned(spark, docs, rows):
     assert found[8].bits_per_byte < found[18].bits_per_byte
 
 
+def _tree_score(learned: list[bytes], text: bytes) -> float:
+    """Log10 probability that a context tree over all of ``learned`` gives ``text``, node by node."""
+    nodes, below = {}, {}
+
+    def decisions(body):
+        padded = b"\n" * 5 + body + b"\0"
+        for i in range(5, len(padded)):
+            for k in range(8):
+                yield [(padded[i - d : i], 1 << k | padded[i] >> (8 - k)) for d in range(6)], padded[i] >> (7 - k) & 1
+
+    for body in learned:
+        for path, bit in decisions(body):
+            for node in path:
+                nodes.setdefault(node, [0, 0])[bit] += 1
+            for parent, child in zip(path, path[1:]):
+                below.setdefault(parent, set()).add(child)
+    stop, weighted = {}, {}
+    for node in sorted(nodes, key=lambda n: -len(n[0])):
+        zeros, ones = nodes[node]
+        own = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+        split = sum(weighted[c] for c in below[node]) if len(node[0]) < 5 else own
+        weighted[node] = np.logaddexp(own, split) - math.log(2)
+        stop[node] = math.exp(own - weighted[node] - math.log(2)) if len(node[0]) < 5 else 1
+    score = 0.0
+    for path, bit in decisions(text):
+        one = None
+        for node in reversed([n for n in path if n in nodes]):
+            own = (nodes[node][1] + 0.5) / (sum(nodes[node]) + 1)
+            one = own if one is None else stop[node] * own + (1 - stop[node]) * one
+        one = 0.5 if one is None else one
+        score += math.log10(one if bit else 1 - one)
+    return score
+
+
+@pytest.mark.parametrize("held", [0, 60, 2_000_000])
+def test_language_model_scores_rare_contexts_in_full(spark, monkeypatch, held):
+    monkeypatch.setattr(language_model, "MAX_FREQUENT_CODES", held)
+    texts = [" ".join(_words(40, k % 7) + _words(20, k)) for k in range(12)] + ["", "\u00e9 new"]
+    found = {r.id: r.score for r in language_model_scores(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "doc_id < 8").collect()}
+    learned = [t.encode() for t in texts[:8]]
+    assert found == pytest.approx({k: _tree_score(learned, t.encode()) for k, t in enumerate(texts)}, rel=1e-9)
+
+
 @pytest.mark.parametrize("operator", [
     lambda d: remove_repeated_passages(d.drop("kept")),
     near_duplicates.near_duplicate_components,
