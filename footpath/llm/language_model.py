@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footpath.llm.budget import least_count
@@ -25,7 +25,7 @@ from footpath.session import new_work_folder
 DEPTH = 5
 
 #: Contexts are weighed together that end in the same bytes, this many.
-GROUP_BYTES = 1
+GROUP_BYTES = 2
 
 #: Largest numbers of frequent codes and words held by every task; rarer ones are looked up by a join.
 MAX_FREQUENT_CODES = 2_000_000
@@ -149,6 +149,11 @@ def _log_probability(codes: np.ndarray, predicted: np.ndarray, levels: list[tupl
     return np.log10(np.where(bits == 1, predicted, 1 - predicted)).sum(axis=0)
 
 
+def context_group(code: str) -> Column:
+    """The group in which the contexts of a code are weighed."""
+    return F.shiftright(code, 8).bitwiseAND(256**GROUP_BYTES - 1)
+
+
 def score_codes(texts: DataFrame, folder: str) -> DataFrame:
     """(code, n, score) of every distinct coded byte of ``texts``: how often it occurs, and its log10 probability.
 
@@ -172,8 +177,7 @@ def score_codes(texts: DataFrame, folder: str) -> DataFrame:
         return pa.concat_tables([codes, pa.table({"key": keys, "total": total, "ones": ones, "weighted": weighted})], promote_options="default")
 
     codes = texts.select("body", "training").mapInArrow(count, "code long, n long, learned long").groupBy("code").agg(F.sum("n").alias("n"), F.sum("learned").alias("learned"))
-    group = F.shiftright("code", 8).bitwiseAND(256**GROUP_BYTES - 1)
-    weighed = codes.groupBy(group.alias("group")).applyInArrow(weigh, "code long, n long, predicted array<double>, key long, total double, ones double, weighted double")
+    weighed = codes.groupBy(context_group("code").alias("group")).applyInArrow(weigh, "code long, n long, predicted array<double>, key long, total double, ones double, weighted double")
     weighed.write.parquet(f"{folder}/contexts")
     weighed = spark.read.parquet(f"{folder}/contexts")
 

@@ -236,6 +236,12 @@ def test_language_model_scores_rare_contexts_in_full(spark, monkeypatch, held):
     assert found == pytest.approx({k: _tree_score(learned, t.encode()) for k, t in enumerate(texts)}, rel=1e-9)
 
 
+def test_contexts_with_the_same_last_byte_are_weighed_apart(spark):
+    codes, _ = language_model.coded_bytes([b"ae be ce"])
+    rows = spark.createDataFrame([(int(c),) for c in codes if c >> np.uint64(8) & np.uint64(255) == ord("e")], "code long")
+    assert rows.select(language_model.context_group("code")).distinct().count() == 3
+
+
 @pytest.mark.parametrize("operator", [
     lambda d: remove_repeated_passages(d.drop("kept")),
     near_duplicates.near_duplicate_components,
