@@ -1,11 +1,10 @@
 """Benchmark passages inside documents.
 
-A benchmark item is compared with windows of about its own size, slid over every
-document in steps.  An item has a 64-bit SimHash fingerprint for each place in
-it where such a window may begin, so a copy meets one of them exactly.  The
-items' fingerprints are indexed in four 16-bit blocks: two fingerprints that
-differ in at most 11 bits differ in at most two bits of some block, so looking
-up each block with up to two bits flipped finds every item within that radius.  The exact weighted similarity of the shingles then decides.
+A benchmark item is compared with every window of its own size in every
+document, by the weighted similarity of their shingles.  A window that is
+similar enough lacks only a few of the item's shingles, at most ``m``.  So any
+``m + 1`` of them include one that the window holds: these probes are looked up
+among all shingles of the documents, and only what lies around a hit is compared.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,146 +22,97 @@ from footpath.llm.words import read_batch, window_hashes
 
 SHINGLE = 5
 SIMILARITY = 0.8
-BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 4, 16, 2
-RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
-
-#: Items are grouped by size, each group's largest up to this factor above its smallest.
-SIZE_FACTOR = 1.25
-
-#: Windows move on by this fraction of a group's smallest item.
-STEPS_PER_ITEM = 5
-
-#: Shingles by which the exact comparison moves to either side.
-SHIFT = 2
 
 #: Bytes of benchmark text searched for in one pass over the documents; more items take more passes.
 ITEM_BYTES = 16 << 20
 
-_PIECE = 8192
-_FLIPS = np.array([sum(1 << b for b in bits) for k in range(BLOCK_RADIUS + 1) for bits in combinations(range(BLOCK_BITS), k)], dtype=np.uint16)
-
 
 @dataclass
-class ItemGroup:
-    """Items of about one size, searched for with windows of ``length`` shingles.
+class ItemIndex:
+    """Items with their shingles, and the probes of all items in ascending order.
 
-    Fingerprint ``k`` belongs to item ``k // step``, from its shingle ``k % step``
-    on.  For each block, ``starts`` and ``near`` list the fingerprints near each
-    value, and ``taken`` tells which values have any.
+    ``owners`` tells which item a probe belongs to.  Probe values are listed
+    once in ``values``; those of value ``i`` are ``starts[i]:starts[i + 1]``.
     """
 
-    length: int
-    step: int
     ids: list[int]
     shingles: list[np.ndarray]
-    prints: np.ndarray
-    starts: list[np.ndarray]
-    near: list[np.ndarray]
-    taken: list[np.ndarray]
-
-
-def _signs(hashes: np.ndarray) -> np.ndarray:
-    """Each hash as 64 numbers, 1 for a set bit and -1 for a clear one."""
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).view(np.int8)
-    return bits * np.int8(2) - np.int8(1)
-
-
-def window_prints(sums: np.ndarray, length: int, step: int) -> np.ndarray:
-    """SimHash fingerprints of windows of ``length`` shingles, from running sums of their signs."""
-    votes = sums[length::step] - sums[: len(sums) - length : step]
-    return np.packbits(votes > 0).view(np.uint64)
-
-
-def running_sums(hashes: np.ndarray, length: int) -> np.ndarray:
-    """Running sums of signs.  They may wrap around; differences over up to ``length`` shingles stay right."""
-    kind = np.int8 if length < 128 else np.int32
-    sums = np.zeros((64, len(hashes) + 1), dtype=kind)
-    np.cumsum(_signs(hashes).T, axis=1, dtype=kind, out=sums[:, 1:])
-    return np.ascontiguousarray(sums.T)
+    values: np.ndarray
+    starts: np.ndarray
+    owners: np.ndarray
 
 
-def group_items(items: list[tuple[int, bytes]]) -> list[ItemGroup]:
-    """Index the items that have at least one shingle, by size."""
-    by_size: dict[int, list[tuple[int, np.ndarray]]] = {}
+def index_items(items: list[tuple[int, bytes]]) -> ItemIndex:
+    """Index the items that have at least one shingle."""
     batch = read_batch(pa.array([text for _, text in items], pa.binary()))
     hashes = batch.hashes(fold_case=True)
+    ids, shingles = [], []
     for (item, _), first, last in zip(items, batch.first_word[:-1], batch.first_word[1:]):
         if last - first >= SHINGLE:
-            own = window_hashes(hashes[first:last], SHINGLE)
-            size = int(np.log(len(own)) / np.log(SIZE_FACTOR) + 1e-9)
-            by_size.setdefault(size, []).append((item, own))
-    groups = []
-    for _, members in sorted(by_size.items()):
-        smallest = min(len(s) for _, s in members)
-        step = max(1, smallest // STEPS_PER_ITEM)
-        length = smallest - step + 1
-        prints = np.concatenate([window_prints(running_sums(s[:smallest], length), length, 1) for _, s in members])
-        starts, near = [], []
-        for block in range(BLOCKS):
-            values = prints.view(np.uint16).reshape(-1, BLOCKS)[:, block, None] ^ _FLIPS
-            order = np.argsort(values, axis=None, kind="stable")
-            near.append((order // len(_FLIPS)).astype(np.int32))
-            starts.append(np.searchsorted(values.reshape(-1)[order], np.arange((1 << BLOCK_BITS) + 1)).astype(np.int32))
-        groups.append(ItemGroup(length, step, [i for i, _ in members], [s for _, s in members], prints, starts, near, [np.diff(s) > 0 for s in starts]))
-    return groups
-
-
-def near_pairs(prints: np.ndarray, group: ItemGroup) -> tuple[np.ndarray, np.ndarray]:
-    """(window, fingerprint) of all fingerprints at most ``RADIUS`` bits apart."""
-    windows, items = [], []
-    values = prints.view(np.uint16).reshape(-1, BLOCKS)
-    for block in range(BLOCKS):
-        value = values[:, block]
-        hit = np.flatnonzero(group.taken[block].take(value))
-        value = value[hit].astype(np.int64)
-        low = group.starts[block][value]
-        count = group.starts[block][value + 1] - low
-        offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        windows.append(np.repeat(hit, count))
-        items.append(group.near[block][np.repeat(low, count) + offset])
-    window, item = np.concatenate(windows), np.concatenate(items)
-    close = np.bitwise_count(prints[window] ^ group.prints[item]) <= RADIUS
-    return window[close], item[close]
-
-
-def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Shared over combined weight of two shingle lists; a shingle weighs as often as it occurs."""
-    values, side = np.unique(np.concatenate([a, b]), return_inverse=True)
-    x, y = np.bincount(side[: len(a)], minlength=len(values)), np.bincount(side[len(a) :], minlength=len(values))
-    return float(np.minimum(x, y).sum() / np.maximum(x, y).sum())
-
-
-def find_items(shingles: np.ndarray, first_word: np.ndarray, groups: list[ItemGroup]) -> dict[tuple[int, int], tuple[float, int, int]]:
-    """The best similarity, first word and number of words of every (document, item) found in a batch.
+            ids.append(item)
+            shingles.append(window_hashes(hashes[first:last], SHINGLE))
+    if not ids:
+        return ItemIndex([], [], np.zeros(0, np.uint64), np.zeros(1, np.int64), np.zeros(0, np.int64))
+    _, slot, counts = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
+    common = np.split(counts[slot], np.cumsum([len(s) for s in shingles])[:-1])
+    # The rarest shingles lead to the fewest comparisons.
+    probes = [np.unique(own[np.argsort(n, kind="stable")[: most_missing(len(own)) + 1]]) for own, n in zip(shingles, common)]
+    owners = np.repeat(np.arange(len(ids)), [len(x) for x in probes])
+    probes = np.concatenate(probes)
+    order = np.argsort(probes, kind="stable")
+    values, starts = np.unique(probes[order], return_index=True)
+    return ItemIndex(ids, shingles, values, np.append(starts, len(probes)), owners[order])
+
+
+def most_missing(size: int) -> int:
+    """How many of an item's ``size`` shingles a similar window of the same size can lack."""
+    return int(size * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-6)
+
+
+def shared_weights(shingles: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """How many shingles each window of the item's size shares with it, repeated ones as often as both have them."""
+    values, wanted = np.unique(item, return_counts=True)
+    at = np.minimum(np.searchsorted(values, shingles), len(values) - 1)
+    place = np.flatnonzero(values[at] == shingles)
+    place = place[np.argsort(at[place], kind="stable")]
+    value = at[place]
+    # A shingle counts in the windows that hold fewer than the wanted number of equal ones before it.
+    earlier = np.arange(len(place)) - wanted[value]
+    full = earlier >= np.searchsorted(value, value)
+    first = np.maximum(np.where(full, place[earlier] + 1, 0), place - len(item) + 1).clip(0)
+    change = np.bincount(first, minlength=len(shingles) + 1) - np.bincount(place + 1, minlength=len(shingles) + 1)
+    return np.cumsum(change)[: len(shingles) - len(item) + 1]
+
+
+def find_items(shingles: np.ndarray, first_word: np.ndarray, index: ItemIndex) -> Iterator[tuple[int, int, float, int, int]]:
+    """(document, item id, similarity, first word, number of words) of the best window of every item found.
 
     ``shingles`` run on over all documents of the batch; ``first_word`` says
-    where each document begins.  Fingerprints may span two documents, matches
-    may not.
+    where each document begins.  Of equally good windows the first one counts.
     """
-    found: dict[tuple[int, int], tuple[float, int, int]] = {}
-    longest = max(g.length for g in groups)
-    for base in range(0, len(shingles), _PIECE):
-        piece = shingles[base : base + _PIECE + longest]
-        sums = running_sums(piece, longest)
-        for group in groups:
-            if len(piece) < group.length:
-                continue
-            for window, near in zip(*(x.tolist() for x in near_pairs(window_prints(sums, group.length, group.step), group))):
-                item = group.shingles[near // group.step]
-                at = base + window * group.step
-                if np.isin(shingles[at : at + group.length], item).sum() < group.length / 2:
-                    continue
-                # Words added to or missing from a copy move its beginning.
-                begins = at - near % group.step
-                for start in range(max(0, begins - SHIFT), min(begins + SHIFT, len(shingles) - len(item)) + 1):
-                    doc = int(np.searchsorted(first_word, start, side="right")) - 1
-                    if start + len(item) + SHINGLE - 1 > first_word[doc + 1]:
-                        continue
-                    similarity = weighted_similarity(shingles[start : start + len(item)], item)
-                    key = (doc, group.ids[near // group.step])
-                    if similarity >= SIMILARITY and similarity > found.get(key, (0.0,))[0]:
-                        found[key] = (similarity, start - int(first_word[doc]), len(item) + SHINGLE - 1)
-    return found
+    slot = np.minimum(np.searchsorted(index.values, shingles), len(index.values) - 1)
+    hit = np.flatnonzero(index.values[slot] == shingles)
+    doc = np.searchsorted(first_word, hit, side="right") - 1
+    inside = hit + SHINGLE <= first_word[doc + 1]
+    hit, doc = hit[inside], doc[inside]
+    low, count = index.starts[slot[hit]], np.diff(index.starts)[slot[hit]]
+    owner = index.owners[np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())]
+    hit, doc = np.repeat(hit, count), np.repeat(doc, count)
+    order = np.lexsort((hit, owner, doc))
+    hit, doc, owner = hit[order], doc[order], owner[order]
+    new = np.flatnonzero(np.diff(doc, prepend=-1) | np.diff(owner, prepend=-1))
+    last = np.append(new, len(hit))[1:] - 1
+    for d, i, first_hit, last_hit in zip(*(x.tolist() for x in (doc[new], owner[new], hit[new], hit[last]))):
+        item, begin = index.shingles[i], int(first_word[d])
+        low = max(begin, first_hit - len(item) + 1)
+        around = shingles[low : min(int(first_word[d + 1]) - SHINGLE + 1, last_hit + len(item))]
+        if len(around) < len(item):
+            continue
+        shared = shared_weights(around, item)
+        best = int(np.argmax(shared))
+        similarity = float(shared[best] / (2 * len(item) - shared[best]))
+        if similarity >= SIMILARITY:
+            yield d, index.ids[i], similarity, low + best - begin, len(item) + SHINGLE - 1
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
@@ -182,19 +131,19 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
         block.append((item, bytes(body)))
         size += len(body)
         if size >= ITEM_BYTES:
-            blocks.append(texts.mapInArrow(_search(group_items(block)), schema))
+            blocks.append(texts.mapInArrow(_search(index_items(block)), schema))
             block, size = [], 0
-    blocks.append(texts.mapInArrow(_search(group_items(block)), schema))
+    blocks.append(texts.mapInArrow(_search(index_items(block)), schema))
     return reduce(DataFrame.unionAll, blocks)
 
 
-def _search(groups: list[ItemGroup]):
+def _search(index: ItemIndex):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for record in batches if groups else ():
+        for record in batches if index.ids else ():
             batch = read_batch(record.column(1))
             shingles = window_hashes(batch.hashes(fold_case=True), SHINGLE)
             ids = record.column(0).to_pylist()
-            rows = [(ids[doc], item, *hit) for (doc, item), hit in find_items(shingles, batch.first_word, groups).items()]
+            rows = [(ids[doc], *found) for doc, *found in find_items(shingles, batch.first_word, index)]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["doc_id", "item_id", "similarity", "first_word", "n_words"])
 

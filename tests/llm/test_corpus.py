@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -115,6 +116,41 @@ def test_benchmark_items_are_found_where_they_stand(spark):
     assert sorted(tuple(r) for r in found) == [(1, 10, 1.0, 70, 30), (3, 10, 1.0, 0, 30)]
 
 
+def test_changed_benchmark_items_equal_brute_force(spark):
+    # Invented items, some with repeated words, copied with a few words changed, added or left out.
+    rng = random.Random(4)
+    items = {k: _words(rng.randint(5, 90), 1000 + k) for k in range(60)} | {k: (_words(4, k) * 12)[: 30 + k % 9] for k in range(60, 70)}
+    texts = {}
+    for k in range(400):
+        copy = list(items[k % 70])
+        for _ in range(rng.randint(0, 2)):
+            at = rng.randrange(len(copy))
+            copy[at : at + rng.randint(0, 1)] = _words(rng.randint(0, 1), rng.random())
+        texts[k] = _words(rng.randint(0, 30), 2000 + k) + copy + _words(rng.randint(0, 30), 3000 + k)
+
+    def shingles(words):
+        return [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+
+    expected = {}
+    for k, text in texts.items():
+        own = shingles(text)
+        for i, item in items.items():
+            wanted = Counter(shingles(item))
+            size = wanted.total()
+            if not wanted.keys() & set(own):
+                continue
+            shared = [(Counter(own[at : at + size]) & wanted).total() for at in range(len(own) - size + 1)]
+            best = max(shared, default=0)
+            if 10 * best >= 8 * (2 * size - best):
+                expected[k, i] = (best / (2 * size - best), shared.index(best), len(item))
+    found = decontamination.benchmark_passages(
+        spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "doc_id long, text string"),
+        spark.createDataFrame([(k, " ".join(t)) for k, t in items.items()], "item_id long, text string"),
+    ).collect()
+    assert len(found) == len(expected) and {(r[0], r[1]): tuple(r[2:]) for r in found} == expected
+    assert sum(similarity < 1 for similarity, *_ in expected.values()) > 50
+
+
 def test_packed_values_round_trip():
     values = np.array([0, 255, 256, 65535, 65536, 1 << 24, (1 << 32) - 1], dtype=np.uint32)
     for n in range(len(values) + 1):
