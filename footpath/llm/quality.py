@@ -89,10 +89,9 @@ class Reference:
 def language_references(docs: DataFrame, text: str, lang: str) -> list[Reference]:
     """Add up both histograms over all documents of each language.
 
-    A task reports only words that make up a tenth of the common share of what
-    it read, so a word's count is short by at most that tenth, and the table
-    has few rows for each task however many words there are.  Documents without
-    a language or a text add nothing.
+    Every word is counted over the whole language before the common ones are
+    chosen, so references do not depend on how rows are dealt to tasks.
+    Documents without a language or a text add nothing.
     """
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,15 +99,13 @@ def language_references(docs: DataFrame, text: str, lang: str) -> list[Reference
             langs = record.column(0).to_pylist()
             batch = read_batch(record.column(1))
             hashes, classes = batch.hashes(fold_case=True), character_histograms(batch)
-            rows = []
             for name in set(langs):
                 mine = np.array([x == name for x in langs])
                 words, counts = np.unique(hashes[np.repeat(mine, batch.words_per_doc)], return_counts=True)
-                often = counts >= COMMON_SHARE / 10 * counts.sum()
-                rows += [(name, "word", int(w), int(c)) for w, c in zip(words[often].view(np.int64), counts[often])]
-                rows.append((name, "words", 0, int(counts.sum())))
-                rows += [(name, "class", k, int(c)) for k, c in enumerate(classes[mine].sum(axis=0))]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.string(), pa.int64(), pa.int64()))], ["lang", "kind", "item", "n"])
+                own = classes[mine].sum(axis=0)
+                kinds = ["word"] * len(words) + ["words"] + ["class"] * len(own)
+                items = np.concatenate([words.view(np.int64), [0], np.arange(len(own))])
+                yield pa.RecordBatch.from_arrays([pa.array([name] * len(kinds)), pa.array(kinds), pa.array(items), pa.array(np.concatenate([counts, [counts.sum()], own]))], ["lang", "kind", "item", "n"])
 
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).cast("string"), F.col(text).cast("binary"))
     sums = known.mapInArrow(partial, "lang string, kind string, item long, n long").groupBy("lang", "kind", "item").agg(F.sum("n").alias("n"))

@@ -19,7 +19,7 @@ from footpath.llm.bpe import decode_ids, encode_texts
 from footpath.llm.chat import rotate_perspectives
 from footpath.llm.language import identify_languages
 from footpath.llm.language_model import language_model_scores
-from footpath.llm.quality import quality_rules
+from footpath.llm.quality import language_references, quality_rules
 from footpath.llm.substring_dedup import remove_repeated_passages
 from footpath.llm.token_files import pack, read_token_files, unpack, write_token_files
 from footpath.llm.toxicity import toxicity_scores
@@ -193,6 +193,14 @@ def test_quality_rules_on_odd_texts(docs, rows):
     assert got[repeated].base_failed and got[repeated].n_repeat_words == 5000
 
 
+def test_common_words_are_counted_wherever_they_stand(spark):
+    # An invented language; all but one of the counted word's 60 places are in the first text.
+    texts = [" ".join(["often"] * n + ["other"] * (5000 - n)) for n in (59, 1)]
+    rows = spark.createDataFrame([(t, "xx") for t in texts], "text string, lang string")
+    (found,) = language_references(rows.where("text like 'often often%'").unionAll(rows.where("text not like 'often often%'")), "text", "lang")
+    assert sorted(found.word_counts.tolist()) == [0, 60, 9940]
+
+
 def test_languages_and_mixed_spans(spark):
     # Two invented languages with different letters.
     one, two = (" ".join("".join(random.Random(k).choices(letters, k=5)) for k in range(300)) for letters in ("abcde", "vwxyz"))
