@@ -12,11 +12,13 @@ from footpath.llm.chat import rotate_perspectives
 from footpath.llm.decontamination import benchmark_passages
 from footpath.llm.language import identify_languages
 from footpath.llm.language_model import language_model_scores
+from footpath.llm.lexical_search import search_documents
 from footpath.llm.near_duplicates import near_duplicate_components
 from footpath.llm.quality import quality_rules
 from footpath.llm.substring_dedup import remove_repeated_passages
 from footpath.llm.token_files import read_token_files, write_token_files
 from footpath.llm.toxicity import toxicity_scores
+from footpath.llm.web_archive import find_captures, read_captures, write_archives
 from footpath.session import new_work_folder
 
 
@@ -104,3 +106,19 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation rendered from the point of view of each participant."""
     return rotate_perspectives(_table(spark, folder, "conversations"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives, look every URL up in their index, and describe the records found."""
+    pages, path = _table(spark, folder, "pages"), new_work_folder(spark, "archives")
+    write_archives(pages, path)
+    found = read_captures(find_captures(pages, path), path, with_payload=False)
+    page_id = pages.schema["page_id"].dataType
+    return found.select(
+        F.col("capture_id").cast(page_id).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(page_id).alias("refers_to"), "url"
+    )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best-matching documents for each benchmark item."""
+    return search_documents(documents(spark, folder), _table(spark, folder, "benchmark"))
