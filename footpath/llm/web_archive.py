@@ -41,6 +41,7 @@ DIRECTORY_BLOCKS = 50_000
 #: First keys are cut to this length in the directory, which bounds its size.
 DIRECTORY_KEY_BYTES = 256
 READ_BYTES = 8 << 20
+TASK_BYTES = 256 << 20
 
 _URL = r"(?s)\A[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)(:[0-9]+)?([^#]*).*\z"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -315,6 +316,10 @@ def read_captures(captures: DataFrame, path: str, with_payload: bool = True) ->
                     at += length
                 yield _rows(found, _RECORD)
 
-    part = F.floor(F.col("offset") / (16 * READ_BYTES))
-    placed = captures.select("file", "offset", "length").repartition("file", part).sortWithinPartitions("file", "offset")
+    # The rows are tiny next to the records they stand for, so tasks are cut by the bytes of the archives.
+    spark = captures.sparkSession
+    total = spark.read.parquet(f"{path}/captures").agg(F.sum("length")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, total // TASK_BYTES)
+    part = F.floor(F.col("offset") / (4 * READ_BYTES))
+    placed = captures.select("file", "offset", "length").repartition(tasks, "file", part).sortWithinPartitions("file", "offset")
     return placed.mapInArrow(read, _RECORD)
