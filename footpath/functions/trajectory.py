@@ -19,6 +19,26 @@ def nonempty(value: Column) -> Column:
     return F.when(value != "", value)
 
 
+# Characters that would end a field or a line, and the escape character itself.
+_ESCAPES = (("%", "%25"), ("|", "%7C"), ("\n", "%0A"), ("\r", "%0D"))
+_EMPTY = "%"
+
+
+def escape_field(value: Column) -> Column:
+    """Text that can stand in one field of a trajectory line; an empty text becomes ``%``."""
+    for plain, escaped in _ESCAPES:
+        value = F.replace(value, F.lit(plain), F.lit(escaped))
+    return F.when(value == "", _EMPTY).otherwise(value)
+
+
+def unescape_field(value: Column) -> Column:
+    """The text given to ``escape_field``."""
+    text = value
+    for plain, escaped in reversed(_ESCAPES):
+        text = F.replace(text, F.lit(escaped), F.lit(plain))
+    return F.when(value == _EMPTY, "").otherwise(text)
+
+
 def slot_start(time: Column) -> Column:
     """Start of the visit slot: the first 13 characters read as ``yyyy-MM-dd HH``.
 

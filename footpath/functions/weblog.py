@@ -138,6 +138,17 @@ def referrer_host(referrer: Column, legacy_trim: bool = False) -> Column:
     return F.when(empty, F.lit("")).otherwise(host)
 
 
+def request_page(request: Column) -> Column:
+    """The second of a request's space-separated parts, up to its first ``?``; null without a space."""
+    return F.when(request.contains(" "), F.substring_index(F.split_part(request, F.lit(" "), F.lit(2)), "?", 1))
+
+
+def log_time(day: Column, time_local: Column) -> Column:
+    """The TIMESTAMP_NTZ written in ``time_local``, whose ``log_day`` is ``day``."""
+    hour, minute, second = (F.substring(time_local, at, 2).cast("int") for at in (14, 17, 20))
+    return F.timestamp_add("SECOND", hour * 3600 + minute * 60 + second, day.cast("timestamp_ntz"))
+
+
 def log_day(time_local: Column) -> Column:
     """Calendar date written in ``[dd/Mon/yyyy:HH:mm:ss +hhmm]``, offset not applied.
 

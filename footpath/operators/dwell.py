@@ -6,11 +6,10 @@ Pipeline for one day and a set of slot cut points::
                -> dedupe per (imsi, slot, second) -> intervals to the next ping
                -> keep intervals <= 60 min -> minutes per (imsi, cgi, slot)
 
-Plan shape.  Dedupe is a hash aggregate with a map-side partial step, so
-exact repeats and a chatty placeholder subscriber collapse before the
-exchange.  After it a subscriber holds at most one row per second, so the
+Plan shape.  Equal pings collapse in a hash aggregate with a step before the
+exchange.  Then only the greatest cell of each second is kept, so the
 interval window over ``(imsi, slot)`` sorts at most 86,400 rows per group
-whatever the skew of the raw feed.  The final sum groups by
+and day, whatever the skew of the raw feed.  The final sum groups by
 ``(imsi, cgi, slot)``, which the window's ``(imsi, slot)`` partitioning
 already satisfies, so it adds no exchange.
 """
@@ -23,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footpath.functions import feeds as ff
+from footpath.functions.clock import wall_seconds
 from footpath.functions.evaluate import evaluate_once
 
 DEFAULT_CUTS = (7, 9, 17, 24)
@@ -182,30 +182,30 @@ def accepted_pings(classified: DataFrame) -> DataFrame:
 def dedupe_pings(pings: DataFrame) -> DataFrame:
     """One ping per (imsi, slot, second); the greatest cell (byte order) wins a tie.
 
-    The greatest text is found by a sorting aggregate.  ``dwell_from_accepted``
-    avoids that sort: it drops equal pings and leaves ties to ``ping_intervals``.
+    Equal pings are dropped by hashing first, so the sort that finds the greatest
+    text runs over distinct pings only.  The explicit exchange between the two
+    keeps the optimizer from merging them into one sorting aggregate over raw pings.
     """
-    return pings.groupBy("imsi", "slot", "ts").agg(F.max("cgi").alias("cgi"))
+    distinct = pings.select("imsi", "slot", "ts", "cgi").distinct().repartition("imsi", "slot", "ts")
+    return distinct.groupBy("imsi", "slot", "ts").agg(F.max("cgi").alias("cgi"))
 
 
 def ping_intervals(pings: DataFrame, by_day: bool = False) -> DataFrame:
     """Credit each ping with the seconds until the next ping in its slot, or the slot end.
 
-    Of several cells in one second only the greatest (byte order) gets a row.
+    ``pings`` has one row for each second of a subscriber and slot (``dedupe_pings``).
     The slot ends at its end hour on the ping's date; 24 is the next midnight.
     With ``by_day`` the window also splits by date, for runs over many days,
     and the output keeps a ``day`` column.
     """
     day = F.col("ts").cast("date")
     keys = ["imsi", "day", "slot"] if by_day else ["imsi", "slot"]
-    w = Window.partitionBy(*keys).orderBy("ts", "cgi")
+    w = Window.partitionBy(*keys).orderBy("ts")
     slot_end = F.timestamp_add("HOUR", ff.slot_end_of_label(F.col("slot")), F.col("day").cast("timestamp_ntz"))
     out = (
         pings.withColumn("day", day)
-        .withColumn("following", F.lead("ts").over(w))
-        .filter(F.col("following").isNull() | (F.col("following") > F.col("ts")))
-        .withColumn("next_ts", F.coalesce("following", slot_end))
-        .withColumn("gap_seconds", F.timestamp_diff("SECOND", F.col("ts"), F.col("next_ts")))
+        .withColumn("next_ts", F.coalesce(F.lead("ts").over(w), slot_end))
+        .withColumn("gap_seconds", wall_seconds(F.col("next_ts")) - wall_seconds(F.col("ts")))
     )
     cols = ["imsi", "slot", "ts", "cgi", "next_ts", "gap_seconds"]
     return out.select(*(["day"] + cols if by_day else cols))
@@ -216,10 +216,16 @@ def filter_dwell_gaps(intervals: DataFrame, max_gap_seconds: int = DEFAULT_MAX_G
     return intervals.filter(F.col("gap_seconds") <= max_gap_seconds)
 
 
+def sum_stays(kept: DataFrame, by_day: bool = False) -> DataFrame:
+    """Whole seconds per (imsi, cgi, slot)."""
+    keys = ["day", "imsi", "cgi", "slot"] if by_day else ["imsi", "cgi", "slot"]
+    return kept.groupBy(*keys).agg(F.sum("gap_seconds").alias("stay_seconds"))
+
+
 def sum_dwell(kept: DataFrame, by_day: bool = False) -> DataFrame:
     """Minutes per (imsi, cgi, slot), summing whole seconds and dividing once."""
-    keys = ["day", "imsi", "cgi", "slot"] if by_day else ["imsi", "cgi", "slot"]
-    return kept.groupBy(*keys).agg((F.sum("gap_seconds") / F.lit(60.0)).alias("stay_minutes"))
+    stays = sum_stays(kept, by_day)
+    return stays.withColumn("stay_minutes", F.col("stay_seconds") / F.lit(60.0)).drop("stay_seconds")
 
 
 def dwell_from_classified(
@@ -232,16 +238,17 @@ def dwell_from_classified(
 def dwell_from_accepted(
     accepted: DataFrame, by_day: bool = False, max_gap_seconds: int = DEFAULT_MAX_GAP_SECONDS
 ) -> DataFrame:
-    """Dwell rows from accepted pings ``imsi, cgi, ts, slot``.
+    """Dwell rows from accepted pings ``imsi, cgi, ts, slot``."""
+    return sum_dwell(_kept_intervals(accepted, by_day, max_gap_seconds), by_day)
 
-    Equal pings collapse in a hash aggregate with a step before the exchange.
-    """
-    return (
-        accepted.select("imsi", "slot", "ts", "cgi").distinct()
-        .transform(lambda df: ping_intervals(df, by_day=by_day))
-        .transform(lambda df: filter_dwell_gaps(df, max_gap_seconds))
-        .transform(lambda df: sum_dwell(df, by_day=by_day))
-    )
+
+def _kept_intervals(accepted: DataFrame, by_day: bool, max_gap_seconds: int) -> DataFrame:
+    return filter_dwell_gaps(ping_intervals(dedupe_pings(accepted), by_day), max_gap_seconds)
+
+
+def daily_stays(accepted: DataFrame, max_gap_seconds: int = DEFAULT_MAX_GAP_SECONDS) -> DataFrame:
+    """Whole seconds per (day, imsi, cgi, slot) from accepted pings of any number of days."""
+    return sum_stays(_kept_intervals(accepted, True, max_gap_seconds), by_day=True)
 
 
 def dwell_time(

@@ -10,9 +10,9 @@ Skew.  Pairing needs each subscriber's visits in order, and one placeholder
 subscriber may own a large share of all lines.  Visits are first counted per
 ``(imsi, ts, loc)``, a hash aggregate whose map-side partial step collapses
 repeats before any exchange.  After it a subscriber holds at most one row
-per (hour, place), so the pairing window over a subscriber sorts a number of
-rows bounded by the hours it covers times the places it visits, not by the
-number of its lines.  A group of ``c`` identical visits yields ``c - 1``
+per (hour, place).  Places are linked within each hour by themselves, and then
+one row per hour is linked to the next, so no window grows with the number of
+lines of a subscriber.  A group of ``c`` identical visits yields ``c - 1``
 self pairs plus one pair to the next group, so pairs travel as *weighted*
 rows ``(..., n)``; counts sum ``n`` and only the operators whose output is
 one row per pair expand them.
@@ -96,23 +96,26 @@ def weighted_pairs(visits: DataFrame) -> DataFrame:
     return pairs_from_groups(visit_groups(visits))
 
 
-def link_groups(groups: DataFrame) -> DataFrame:
-    """Each visit group with the time and place of the subscriber's next group.
+def link_places(groups: DataFrame) -> DataFrame:
+    """Each visit group with the subscriber's next group of the same hour.
 
-    Adds ``following_ts`` and ``following_loc`` (null for the last group).
-    ``c`` is part of the ordering, a no-op because (imsi, ts, loc) is
-    unique, so every consumer of these links needs the same exchange of the
-    groups and adaptive execution can reuse one shuffle for all of them.
+    Adds ``following`` (the number of visits in it, null for the last group of an hour),
+    ``following_loc``, and ``first_loc``, the place of the hour's first group.  ``c`` is part of the
+    ordering, a no-op because (imsi, ts, loc) is unique, so every consumer of these
+    links needs the same exchange of the groups and adaptive execution can reuse it.
     """
-    w = Window.partitionBy("imsi").orderBy(F.col("ts").asc(), F.col("loc").asc_nulls_last(), F.col("c"))
-    return groups.select(
-        "imsi",
-        "ts",
-        "loc",
-        "c",
-        F.lead("ts").over(w).alias("following_ts"),
-        F.lead("loc").over(w).alias("following_loc"),
-    )
+    w = Window.partitionBy("imsi", "ts").orderBy(F.col("loc").asc_nulls_last(), "c")
+    return groups.select("imsi", "ts", "loc", "c", F.lead("c").over(w).alias("following"), F.lead("loc").over(w).alias("following_loc"), F.first("loc").over(w).alias("first_loc"))
+
+
+def link_hours(linked: DataFrame) -> DataFrame:
+    """The last group of each hour of a subscriber with the first one of the next hour that has any.
+
+    Returns ``imsi, ts, loc, next_ts, next_loc``; the last two are null for the last visit.
+    """
+    w = Window.partitionBy("imsi").orderBy("ts")
+    ends = linked.where(F.col("following").isNull())
+    return ends.select("imsi", "ts", "loc", F.lead("ts").over(w).alias("next_ts"), F.lead("first_loc").over(w).alias("next_loc"))
 
 
 def visit_groups(visits: DataFrame) -> DataFrame:
@@ -123,27 +126,20 @@ def visit_groups(visits: DataFrame) -> DataFrame:
 def pairs_from_groups(groups: DataFrame) -> DataFrame:
     """Weighted consecutive pairs from visit groups ``imsi, ts, loc, c`` (``c`` equal visits).
 
-    ``(imsi, ts, loc)`` must be unique in ``groups``.  One window per
-    subscriber over the groups, in (ts, loc nulls last) order, links each
-    group to the next; a group of ``c`` visits also pairs with itself
-    ``c - 1`` times.  Each group emits at most two rows, from one pass.
+    ``(imsi, ts, loc)`` must be unique in ``groups``.  Groups are linked in (ts, loc
+    nulls last) order, first within each hour and then from hour to hour, so no
+    window holds more than one hour's places or one row an hour of a subscriber.
+    A group of ``c`` visits also pairs with itself ``c - 1`` times.
     """
-    linked = link_groups(groups)
-    repeat = F.struct(
-        F.col("ts").alias("next_ts"), F.col("loc").alias("next_loc"), (F.col("c") - 1).alias("n")
-    )
-    onward = F.struct(
-        F.col("following_ts").alias("next_ts"),
-        F.col("following_loc").alias("next_loc"),
-        F.lit(1).cast("bigint").alias("n"),
-    )
-    candidates = F.array(
-        F.when(F.col("c") > 1, repeat), F.when(F.col("following_ts").isNotNull(), onward)
-    )
-    return (
-        linked.select("imsi", "ts", "loc", F.explode(F.filter(candidates, lambda x: x.isNotNull())).alias("pair"))
-        .select("imsi", "ts", "pair.next_ts", "loc", "pair.next_loc", "pair.n")
-    )
+    linked = link_places(groups)
+    # The time is part of the generated pair, so a filter on it stays above and both branches share one exchange.
+    same_hour = F.col("ts").alias("next_ts")
+    repeat = F.when(F.col("c") > 1, F.struct(same_hour, F.col("loc").alias("next_loc"), (F.col("c") - 1).alias("n")))
+    onward = F.when(F.col("following").isNotNull(), F.struct(same_hour, F.col("following_loc").alias("next_loc"), F.lit(1).cast("bigint").alias("n")))
+    pair = F.explode(F.filter(F.array(repeat, onward), lambda x: x.isNotNull()))
+    within = linked.select("imsi", "ts", "loc", pair.alias("pair")).select("imsi", "ts", "pair.next_ts", "loc", "pair.next_loc", "pair.n")
+    across = link_hours(linked).where(F.col("next_ts").isNotNull()).withColumn("n", F.lit(1).cast("bigint"))
+    return within.unionByName(across)
 
 
 _EXPAND_CHUNK = 4096
@@ -296,12 +292,10 @@ def predict_from_groups(
 ) -> DataFrame:
     """Predictions and the model they use from one set of visit groups.
 
-    The subscriber's last group is the one with no following group, and the
-    model is learned from the same links, so the visits are read and
-    exchanged once.
+    The subscriber's last group is the one with no following hour, and the
+    model is learned from the same links, so the visits are read once.
     """
-    linked = link_groups(groups)
-    last = linked.filter(F.col("following_ts").isNull()).select(
+    last = link_hours(link_places(groups)).filter(F.col("next_ts").isNull()).select(
         "imsi", F.col("ts").alias("last_ts"), F.col("loc").alias("last_loc")
     )
     model = next_location_from_pairs(filter_transitions(pairs_from_groups(groups), max_gap_hours), k)

@@ -108,7 +108,7 @@ def referrer_hosts(log: DataFrame) -> DataFrame:
 
 def page_views(log: DataFrame) -> DataFrame:
     """One row: non-marker, status 200 or unreadable, non-robot requests."""
-    return log.filter(_page_view_condition()).agg(F.count(F.lit(1)).alias("page_views"))
+    return log.filter(page_view_condition()).agg(F.count(F.lit(1)).alias("page_views"))
 
 
 def unique_ips(log: DataFrame) -> DataFrame:
@@ -157,7 +157,8 @@ def top_referrer_hosts(counts: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def _page_view_condition() -> Column:
+def page_view_condition() -> Column:
+    """True for the requests that count as page views."""
     return (
         ~wf.has_ad_marker(F.col("request"))
         & wf.status_is_view(F.col("status"))
@@ -175,7 +176,7 @@ def web_kpi_summary(log: DataFrame) -> DataFrame:
     no_marker = ~wf.has_ad_marker(F.col("request"))
     host = wf.referrer_host(F.col("referrer"))
     return log.agg(
-        F.count_if(_page_view_condition()).alias("page_views"),
+        F.count_if(page_view_condition()).alias("page_views"),
         F.count_distinct(F.when(not_robot, F.col("ip"))).alias("unique_ips"),
         F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("total_bytes"),
         F.count_distinct(F.when(no_marker, host)).alias("referrer_hosts"),
@@ -220,7 +221,7 @@ def daily_web_kpis(log: DataFrame) -> DataFrame:
         log.withColumn("day", wf.log_day(F.col("time_local")))
         .groupBy("day")
         .agg(
-            F.count_if(_page_view_condition()).alias("page_views"),
+            F.count_if(page_view_condition()).alias("page_views"),
             F.count_distinct(F.when(not_robot, F.col("ip"))).alias("unique_ips"),
             F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("total_bytes"),
         )
@@ -265,7 +266,7 @@ def top_pages(log: DataFrame, k: int = 20) -> DataFrame:
     path are left out.  The ranking is a group-limited ``row_number``.
     """
     views = (
-        log.filter(_page_view_condition())
+        log.filter(page_view_condition())
         .select(request_path(F.col("request")).alias("path"))
         .filter(F.col("path").isNotNull())
         .groupBy("path")
@@ -280,33 +281,19 @@ def top_pages(log: DataFrame, k: int = 20) -> DataFrame:
 
 
 def ua_robot_classification(log: DataFrame, robot_agents: DataFrame) -> DataFrame:
-    """Per distinct user agent: whether it is a robot, how that was recognised, and its traffic.
-
-    ``robot_by`` is ``list`` when the agent is in the known-robot list (its
-    ``kind`` is given), ``name`` when it names itself a robot (bot, spider,
-    crawl, slurp, ASCII case ignored), and null for other agents.  ``hits``
-    counts its requests; ``page_views`` counts those that pass the ad-marker
-    and status rules of ``page_views`` and come from an agent that is not a
-    robot by either rule.  Requests are first aggregated per agent (a partial
-    aggregate), so the small robot list joins the distinct agents only.
-    This combines the robot word rule with an exact list; a third-party
-    agent database would classify some agents differently.
+    """Per distinct user agent: whether it is a robot, its requests and its page views.
+
+    An agent is a robot when the known-robot list has it or when it names itself one
+    (bot, spider, crawl, slurp, ASCII case ignored).  ``page_views`` counts the
+    requests that pass the ad-marker and status rules of ``page_views`` and come from
+    an agent that is no robot by either rule.  Requests are first aggregated per
+    agent, so the robot list joins the distinct agents only.
     """
     per_agent = log.groupBy("user_agent").agg(
-        F.count(F.lit(1)).alias("hits"),
+        F.count(F.lit(1)).alias("requests"),
         F.count_if(~wf.has_ad_marker(F.col("request")) & wf.status_is_view(F.col("status"))).alias("views_if_human"),
     )
-    listed = robot_agents.select(F.col("agent").alias("user_agent"), "kind")
-    joined = per_agent.join(listed, on="user_agent", how="left")
-    robot_by = (
-        F.when(F.col("kind").isNotNull(), F.lit("list"))
-        .when(wf.is_robot_agent(F.col("user_agent")), F.lit("name"))
-    )
-    return joined.select(
-        "user_agent",
-        robot_by.isNotNull().alias("is_robot"),
-        robot_by.alias("robot_by"),
-        "kind",
-        F.col("hits").cast("bigint").alias("hits"),
-        F.when(robot_by.isNull(), F.col("views_if_human")).otherwise(F.lit(0)).cast("bigint").alias("page_views"),
-    )
+    listed = robot_agents.select(F.col("agent").alias("user_agent"), F.lit(True).alias("listed")).distinct()
+    judged = per_agent.join(listed, on="user_agent", how="left")
+    is_robot = F.coalesce("listed", F.lit(False)) | wf.is_robot_agent(F.col("user_agent"))
+    return judged.select("user_agent", is_robot.alias("is_robot"), "requests", F.when(is_robot, 0).otherwise(F.col("views_if_human")).alias("page_views"))

@@ -8,6 +8,7 @@ job.  Run from a shell::
     python -m footpath.plans.jobs daily-web-kpis <log path> <output folder>
     python -m footpath.plans.jobs dwell <feed folder> <output path> <yyyy-MM-dd> <cuts, e.g. 07-09-17-24>
     python -m footpath.plans.jobs dwell-all-days <feed folder> <output folder> <cuts>
+    python -m footpath.plans.jobs trajectories <feed folder> <output path> <cuts>
     python -m footpath.plans.jobs next-location <trajectory path> [quarantine folder]
 """
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from footpath.functions import feeds as ff
 from footpath.operators import dwell as dw
+from footpath.operators import presence
 from footpath.operators import transitions as tr
 from footpath.operators import weblog as wl
 from footpath.sources import sinks, text
@@ -107,6 +109,13 @@ def run_dwell_all_days(
     return {r: int(observation.get.get(r, 0) or 0) for r in ff.REJECT_REASONS}
 
 
+def run_trajectories(spark: SparkSession, feed_path: str, out_path: str, cuts: Sequence[int] | str = dw.DEFAULT_CUTS) -> None:
+    """Write each subscriber's main cell per day and slot as lines that ``run_next_location`` reads."""
+    feeds = dw.scan_station_feeds(text.read_station_feeds(spark, feed_path))
+    accepted = dw.accepted_pings(dw.classify_pings(feeds, None, ff.validate_cuts(cuts)))
+    sinks.write_lines(presence.trajectory_lines(dw.daily_stays(accepted)), out_path)
+
+
 def run_next_location(
     spark: SparkSession, path: str, show: bool = True, quarantine_path: str | None = None
 ) -> DataFrame:
@@ -146,6 +155,8 @@ def main(argv: list[str]) -> int:
         counts = run_dwell_all_days(spark, *args)
         for reason, n in counts.items():
             print(f"{reason}\t{n}")
+    elif command == "trajectories" and len(args) == 3:
+        run_trajectories(spark, *args)
     elif command == "next-location" and len(args) in (1, 2):
         run_next_location(spark, args[0], quarantine_path=args[1] if len(args) == 2 else None)
     else:

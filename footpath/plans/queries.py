@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footpath.operators import dwell as dw
+from footpath.operators import presence, visitors
 from footpath.operators import transitions as tr
 from footpath.operators import weblog as wl
-from footpath.session import work_dir
-from footpath.sources import tables
+from footpath.session import new_work_folder, work_dir
+from footpath.sources import sinks, tables, text
 
 DWELL_DATE = "2026-05-06"
 DWELL_CUTS = (7, 9, 17, 24)
@@ -121,6 +122,32 @@ def robot_hits_by_kind(spark: SparkSession, folder: str) -> DataFrame:
     return wl.robot_hits_by_kind(_parsed_log(spark, folder, ("ip", "user_agent")), tables.robot_agents(spark, folder))
 
 
+_VIEW = ("ip", "time_local", "request", "status", "user_agent")
+
+
+def web_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return visitors.web_sessions(_parsed_log(spark, folder, _VIEW))
+
+
+def ad_call_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return visitors.ad_call_attribution(_parsed_log(spark, folder, _VIEW))
+
+
+def visitor_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return visitors.visitor_retention(_parsed_log(spark, folder, ("ip", "time_local", "user_agent")))
+
+
+def broken_links(spark: SparkSession, folder: str) -> DataFrame:
+    return visitors.broken_links(_parsed_log(spark, folder, ("request", "status", "referrer")))
+
+
+def weekly_unique_ips(spark: SparkSession, folder: str) -> DataFrame:
+    """Store each day's visitor summary, then answer every week from the summaries."""
+    path = new_work_folder(spark, "daily-visitors")
+    visitors.write_daily_visitors(_parsed_log(spark, folder, ("ip", "time_local", "user_agent")), path)
+    return visitors.weekly_unique_ips(spark, path)
+
+
 # Cell dwell time ------------------------------------------------------------
 
 
@@ -207,6 +234,38 @@ def rejected_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return dw.rejected_feed_lines(tables.feed_lines(spark, folder), DWELL_DATE, DWELL_CUTS)
 
 
+# Presence over all days -----------------------------------------------------
+
+
+def _accepted(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted pings of every day in the feeds."""
+    return dw.accepted_pings(dw.classify_pings(_tagged(spark, folder), None, DWELL_CUTS))
+
+
+def peak_cell_load(spark: SparkSession, folder: str) -> DataFrame:
+    return presence.peak_cell_load(_accepted(spark, folder))
+
+
+def dwell_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return presence.dwell_sessions(_accepted(spark, folder))
+
+
+def commute_flows(spark: SparkSession, folder: str) -> DataFrame:
+    return presence.commute_flows(dw.daily_stays(_accepted(spark, folder)))
+
+
+def next_cell_from_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the trajectories that the feeds hold as text, and learn the next-location model from them."""
+    path = new_work_folder(spark, "trajectories")
+    sinks.write_lines(presence.trajectory_lines(dw.daily_stays(_accepted(spark, folder))), path)
+    return presence.next_cells(text.read_trajectory_lines(spark, path))
+
+
+def cell_top_sites(spark: SparkSession, folder: str) -> DataFrame:
+    browsed = dw.classify_pings(presence.with_site(_tagged(spark, folder)), None, DWELL_CUTS, carry=("site",))
+    return presence.cell_top_sites(browsed.where("reason is null").select("imsi", "cgi", "site"))
+
+
 # Next location --------------------------------------------------------------
 
 

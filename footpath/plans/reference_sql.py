@@ -26,7 +26,7 @@ def _unquote(tok: str) -> str:
     return f"CASE WHEN starts_with({tok}, '\"') THEN substr({tok}, 2, length({tok}) - 2) ELSE {tok} END"
 
 
-def _host(ref: str) -> str:
+def host_sql(ref: str) -> str:
     return (
         f"CASE WHEN {ref} IS NULL OR {ref} IN ('-', '') THEN '' "
         f"WHEN regexp_matches({ref}, '{_URL}') THEN regexp_extract({ref}, '{_URL}', 1) ELSE {ref} END"
@@ -52,11 +52,11 @@ FROM (
 ) t
 """
 
-_IS_ROBOT = (
+IS_ROBOT = (
     f"regexp_matches(translate(user_agent, '{_UPPER}', '{_UPPER.lower()}'), 'bot|spider|crawl|slurp')"
 )
-_HAS_MARKER = "(contains(request, 'ctp080113') OR contains(request, 'popwin_js'))"
-_IS_VIEW_STATUS = "(status IS NULL OR status = 200)"
+HAS_MARKER = "(contains(request, 'ctp080113') OR contains(request, 'popwin_js'))"
+IS_VIEW_STATUS = "(status IS NULL OR status = 200)"
 
 SCAN_ACCESS_LOG = "SELECT line_id, log_file, line FROM access_log"
 
@@ -67,11 +67,11 @@ SELECT line_id, log_file, line FROM access_log
 WHERE NOT coalesce(regexp_matches(line, '{_LOG}'), false)
 """
 
-EXCLUDE_REQUESTS = f"WITH p AS ({PARSED_LOG}) SELECT line_id, request FROM p WHERE NOT {_HAS_MARKER}"
+EXCLUDE_REQUESTS = f"WITH p AS ({PARSED_LOG}) SELECT line_id, request FROM p WHERE NOT {HAS_MARKER}"
 
-FILTER_STATUS = f"WITH p AS ({PARSED_LOG}) SELECT line_id, status FROM p WHERE {_IS_VIEW_STATUS}"
+FILTER_STATUS = f"WITH p AS ({PARSED_LOG}) SELECT line_id, status FROM p WHERE {IS_VIEW_STATUS}"
 
-DROP_ROBOTS = f"WITH p AS ({PARSED_LOG}) SELECT line_id, user_agent FROM p WHERE NOT {_IS_ROBOT}"
+DROP_ROBOTS = f"WITH p AS ({PARSED_LOG}) SELECT line_id, user_agent FROM p WHERE NOT {IS_ROBOT}"
 
 DROP_LISTED_ROBOTS = f"""
 WITH p AS ({PARSED_LOG})
@@ -81,20 +81,20 @@ WHERE NOT EXISTS (SELECT 1 FROM robot_agents r WHERE r.agent = p.user_agent)
 
 REFERRER_HOST = f"""
 WITH p AS ({PARSED_LOG})
-SELECT line_id, {_host('referrer')} AS referrer_host,
-       {_host(_LEGACY_REF)} AS referrer_host_legacy
+SELECT line_id, {host_sql('referrer')} AS referrer_host,
+       {host_sql(_LEGACY_REF)} AS referrer_host_legacy
 FROM p
 """
 
 PAGE_VIEWS = f"""
 WITH p AS ({PARSED_LOG})
 SELECT CAST(count(*) AS BIGINT) AS page_views FROM p
-WHERE NOT {_HAS_MARKER} AND {_IS_VIEW_STATUS} AND NOT {_IS_ROBOT}
+WHERE NOT {HAS_MARKER} AND {IS_VIEW_STATUS} AND NOT {IS_ROBOT}
 """
 
 UNIQUE_IPS = f"""
 WITH p AS ({PARSED_LOG})
-SELECT CAST(count(DISTINCT ip) AS BIGINT) AS unique_ips FROM p WHERE NOT {_IS_ROBOT}
+SELECT CAST(count(DISTINCT ip) AS BIGINT) AS unique_ips FROM p WHERE NOT {IS_ROBOT}
 """
 
 BYTES_SERVED = f"""
@@ -104,14 +104,14 @@ SELECT CAST(coalesce(sum(bytes), 0) AS BIGINT) AS total_bytes FROM p
 
 REFERRER_COUNTS = f"""
 WITH p AS ({PARSED_LOG})
-SELECT {_host('referrer')} AS referrer_host, CAST(count(*) AS BIGINT) AS hits
-FROM p WHERE NOT {_HAS_MARKER} GROUP BY 1
+SELECT {host_sql('referrer')} AS referrer_host, CAST(count(*) AS BIGINT) AS hits
+FROM p WHERE NOT {HAS_MARKER} GROUP BY 1
 """
 
 REFERRER_COUNTS_LEGACY = f"""
 WITH p AS ({PARSED_LOG})
-SELECT {_host(_LEGACY_REF)} AS referrer_host, CAST(count(*) AS BIGINT) AS hits
-FROM p WHERE NOT {_HAS_MARKER} GROUP BY 1
+SELECT {host_sql(_LEGACY_REF)} AS referrer_host, CAST(count(*) AS BIGINT) AS hits
+FROM p WHERE NOT {HAS_MARKER} GROUP BY 1
 """
 
 TOP_REFERRER_HOSTS = f"""
@@ -146,17 +146,17 @@ _MONTH_CASE = (
     + " ".join(f"WHEN '{m}' THEN '{i:02d}'" for i, m in enumerate(_MONTHS, start=1))
     + " END"
 )
-_LOG_DAY = (
+LOG_DAY = (
     f"CASE WHEN regexp_matches(time_local, '{_q(_TIME_LOCAL)}') THEN TRY_CAST("
     f"regexp_extract(time_local, '{_q(_TIME_LOCAL)}', 3) || '-' || {_MONTH_CASE} || '-' || "
     f"regexp_extract(time_local, '{_q(_TIME_LOCAL)}', 1) AS DATE) END"
 )
 
 DAILY_WEB_KPIS = f"""
-WITH p AS (SELECT *, {_LOG_DAY} AS day FROM ({PARSED_LOG}))
+WITH p AS (SELECT *, {LOG_DAY} AS day FROM ({PARSED_LOG}))
 SELECT day,
-       CAST(count(*) FILTER (WHERE NOT {_HAS_MARKER} AND {_IS_VIEW_STATUS} AND NOT {_IS_ROBOT}) AS BIGINT) AS page_views,
-       CAST(count(DISTINCT CASE WHEN NOT {_IS_ROBOT} THEN ip END) AS BIGINT) AS unique_ips,
+       CAST(count(*) FILTER (WHERE NOT {HAS_MARKER} AND {IS_VIEW_STATUS} AND NOT {IS_ROBOT}) AS BIGINT) AS page_views,
+       CAST(count(DISTINCT CASE WHEN NOT {IS_ROBOT} THEN ip END) AS BIGINT) AS unique_ips,
        CAST(coalesce(sum(bytes), 0) AS BIGINT) AS total_bytes
 FROM p GROUP BY day
 """
@@ -177,7 +177,7 @@ WITH p AS ({PARSED_LOG}),
 views AS (
   SELECT split_part(regexp_extract(request, '^[^ ]+ ([^ ]+) [^ ]+$', 1), '?', 1) AS path, count(*) AS views
   FROM p
-  WHERE NOT {_HAS_MARKER} AND {_IS_VIEW_STATUS} AND NOT {_IS_ROBOT}
+  WHERE NOT {HAS_MARKER} AND {IS_VIEW_STATUS} AND NOT {IS_ROBOT}
     AND regexp_extract(request, '^[^ ]+ ([^ ]+) [^ ]+$', 1) <> ''
   GROUP BY 1
 )
@@ -190,7 +190,7 @@ UA_ROBOT_CLASSIFICATION = f"""
 WITH p AS ({PARSED_LOG}),
 per_agent AS (
   SELECT user_agent, count(*) AS hits,
-         count(*) FILTER (WHERE NOT {_HAS_MARKER} AND {_IS_VIEW_STATUS}) AS views_if_human
+         count(*) FILTER (WHERE NOT {HAS_MARKER} AND {IS_VIEW_STATUS}) AS views_if_human
   FROM p GROUP BY user_agent
 ),
 judged AS (
@@ -200,7 +200,7 @@ judged AS (
               THEN 'name' END AS robot_by
   FROM per_agent a LEFT JOIN robot_agents r ON a.user_agent = r.agent
 )
-SELECT user_agent, robot_by IS NOT NULL AS is_robot, robot_by, kind, CAST(hits AS BIGINT) AS hits,
+SELECT user_agent, robot_by IS NOT NULL AS is_robot, CAST(hits AS BIGINT) AS requests,
        CAST(CASE WHEN robot_by IS NULL THEN views_if_human ELSE 0 END AS BIGINT) AS page_views
 FROM judged
 """
@@ -221,7 +221,7 @@ def _slot_case(h: str) -> str:
     return "CASE " + " ".join(parts) + " END"
 
 
-def _classified(date: str | None) -> str:
+def classified_steps(date: str | None) -> str:
     if date is None:
         date_ok = (
             "(coalesce(regexp_matches(time, '^[0-9]{4}-[0-9]{2}-[0-9]{2}'), false) "
@@ -275,11 +275,11 @@ classified AS (
 )"""
 
 
-def _dwell(date: str | None) -> str:
+def dwell_steps(date: str | None) -> str:
     by_day = date is None
     day_key = "CAST(ts AS DATE)" if by_day else "NULL"
     return f"""
-{_classified(date)},
+{classified_steps(date)},
 deduped AS (
   SELECT imsi, slot, ts, max(cgi) AS cgi FROM classified WHERE reason IS NULL GROUP BY imsi, slot, ts
 ),
@@ -294,7 +294,7 @@ gaps AS (
 )"""
 
 
-CLASSIFY_PINGS = f"WITH {_classified(DWELL_DATE)} SELECT * FROM classified"
+CLASSIFY_PINGS = f"WITH {classified_steps(DWELL_DATE)} SELECT * FROM classified"
 
 SCAN_STATION_FEEDS = """
 SELECT line_id, CASE WHEN starts_with(file_name, 'POS') THEN 'POS' ELSE 'NET' END AS source, line
@@ -302,44 +302,44 @@ FROM feed_lines
 """
 
 DECODE_PINGS = f"""
-WITH {_classified(DWELL_DATE)}
+WITH {classified_steps(DWELL_DATE)}
 SELECT line_id, source, imsi, cgi, time FROM decoded WHERE enough
 """
 
 FILTER_DAY = f"""
-WITH {_classified(DWELL_DATE)}
+WITH {classified_steps(DWELL_DATE)}
 SELECT line_id, source, imsi, cgi, time FROM decoded WHERE enough AND starts_with(time, '{DWELL_DATE}')
 """
 
 PARSE_PING_TIME = f"""
-WITH {_classified(DWELL_DATE)}
+WITH {classified_steps(DWELL_DATE)}
 SELECT line_id, imsi, cgi, CAST(DATE '{DWELL_DATE}' AS TIMESTAMP) + to_seconds(h * 3600 + m * 60 + s) AS ts
 FROM clock WHERE enough AND starts_with(time, '{DWELL_DATE}') AND clock_match AND h < 24 AND m < 60 AND s < 60
 """
 
 ASSIGN_SLOT = f"""
-WITH {_classified(DWELL_DATE)}
+WITH {classified_steps(DWELL_DATE)}
 SELECT line_id, imsi, cgi, ts, slot, CAST(substr(slot, 4, 2) AS INTEGER) AS slot_end_hour
 FROM classified WHERE reason IS NULL
 """
 
-DEDUPE_PINGS = f"WITH {_dwell(DWELL_DATE)} SELECT imsi, slot, ts, cgi FROM deduped"
+DEDUPE_PINGS = f"WITH {dwell_steps(DWELL_DATE)} SELECT imsi, slot, ts, cgi FROM deduped"
 
-PING_INTERVALS = f"WITH {_dwell(DWELL_DATE)} SELECT imsi, slot, ts, cgi, next_ts, gap_seconds FROM gaps"
+PING_INTERVALS = f"WITH {dwell_steps(DWELL_DATE)} SELECT imsi, slot, ts, cgi, next_ts, gap_seconds FROM gaps"
 
 FILTER_DWELL_GAPS = f"""
-WITH {_dwell(DWELL_DATE)}
+WITH {dwell_steps(DWELL_DATE)}
 SELECT imsi, slot, ts, cgi, next_ts, gap_seconds FROM gaps WHERE gap_seconds <= 3600
 """
 
 DWELL_TIME = f"""
-WITH {_dwell(DWELL_DATE)}
+WITH {dwell_steps(DWELL_DATE)}
 SELECT imsi, cgi, slot, CAST(sum(gap_seconds) AS DOUBLE) / 60.0 AS stay_minutes
 FROM gaps WHERE gap_seconds <= 3600 GROUP BY imsi, cgi, slot
 """
 
 DWELL_TIME_ALL_DAYS = f"""
-WITH {_dwell(None)}
+WITH {dwell_steps(None)}
 SELECT day, imsi, cgi, slot, CAST(sum(gap_seconds) AS DOUBLE) / 60.0 AS stay_minutes
 FROM gaps WHERE gap_seconds <= 3600 GROUP BY day, imsi, cgi, slot
 """
@@ -347,7 +347,7 @@ FROM gaps WHERE gap_seconds <= 3600 GROUP BY day, imsi, cgi, slot
 
 def _reject_counts(date: str | None) -> str:
     return f"""
-WITH {_classified(date)},
+WITH {classified_steps(date)},
 reasons(reason) AS (VALUES ('LINESKIP'), ('OUTOFTIMESKIP'), ('TIMESKIP'), ('USERSKIP'))
 SELECT r.reason, CAST(count(c.line_id) AS BIGINT) AS n
 FROM reasons r LEFT JOIN classified c ON c.reason = r.reason GROUP BY r.reason
@@ -372,13 +372,13 @@ FROM ({DWELL_TIME}) GROUP BY imsi, slot
 """
 
 CELL_HOURLY_FOOTFALL = f"""
-WITH {_classified(DWELL_DATE)}
+WITH {classified_steps(DWELL_DATE)}
 SELECT cgi, CAST(hour(ts) AS INTEGER) AS hour, CAST(count(DISTINCT imsi) AS BIGINT) AS subscribers
 FROM classified WHERE reason IS NULL GROUP BY cgi, hour(ts)
 """
 
 REJECTED_FEED_LINES = f"""
-WITH {_classified(DWELL_DATE)}
+WITH {classified_steps(DWELL_DATE)}
 SELECT c.line_id, f.file_name, f.line, c.reason
 FROM classified c JOIN feed_lines f ON c.line_id = f.line_id WHERE c.reason IS NOT NULL
 """

@@ -85,6 +85,16 @@ def test_next_location_job(spark, scratch_dir):
     assert got[("中山大学", "广州信息港")] == 0.6
 
 
+def test_feeds_become_trajectories_for_the_model(spark, scratch_dir):
+    write(os.path.join(scratch_dir, "feeds", "POS_1"), POS_1)
+    write(os.path.join(scratch_dir, "feeds", "NET_1"), NET_1)
+    out = os.path.join(scratch_dir, "trajectories")
+    jobs.run_trajectories(spark, os.path.join(scratch_dir, "feeds"), out, "07-09-17-24")
+    lines = [r.value for r in spark.read.text(out).collect()]
+    assert "u1|2012-09-12 07-09|A" in lines and "u1|2012-09-12 09-17|A" in lines
+    assert ("A", "A") in {(r.loc, r.next_loc) for r in jobs.run_next_location(spark, out, show=False).collect()}
+
+
 def test_trajectory_text_path_matches_table_path(spark, scratch_dir, data_root):
     from collections import Counter
 

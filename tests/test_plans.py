@@ -32,10 +32,10 @@ def folder(data_root):
 def test_no_python_evaluation_and_partitioned_windows(spark, folder, name):
     plan = executed_plan(getattr(queries, name)(spark, folder))
     assert "Python" not in plan and "ArrowEval" not in plan
-    for spec in re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan):
-        if not spec.strip():
-            # only the bounded top-k report may rank over one partition
-            assert name == "top_referrer_hosts" and "WindowGroupLimit" in plan
+    # A window without keys names only its order, after the function: only bounded top-k reports may have one.
+    for spec in re.findall(r"windowspecdefinition\(([^)]*), specifiedwindowframe", plan):
+        if re.fullmatch(r"\S+ (ASC|DESC)", " ".join(spec.split(",")[0].split()[:2])):
+            assert name in ("top_referrer_hosts", "top_pages") and re.search("WindowGroupLimit|TakeOrderedAndProject", plan)
 
 
 @pytest.mark.parametrize(
@@ -72,7 +72,6 @@ def test_log_regex_runs_once_per_field(spark, folder):
 
 def test_dwell_sum_reuses_window_partitioning(spark, folder):
     plan = executed_plan(queries.dwell_time(spark, folder))
-    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
-    keys = [re.sub(r"#\d+", "", e) for e in exchanges]
-    assert len(keys) == 2, keys
-    assert any(k.startswith("imsi, slot, ts") for k in keys) and any(k.startswith("imsi, slot,") and "ts" not in k for k in keys)
+    keys = [re.sub(r"#\d+|, \d+$", "", e) for e in re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)]
+    # Distinct pings, then one ping a second, then the window, whose partitioning the sum reuses.
+    assert keys == ["imsi, slot", "imsi, slot, ts", "imsi, slot, ts, cgi"]

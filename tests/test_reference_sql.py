@@ -7,9 +7,9 @@ import os
 import pytest
 
 from compare import compare, duckdb_connection
-from footpath.plans import queries
-from footpath.plans.reference_sql import BY_QUERY
+from footpath.plans import history_sql, queries, reference_sql
 
+BY_QUERY = reference_sql.BY_QUERY | history_sql.BY_QUERY
 DATASETS = ("sf0.001", "odd")
 
 

@@ -188,10 +188,6 @@ def test_agent_classification_report(spark):
     rows.append('10.0.0.9 - - [04/Jan/2012:10:00:00 +0800] "GET /ctp080113 HTTP/1.1" 200 1 "-" "Mozilla/5.0"')
     log = wl.parse_access_log(lines_df(spark, rows))
     listed = spark.createDataFrame([("curl/8", "tool")], "agent string, kind string")
-    got = {r.user_agent: (r.is_robot, r.robot_by, r.kind, r.hits, r.page_views)
-           for r in wl.ua_robot_classification(log, listed).collect()}
-    assert got == {
-        "Mozilla/5.0": (False, None, None, 3, 2),
-        "Googlebot/2.1": (True, "name", None, 1, 0),
-        "curl/8": (True, "list", "tool", 1, 0),
-    }
+    report = wl.ua_robot_classification(log, listed)
+    assert report.columns == ["user_agent", "is_robot", "requests", "page_views"]
+    assert {tuple(r) for r in report.collect()} == {("Mozilla/5.0", False, 3, 2), ("Googlebot/2.1", True, 1, 0), ("curl/8", True, 1, 0)}
