@@ -75,30 +75,21 @@ def encode_texts(docs: DataFrame, definition: str, text: str = "text", ids: str
     """
     context = docs.sparkSession.sparkContext
     table = word_table(docs.select(F.col(text).cast("string")), definition).toArrow()
-    shared = context.broadcast((definition, table["word"].to_pylist(), table["ids"].to_pylist()))
-
-    def encode(column: pa.Array) -> pa.Array:
-        words = _table_of(shared)
-        found = [b"".join(map(words.__getitem__, split_words(t))) for t in column.to_pylist()]
-        ends = np.cumsum([0] + [len(x) // 4 for x in found], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")))
-
-    encode.__annotations__ = {"column": pa.Array, "return": pa.Array}
+    shared = context.broadcast((definition, table))
+
+    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # The word table lives as long as the task, not as long as the worker.
+        definition, table = shared.value
+        words = WordIds(definition, dict(zip(table["word"].to_pylist(), table["ids"].to_pylist())))
+        for column in columns:
+            found = [b"".join(map(words.__getitem__, split_words(t))) for t in column.to_pylist()]
+            ends = np.cumsum([0] + [len(x) // 4 for x in found], dtype=np.int32)
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")))
+
+    encode.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return docs.withColumn(ids, F.arrow_udf(encode, "array<int>")(F.col(text).cast("string")))
 
 
-_TABLES: dict[int, WordIds] = {}
-
-
-def _table_of(shared) -> WordIds:
-    """The word table of a broadcast, built once for each worker."""
-    if id(shared.value) not in _TABLES:
-        definition, words, ids = shared.value
-        _TABLES.clear()
-        _TABLES[id(shared.value)] = WordIds(definition, dict(zip(words, ids)))
-    return _TABLES[id(shared.value)]
-
-
 def id_pieces(definition: str) -> list[bytes]:
     """The bytes of every id of a byte-level vocabulary."""
     byte_of = {c: b for b, c in enumerate(byte_characters())}

@@ -89,8 +89,8 @@ class Model:
     def learn_words(self, words: set[str]) -> None:
         """Score words not met before.
 
-        A word without letters, or of a script that no language uses, scores 0
-        everywhere and counts no letters.
+        A word without letters scores 0 everywhere and counts no letters.  For a
+        word of a script that no language uses, all languages compete.
         """
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > _REMEMBERED:
@@ -108,11 +108,10 @@ class Model:
         for k, (script, _) in enumerate(found):
             of_script.setdefault(script, []).append(k)
         for script, rows in of_script.items():
-            allowed = self.scripts.get(script)
-            if allowed is None:
+            if script is None:
                 scores[rows] = 0
-                letters[rows] = 0
             else:
+                allowed = self.scripts.get(script, np.ones(len(self.languages), dtype=bool))
                 own = scores[rows]
                 own -= own[:, allowed].max(axis=1, keepdims=True)
                 own[:, ~allowed] = -1e3
@@ -125,12 +124,13 @@ class Model:
 def label_words(scores: np.ndarray) -> np.ndarray:
     """The best language of every word when each change of language costs ``SWITCH_PENALTY``.
 
-    Most texts are in one language throughout.  That is best when no run of
-    words gains more than the penalty in any other language.
+    Most texts are in one language throughout.  Each part that another labelling
+    gives to other languages costs it half a penalty at least, so staying with the best
+    single language is best when no run of words gains more than that.
     """
     best = int(scores.sum(axis=0).argmax())
     gain = np.concatenate([np.zeros((1, scores.shape[1])), np.cumsum(scores - scores[:, [best]], axis=0)])
-    if (gain - np.minimum.accumulate(gain)).max() <= SWITCH_PENALTY:
+    if (gain - np.minimum.accumulate(gain)).max() <= SWITCH_PENALTY / 2:
         return np.full(len(scores), best)
     total = [0.0] * scores.shape[1]
     steps = []
@@ -194,8 +194,7 @@ def identify_languages(docs: DataFrame, training: str, doc_id: str = "doc_id", t
 
     Returns (id, lang_pred, score, spans).  ``lang_pred`` has the most letters,
     ``score`` is its share of them, and a span has its language, first word and
-    number of words.  A text without letters, or in scripts that no learned
-    language uses, is undetermined with score 0.
+    number of words.  A text without letters is undetermined with score 0.
     """
     model = docs.sparkSession.sparkContext.broadcast(train(docs.where(training), text, lang))
 

@@ -18,17 +18,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footpath.llm.words import Batch, read_batch, window_hashes, window_starts
+from footpath.llm.words import Batch, in_slices, read_batch, window_hashes, window_starts
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 REPEAT_WINDOW = 3
 SYMBOLS = b"#*$%&|<>"
 
-#: Largest distances of a kept document, and the fewest words for which common words are compared.
+#: Largest distances of a kept document, and the shortest texts that are held to them.
 MAX_CHARACTER_DISTANCE = 0.30
 MAX_WORD_DISTANCE = 0.38
-MIN_WORDS_COMPARED = 50
+MIN_WORDS_COMPARED = 60
+MIN_CHARACTERS_COMPARED = 300
 
 #: A word is common in a language when it makes up at least this share of its words.
 COMMON_SHARE = 0.005
@@ -95,7 +96,7 @@ def language_references(docs: DataFrame, text: str, lang: str) -> list[Reference
     """
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for record in batches:
+        for record in in_slices(batches, 5000):
             langs = record.column(0).to_pylist()
             batch = read_batch(record.column(1))
             hashes, classes = batch.hashes(fold_case=True), character_histograms(batch)
@@ -168,19 +169,20 @@ def quality_rules(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", l
     Returns one row per row of ``docs``: its id, the base counts,
     ``base_failed``, both distances and ``kept``.  A null or empty text has no
     words and fails; without any document of a known language only the base
-    rules decide.  Documents under ``MIN_WORDS_COMPARED`` words are not held to
-    the common-word distance, which varies too much in short texts.
+    rules decide.  Histograms of short texts vary by chance, so documents under
+    ``MIN_WORDS_COMPARED`` words are not held to the common-word distance, nor those
+    under ``MIN_CHARACTERS_COMPARED`` characters in words to the character distance.
     """
     references = language_references(docs, text, lang)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for record in batches:
+        for record in in_slices(batches):
             batch = read_batch(record.column(1))
             base = base_counts(batch, batch.hashes())
             by_class, by_word = distances(batch, batch.hashes(fold_case=True), references)
             n = base["n_words"]
             failed = (n < MIN_WORDS) | (100 * base["n_repeat_words"] > MAX_REPEATED_PERCENT * n)
-            far = (by_class > MAX_CHARACTER_DISTANCE) | ((by_word > MAX_WORD_DISTANCE) & (n >= MIN_WORDS_COMPARED))
+            far = ((by_class > MAX_CHARACTER_DISTANCE) & (base["word_chars"] >= MIN_CHARACTERS_COMPARED)) | ((by_word > MAX_WORD_DISTANCE) & (n >= MIN_WORDS_COMPARED))
             columns = [*base.values(), failed, by_class, by_word, ~failed & ~far]
             yield pa.RecordBatch.from_arrays([record.column(0)] + [pa.array(c) for c in columns], [doc_id, *base, "base_failed", "character_distance", "word_distance", "kept"])
 

@@ -16,12 +16,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footpath.llm.tokenizer import WordIds, load
+from footpath.llm.words import in_slices
 from footpath.session import new_work_folder
 
 #: For each control byte, the lengths of its four values; the first value has the lowest bits.
@@ -48,6 +50,21 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return values.view("<u4")[:, 0]
 
 
+def place_ids(texts: pa.Array, ids: WordIds) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, and where each text's begin; every distinct word is looked up once."""
+    words = pc.split_pattern(pc.fill_null(texts, ""), " ")
+    coded = words.flatten().dictionary_encode()
+    own = [ids[w] for w in coded.dictionary.to_pylist()]
+    sizes = np.array([len(x) // 4 for x in own], dtype=np.int64)
+    places = coded.indices.to_numpy()
+    length = sizes[places]
+    ends = np.append(0, np.cumsum(length))
+    # Each word's ids stand together in ``pool``; a token's place in it is its word's start plus its own rank.
+    shift = (np.cumsum(sizes) - sizes)[places] - ends[:-1]
+    tokens = np.frombuffer(b"".join(own), "<u4")[np.arange(ends[-1]) + np.repeat(shift, length)]
+    return tokens, ends[np.append(0, np.cumsum(words.value_lengths().to_numpy()))]
+
+
 def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> None:
     """Encode every text with a white-space-separated vocabulary and write its ids to ``path``.
 
@@ -59,14 +76,16 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
     spark = docs.sparkSession
     folder = new_work_folder(spark, "tokens")
     shared = spark.sparkContext.broadcast(definition)
-    end = np.array([end_id], dtype="<u4").tobytes()
     size = max(load(definition).get_vocab_size(), end_id + 1)
     narrow = "<u2" if size <= 1 << 16 else "<u4"
+    end = np.array([end_id], dtype=narrow).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = WordIds(shared.value)
-        for record in batches:
-            found = [np.frombuffer(b"".join([*map(ids.__getitem__, (t or "").split(" ")), end]), "<u4").astype(narrow).tobytes() for t in record.column(1).to_pylist()]
+        for record in in_slices(batches, 3000):
+            tokens, bounds = place_ids(record.column(1), ids)
+            tokens = tokens.astype(narrow)
+            found = [tokens[low:high].tobytes() + end for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
             yield pa.RecordBatch.from_arrays([record.column(0), pa.array(found, pa.binary())], ["doc_id", "ids"])
 
     encoded = docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(encode, "doc_id long, ids binary")

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footpath.llm.words import in_slices
 from footpath.session import new_work_folder
 
 #: Labelled rows of each class that the machine is fitted on, at most.
@@ -39,7 +40,7 @@ WIDTH = 24
 #: A text is judged by its worst string and by the mean of this many.
 WORST = 5
 
-_REMEMBERED = 400_000
+_REMEMBERED = 200_000
 _SPELLED = re.compile(r"(?<!\w)(?:\w[^\w]{1,3}){3,}\w(?!\w)")
 
 
@@ -208,7 +209,7 @@ def train(labelled: DataFrame) -> Machine | None:
     sample = spark.read.parquet(path)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for record in batches:
+        for record in in_slices(batches):
             found: Counter[tuple[str, str, int]] = Counter()
             for body, label in zip(record.column(0).to_pylist(), record.column(1).to_pylist()):
                 words = (body or "").lower().split()
@@ -248,7 +249,7 @@ def train(labelled: DataFrame) -> Machine | None:
     shared = spark.sparkContext.broadcast(machine)
 
     def worst(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for record in batches:
+        for record in in_slices(batches):
             found = shared.value.worst(record.column(0).to_pylist())
             yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1]), record.column(1)], ["first", "mean", "toxic"])
 
@@ -273,7 +274,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = shared.value
-        for record in batches:
+        for record in in_slices(batches):
             found = machine.probability(machine.worst(record.column(1).to_pylist())) if machine else np.zeros(len(record.column(0)))
             yield pa.RecordBatch.from_arrays([record.column(0), pa.array(found), pa.array((found >= 0.5).astype(np.int32))], ["id", "score", "predicted"])
 

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from footpath.llm import decontamination, language_model, near_duplicates
+from footpath.llm import decontamination, language, language_model, near_duplicates, quality
 from footpath.llm.bpe import decode_ids, encode_texts
 from footpath.llm.chat import rotate_perspectives
 from footpath.llm.language import identify_languages
@@ -297,3 +297,47 @@ def test_contexts_with_the_same_last_byte_are_weighed_apart(spark):
 ])
 def test_empty_tables_give_empty_results(docs, operator):
     assert operator(docs.where("doc_id < 0")).count() == 0
+
+
+def _plain_viterbi(scores: np.ndarray, penalty: float) -> float:
+    total = np.zeros(scores.shape[1])
+    for own in scores:
+        total = np.maximum(total, total.max() - penalty) + own
+    return float(total.max())
+
+
+@pytest.mark.parametrize("seed", range(60))
+def test_language_labels_have_the_best_total(seed):
+    """Random word scores, among them two languages in turn with a third close behind throughout."""
+    rng = np.random.default_rng(seed)
+    n = int(rng.integers(3, 6))
+    scores = -rng.exponential(rng.choice([0.5, 2, 6]), (int(rng.integers(1, 60)), n))
+    if seed % 3 == 0:
+        scores = np.repeat([[0.0, -2, -1], [-2, 0, -1]], 10, axis=0)
+    labels = language.label_words(scores)
+    total = scores[np.arange(len(labels)), labels].sum() - language.SWITCH_PENALTY * np.count_nonzero(np.diff(labels))
+    assert total == pytest.approx(_plain_viterbi(scores, language.SWITCH_PENALTY))
+
+
+def test_only_texts_without_letters_are_undetermined(spark):
+    rows = [(0, "the cat and the dog", "en"), (1, "der Hund und die Katze", "de"), (2, "привет мир", None), (3, "中文", None), (4, "12 + 3 !", None), (5, None, None), (6, "", None)]
+    found = identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), "lang is not null").collect()
+    assert {r.id for r in found if r.lang_pred == "und"} == {4, 5, 6}
+    assert all(0 <= r.score <= 1 and r.lang_pred in ("en", "de", "und") for r in found)
+
+
+def test_short_texts_are_not_held_to_histograms(spark):
+    """Texts of rare words and capitals, each just below and at the length from which it is compared."""
+    usual = [(k, " ".join(f"{common} {rare}" for common, rare in zip(["the", "cat", "and", "dog"] * 30, _words(120, k))), "en") for k in range(30)]
+    lengths = quality.MIN_WORDS_COMPARED - 1, quality.MIN_WORDS_COMPARED
+    odd = [(100 + n, " ".join(_words(n, 77)), None) for n in lengths]
+    size = quality.MIN_CHARACTERS_COMPARED
+    capitals = ["".join(random.Random(k).choices("KLMNOPQRST", k=6)) for k in range(size // 6 - 1)]
+    loud = [(200 + more, " ".join([*capitals, "X" * (5 + more)]), None) for more in (0, 1)]
+    kept = {r.doc_id: r for r in quality_rules(spark.createDataFrame(usual + odd + loud, "doc_id long, text string, lang string")).collect()}
+    assert all(kept[k].kept for k in range(30))
+    assert [kept[100 + n].word_distance > quality.MAX_WORD_DISTANCE for n in lengths] == [True, True]
+    assert [kept[100 + n].kept for n in lengths] == [True, False]
+    assert [kept[200 + more].word_chars for more in (0, 1)] == [size - 1, size]
+    assert all(kept[200 + more].character_distance > quality.MAX_CHARACTER_DISTANCE for more in (0, 1))
+    assert [kept[200 + more].kept for more in (0, 1)] == [True, False]
