@@ -195,18 +195,28 @@ def _calibrate(machine: Machine, margins: np.ndarray, toxic: np.ndarray) -> None
     machine.calibration = w
 
 
-def train(labelled: DataFrame) -> Machine | None:
-    """Fit on a bounded sample of (id, body, toxic) rows; none without rows of both classes.
+def _sample(texts: DataFrame, labels: DataFrame, path: str) -> DataFrame:
+    """At most ``MAX_LABELLED`` labelled texts of each class, chosen by the hash of their ids.
+
+    Labels are chosen first, without their texts; so few are broadcast to where the texts are.
+    """
+    present = labels.join(texts.select("id"), "id", "left_semi")
+    order = F.xxhash64("id")
+    chosen = present.where("toxic = 1").orderBy(order).limit(MAX_LABELLED).unionAll(present.where("toxic = 0").orderBy(order).limit(MAX_LABELLED))
+    texts.join(F.broadcast(chosen), "id").write.parquet(path)
+    return texts.sparkSession.read.parquet(path)
+
+
+def train(texts: DataFrame, labels: DataFrame) -> Machine | None:
+    """Fit on a bounded sample of ``texts`` (id, body) with ``labels`` (id, toxic); none without rows of both classes.
 
     A label covers a whole text, so strings found in several toxic texts and in
     no clean one are the toxic examples, and the commonest strings of clean
     texts, with a spread of the others, the clean ones.
     """
-    spark = labelled.sparkSession
-    order = F.xxhash64("id")
+    spark = texts.sparkSession
     path = new_work_folder(spark, "labelled-sample")
-    labelled.where("toxic = 1").orderBy(order).limit(MAX_LABELLED).unionAll(labelled.where("toxic = 0").orderBy(order).limit(MAX_LABELLED)).write.parquet(path)
-    sample = spark.read.parquet(path)
+    sample = _sample(texts, labels, path)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for record in in_slices(batches):
@@ -270,7 +280,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("string").alias("body"))
     known = labels.select(F.col(doc_id).cast("long").alias("id"), F.col(toxic).cast("int").alias("toxic")).where("toxic in (0, 1)")
-    shared = docs.sparkSession.sparkContext.broadcast(train(texts.join(known, "id")))
+    shared = docs.sparkSession.sparkContext.broadcast(train(texts, known))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = shared.value
