@@ -52,6 +52,26 @@ def peak_cell_load(accepted: DataFrame, max_gap_seconds: int = dw.DEFAULT_MAX_GA
     return peaks.select("day", "cgi", F.col("peak").alias("peak_subscribers"), peak_start.alias("peak_start"))
 
 
+def handover_flips(accepted: DataFrame, max_seconds: int = 300) -> DataFrame:
+    """Pairs of cells between which phones flip from one to the other and back within ``max_seconds``.
+
+    The time runs from the last ping at the first cell to the first ping back there,
+    with no third cell in between.  Each history is cut into pieces of ``max_seconds``.
+    A piece also sees the pings of the one before it and counts the flips that end in
+    it, so a window holds at most two pieces' seconds.
+    """
+    pings = dw.dedupe_pings(accepted).select("imsi", "ts", "cgi", wall_seconds(F.col("ts")).alias("second"))
+    own = F.floor(F.col("second") / max_seconds)
+    seen = pings.select("imsi", "cgi", "second", own.alias("own"), F.explode(F.array(own, own + 1)).alias("piece"))
+    order = tr.Window.partitionBy("imsi", "piece").orderBy("second")
+    steps = seen.withColumns({"left": F.lag("cgi").over(order), "left_at": F.lag("second").over(order)}).where("left != cgi")
+    before = steps.withColumns({"first": F.lag("left").over(order), "first_at": F.lag("left_at").over(order)})
+    flips = before.where((F.col("own") == F.col("piece")) & (F.col("first") == F.col("cgi")) & (F.col("second") - F.col("first_at") <= max_seconds))
+    pair = F.least("left", "cgi").alias("cgi_1"), F.greatest("left", "cgi").alias("cgi_2")
+    per_subscriber = flips.groupBy(*pair, "imsi").agg(F.count("*").alias("flips"))
+    return per_subscriber.groupBy("cgi_1", "cgi_2").agg(F.sum("flips").alias("flips"), F.count("*").alias("subscribers"))
+
+
 def _strongest(when: Column | None = None) -> Column:
     """The cell with the most stay time, ties to the greatest cell in byte order."""
     stay = F.struct("stay_seconds", "cgi")

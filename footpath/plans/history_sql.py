@@ -131,6 +131,19 @@ SELECT s.imsi, s.day, s.session_start, s.session_end, l.cells
 FROM sessions s JOIN lists l ON s.imsi = l.imsi AND s.day = l.day AND s.session = l.session
 """
 
+HANDOVER_FLIPS = f"""
+WITH {_ALL_DAYS},
+steps AS (
+  SELECT imsi, cgi, ts, lag(cgi) OVER w AS left_cgi, lag(ts) OVER w AS left_at FROM deduped WINDOW w AS (PARTITION BY imsi ORDER BY ts)
+),
+stays AS (SELECT * FROM steps WHERE left_cgi <> cgi),
+flips AS (
+  SELECT *, lag(left_cgi) OVER w AS first_cgi, lag(left_at) OVER w AS first_at FROM stays WINDOW w AS (PARTITION BY imsi ORDER BY ts)
+)
+SELECT least(left_cgi, cgi) AS cgi_1, greatest(left_cgi, cgi) AS cgi_2, CAST(count(*) AS BIGINT) AS flips, CAST(count(DISTINCT imsi) AS BIGINT) AS subscribers
+FROM flips WHERE first_cgi = cgi AND epoch(ts) - epoch(first_at) <= 300 GROUP BY 1, 2
+"""
+
 CELL_TOP_SITES = f"""
 WITH {base.classified_steps(None)},
 urls AS (
@@ -153,5 +166,6 @@ BY_QUERY = {
     "next_cell_from_feeds": NEXT_CELL_FROM_FEEDS,
     "commute_flows": COMMUTE_FLOWS,
     "dwell_sessions": DWELL_SESSIONS,
+    "handover_flips": HANDOVER_FLIPS,
     "cell_top_sites": CELL_TOP_SITES,
 }

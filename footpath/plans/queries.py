@@ -250,6 +250,10 @@ def dwell_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return presence.dwell_sessions(_accepted(spark, folder))
 
 
+def handover_flips(spark: SparkSession, folder: str) -> DataFrame:
+    return presence.handover_flips(_accepted(spark, folder))
+
+
 def commute_flows(spark: SparkSession, folder: str) -> DataFrame:
     return presence.commute_flows(dw.daily_stays(_accepted(spark, folder)))
 

@@ -8,17 +8,18 @@ committed batch, so no line is lost or counted twice.  Late lines are never
 dropped: nothing here uses a watermark.
 
 * Web KPIs keep Spark's own streaming state (counts, sums, distinct
-  addresses, counts per host) and overwrite a small result table with the
-  complete answer after each batch; a replayed batch rewrites the same answer.
+  addresses, counts per host) and write the complete answer after each batch.
+* The hottest referrers are kept in a bounded number of counters with a stated error.
 * Dwell time and the next-location model depend on the order of each
   subscriber's history, which a late line can change anywhere.  A stateful
   operator (``applyInPandasWithState``) keyed by (imsi, slot), or by imsi,
   keeps that key's history: one cell per second, or visits counted per
   (hour, place).  Each batch loads only the keys it touches.  The dwell
   operator emits the touched keys' complete rows; the next-place operator
-  emits the change in the subscriber's transition counts.  Both results live
-  in two alternating versioned folders, so a replayed batch rebuilds its
-  version from the same base.
+  emits the change in the subscriber's transition counts.
+
+Results live in two alternating versioned folders, so a replayed batch rebuilds its
+version from the same base, and a reader always finds a complete one.
 """
 
 from __future__ import annotations
@@ -75,12 +76,16 @@ def _run(stream: DataFrame, state_dir: str, mode: str, on_batch: Callable[[DataF
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
 # Web KPIs -------------------------------------------------------------------
 
+REFERRER_HITS = "referrer_host string, hits bigint"
+
 
 def _kpi_stream(
     spark: SparkSession,
@@ -93,8 +98,10 @@ def _kpi_stream(
     result = os.path.join(state_dir, "result")
     stream = build(wl.parse_access_log(read_stream(spark, source, tables.ACCESS_LOG, max_files_per_trigger)))
 
+    schema = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in stream.schema)
+
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(result)
+        _update_versioned(spark, result, batch_id, schema, lambda _: df)
 
     _run(stream, state_dir, "complete", on_batch, once)
     return result
@@ -102,7 +109,7 @@ def _kpi_stream(
 
 def _scalar_result(spark: SparkSession, result: str, column: str) -> DataFrame:
     """The one-row result table, or a row of 0 while no batch has written it."""
-    current = _read_or_empty(spark, result, f"{column} bigint")
+    current = _latest_version(spark, result, f"{column} bigint")
     zero = spark.range(1).select(F.lit(0).cast("bigint").alias(column))
     return current.unionByName(zero).agg(F.max(column).alias(column))
 
@@ -150,7 +157,58 @@ def unique_ips_stream(spark: SparkSession, folder: str) -> DataFrame:
 def referrer_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     state = new_work_folder(spark, "referrer_counts_stream")
     result = run_referrer_counts_stream(spark, table_stream_path(folder, tables.ACCESS_LOG), state)
-    return _read_or_empty(spark, result, "referrer_host string, hits bigint")
+    return _latest_version(spark, result, REFERRER_HITS)
+
+
+# Heavy referrers --------------------------------------------------------------
+
+_SUMMARY = "referrer string, hits bigint"
+HOT_SHARE, HOT_COUNTERS = 1 / 1000, 8000
+
+
+def run_hot_referrers_stream(
+    spark: SparkSession, source: str, state_dir: str, counters: int = HOT_COUNTERS, max_files_per_trigger: int | None = None, once: bool = True
+) -> str:
+    """Keep the whole referrers that send the most requests, in at most ``counters`` counters.
+
+    Each batch is counted exactly and added to the stored counters.  When there are
+    more than ``counters``, all are lowered by the largest count beyond them and those
+    at 0 go.  A lowering by c takes c from more than ``counters`` referrers, so over N
+    requests no count is more than N / (counters + 1) too low, and none is too high.
+    """
+    result = os.path.join(state_dir, "result")
+    log = wl.parse_access_log(read_stream(spark, source, tables.ACCESS_LOG, max_files_per_trigger), ("request", "referrer"))
+    stream = wl.exclude_requests(log).where(~F.col("referrer").isin("-", "")).select("referrer")
+
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        # The row without a referrer counts all requests.
+        batch = df.rollup("referrer").agg(F.count("*").alias("hits"))
+
+        def build(base: DataFrame) -> DataFrame:
+            path = os.path.join(state_dir, "merged", str(batch_id))
+            base.unionByName(batch).groupBy("referrer").agg(F.sum("hits").alias("hits")).write.mode("overwrite").parquet(path)
+            merged = spark.read.parquet(path)
+            beyond = merged.where("referrer is not null").orderBy(F.desc("hits")).offset(counters).select("hits").first()
+            lowered = F.when(F.col("referrer").isNull(), F.col("hits")).otherwise(F.col("hits") - (beyond.hits if beyond else 0))
+            return merged.select("referrer", lowered.alias("hits")).where("hits > 0")
+
+        _update_versioned(spark, result, batch_id, _SUMMARY, build)
+
+    _run(stream, state_dir, "append", on_batch, once)
+    return result
+
+
+def hot_referrers(spark: SparkSession, result: str, share: float = HOT_SHARE, counters: int = HOT_COUNTERS) -> DataFrame:
+    """Referrers with at least ``share`` of all requests so far, and some that lack little of it."""
+    summary = _latest_version(spark, result, _SUMMARY)
+    total = summary.where("referrer is null").agg(F.coalesce(F.max("hits"), F.lit(0)).alias("total"))
+    least = F.col("total") * share - F.col("total") / (counters + 1)
+    return summary.where("referrer is not null").join(F.broadcast(total)).where(F.col("hits") >= least).select("referrer", "hits")
+
+
+def hot_referrers_stream(spark: SparkSession, folder: str) -> DataFrame:
+    state = new_work_folder(spark, "hot_referrers_stream")
+    return hot_referrers(spark, run_hot_referrers_stream(spark, table_stream_path(folder, tables.ACCESS_LOG), state))
 
 
 # Versioned result tables ---------------------------------------------------

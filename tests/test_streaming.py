@@ -4,6 +4,8 @@ final answer equals the batch answer over all lines."""
 from __future__ import annotations
 
 import os
+import random
+from collections import Counter
 
 import pytest
 
@@ -45,7 +47,7 @@ def test_web_kpi_streams_resume_without_double_counting(spark, scratch_dir):
         wl.unique_ips(log).collect()[0][0]
     assert jobs._scalar_result(spark, os.path.join(states["bytes"], "result"), "total_bytes").collect()[0][0] == \
         wl.bytes_served(log).collect()[0][0]
-    refs = spark.read.parquet(os.path.join(states["refs"], "result"))
+    refs = jobs._latest_version(spark, os.path.join(states["refs"], "result"), jobs.REFERRER_HITS)
     assert normalize(refs.collect()) == normalize(wl.referrer_counts(log).collect())
 
 
@@ -104,3 +106,34 @@ def test_next_location_stream_in_four_batches_with_a_restart(spark, data_root, s
         if part % 2:
             jobs.run_next_location_stream(spark, os.path.join(src, "*"), state, max_files_per_trigger=1)
     assert normalize(jobs.current_model(spark, state).collect()) == normalize(tr.next_location(lines).collect())
+
+
+def test_hot_referrers_within_the_stated_error(spark, scratch_dir):
+    """Made-up referrers in three batches with a restart: few frequent ones among many rare ones."""
+    rng = random.Random(3)
+    names = ["http://hot.example/a"] * 300 + ["http://warm.example/"] * 120 + [f"http://rare{rng.randrange(500)}.example/" for _ in range(700)] + ["-"] * 50
+    rng.shuffle(names)
+    rows = [(k, "a.log", f'10.0.0.1 - - [04/Jan/2012:10:00:00 +0800] "GET /p HTTP/1.1" 200 1 "{name}" "x"') for k, name in enumerate(names)]
+    src, state, schema = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "state"), "line_id bigint, log_file string, line string"
+    counters, share = 40, 0.1
+    for part in range(3):
+        land(spark, rows[part::3], schema, src, f"part{part}")
+        if part:
+            result = jobs.run_hot_referrers_stream(spark, os.path.join(src, "*"), state, counters, max_files_per_trigger=1)
+    exact = Counter(n for n in names if n != "-")
+    total = exact.total()
+    found = {r.referrer: r.hits for r in jobs.hot_referrers(spark, result, share, counters).collect()}
+    assert found.keys() == {n for n, k in exact.items() if k >= share * total}
+    assert all(0 <= exact[n] - hits <= total / (counters + 1) for n, hits in found.items())
+    assert jobs._latest_version(spark, result, jobs._SUMMARY).count() <= counters + 1
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_hot_referrers_of_the_log(spark, data_root, dataset):
+    folder = os.path.join(data_root, dataset)
+    log = wl.exclude_requests(wl.parse_access_log(tables.access_log(spark, folder))).where("referrer not in ('-', '')")
+    exact = {r.referrer: r["count"] for r in log.groupBy("referrer").count().collect()}
+    total = sum(exact.values())
+    found = {r.referrer: r.hits for r in jobs.hot_referrers_stream(spark, folder).collect()}
+    assert {n for n, k in exact.items() if k >= total / 1000} <= found.keys() <= {n for n, k in exact.items() if k >= total / 2000}
+    assert all(abs(exact[n] - hits) <= total / 2000 for n, hits in found.items())
