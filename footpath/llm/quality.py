@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from footpath.llm.words import Batch, in_slices, read_batch, window_hashes, window_starts
 
@@ -166,7 +167,7 @@ def distances(batch: Batch, folded: np.ndarray, references: list[Reference]) ->
 def quality_rules(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """Judge every document by plain rules and by its distance from the language references.
 
-    Returns one row per row of ``docs``: its id, the base counts,
+    Returns one row per row of ``docs``: its id (any column, of any type), the base counts,
     ``base_failed``, both distances and ``kept``.  A null or empty text has no
     words and fails; without any document of a known language only the base
     rules decide.  Histograms of short texts vary by chance, so documents under
@@ -186,6 +187,6 @@ def quality_rules(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", l
             columns = [*base.values(), failed, by_class, by_word, ~failed & ~far]
             yield pa.RecordBatch.from_arrays([record.column(0)] + [pa.array(c) for c in columns], [doc_id, *base, "base_failed", "character_distance", "word_distance", "kept"])
 
-    kind = docs.schema[doc_id].dataType.simpleString()
-    schema = f"`{doc_id}` {kind}, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, character_distance double, word_distance double, kept boolean"
+    found = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, character_distance double, word_distance double, kept boolean"
+    schema = T.StructType([docs.schema[doc_id], *T.StructType.fromDDL(found)])
     return docs.select(doc_id, F.col(text).cast("binary")).mapInArrow(judge, schema)
