@@ -157,7 +157,34 @@ SELECT cgi, CAST(place AS INTEGER) AS rank, site, CAST(subscribers AS BIGINT) AS
 ) WHERE place <= 3
 """
 
+FREQUENT_ROUTES = f"""
+WITH {base.VISITS},
+steps AS (SELECT *, lag(ts) OVER w AS before_ts, lag(loc) OVER w AS before, row_number() OVER w AS place
+          FROM visits WINDOW w AS (PARTITION BY imsi ORDER BY ts, loc NULLS LAST)),
+journeys AS (
+  SELECT *, sum(CASE WHEN loc IS NULL OR before IS NULL OR ts >= before_ts + INTERVAL 12 HOUR THEN 1 ELSE 0 END)
+              OVER (PARTITION BY imsi ORDER BY place) AS journey
+  FROM steps
+),
+named AS (SELECT *, lag(loc) OVER (PARTITION BY imsi, journey ORDER BY place) AS earlier FROM journeys WHERE loc IS NOT NULL),
+stops AS (SELECT * FROM named WHERE earlier IS NULL OR earlier <> loc),
+chains AS (
+  SELECT imsi, loc AS a, lead(loc, 1) OVER w AS b, lead(loc, 2) OVER w AS c, lead(loc, 3) OVER w AS d, lead(loc, 4) OVER w AS e
+  FROM stops WINDOW w AS (PARTITION BY imsi, journey ORDER BY place)
+),
+routes AS (
+  SELECT imsi, 3 AS stops, [a, b, c] AS route FROM chains WHERE c IS NOT NULL
+  UNION ALL SELECT imsi, 4, [a, b, c, d] FROM chains WHERE d IS NOT NULL
+  UNION ALL SELECT imsi, 5, [a, b, c, d, e] FROM chains WHERE e IS NOT NULL
+),
+travelled AS (SELECT stops, route, CAST(count(DISTINCT imsi) AS BIGINT) AS subscribers FROM routes GROUP BY stops, route)
+SELECT CAST(stops AS INTEGER) AS stops, CAST(rank AS INTEGER) AS rank, route, subscribers FROM (
+  SELECT *, row_number() OVER (PARTITION BY stops ORDER BY subscribers DESC, route) AS rank FROM travelled
+) WHERE rank <= 100
+"""
+
 BY_QUERY = {
+    "frequent_routes": FREQUENT_ROUTES,
     "web_sessions": WEB_SESSIONS,
     "ad_call_attribution": AD_CALL_ATTRIBUTION,
     "visitor_retention": VISITOR_RETENTION,

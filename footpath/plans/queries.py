@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footpath.operators import dwell as dw
-from footpath.operators import presence, visitors
+from footpath.operators import presence, routes, visitors
 from footpath.operators import transitions as tr
 from footpath.operators import weblog as wl
 from footpath.session import new_work_folder, work_dir
@@ -355,3 +355,7 @@ def predict_next_location(spark: SparkSession, folder: str) -> DataFrame:
 
 def next_location_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return tr.next_location_backtest(_kept(spark, folder), BACKTEST_CUTOFF)
+
+
+def frequent_routes(spark: SparkSession, folder: str) -> DataFrame:
+    return routes.frequent_routes(tr.valid_visits(_timed(spark, folder)))

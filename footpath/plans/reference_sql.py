@@ -387,7 +387,7 @@ FROM classified c JOIN feed_lines f ON c.line_id = f.line_id WHERE c.reason IS N
 
 _SLOT_START = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3])$"
 
-_VISITS = f"""
+VISITS = f"""
 scanned AS (
   SELECT line_id,
          NULLIF(split_part(line, '|', 1), '') AS imsi,
@@ -423,22 +423,22 @@ ranked AS (
 ),
 top3 AS (SELECT loc, next_loc, probability FROM ranked WHERE rk <= 3)"""
 
-SCAN_TRAJECTORY = f"WITH {_VISITS} SELECT line_id, imsi, time, loc FROM scanned"
-SLOT_START_TIME = f"WITH {_VISITS} SELECT line_id, imsi, loc, ts FROM timed"
-CONSECUTIVE_PAIRS = f"WITH {_VISITS} SELECT imsi, ts, next_ts, loc, next_loc FROM pairs"
-FILTER_TRANSITIONS = f"WITH {_VISITS} SELECT imsi, ts, next_ts, loc, next_loc FROM kept"
-TRANSITION_COUNTS = f"WITH {_VISITS} SELECT loc, next_loc, cnt FROM counts"
-ORIGIN_TOTALS = f"WITH {_VISITS} SELECT loc, total FROM totals"
+SCAN_TRAJECTORY = f"WITH {VISITS} SELECT line_id, imsi, time, loc FROM scanned"
+SLOT_START_TIME = f"WITH {VISITS} SELECT line_id, imsi, loc, ts FROM timed"
+CONSECUTIVE_PAIRS = f"WITH {VISITS} SELECT imsi, ts, next_ts, loc, next_loc FROM pairs"
+FILTER_TRANSITIONS = f"WITH {VISITS} SELECT imsi, ts, next_ts, loc, next_loc FROM kept"
+TRANSITION_COUNTS = f"WITH {VISITS} SELECT loc, next_loc, cnt FROM counts"
+ORIGIN_TOTALS = f"WITH {VISITS} SELECT loc, total FROM totals"
 JOIN_ORIGIN_TOTALS = f"""
-WITH {_VISITS}
+WITH {VISITS}
 SELECT c.loc, c.next_loc, c.cnt, t.total FROM counts c JOIN totals t ON c.loc = t.loc
 """
-TRANSITION_PROBABILITIES = f"WITH {_VISITS} SELECT loc, next_loc, probability FROM probs"
-TOP_K_PER_LOCATION = f"WITH {_VISITS} SELECT loc, next_loc, probability FROM top3"
+TRANSITION_PROBABILITIES = f"WITH {VISITS} SELECT loc, next_loc, probability FROM probs"
+TOP_K_PER_LOCATION = f"WITH {VISITS} SELECT loc, next_loc, probability FROM top3"
 NEXT_LOCATION = TOP_K_PER_LOCATION
 
 TRAJECTORY_REJECTS = f"""
-WITH {_VISITS},
+WITH {VISITS},
 reasons(reason) AS (VALUES ('KEPT'), ('NO_IMSI'), ('BAD_TIME')),
 judged AS (
   SELECT CASE WHEN imsi IS NULL THEN 'NO_IMSI' WHEN ts IS NULL THEN 'BAD_TIME' ELSE 'KEPT' END AS reason FROM timed
@@ -448,14 +448,14 @@ GROUP BY r.reason
 """
 
 REJECTED_VISIT_LINES = f"""
-WITH {_VISITS}
+WITH {VISITS}
 SELECT t.line_id, v.line, CASE WHEN t.imsi IS NULL THEN 'NO_IMSI' ELSE 'BAD_TIME' END AS reason
 FROM timed t JOIN visit_lines v ON t.line_id = v.line_id
 WHERE t.imsi IS NULL OR t.ts IS NULL
 """
 
 TWO_STEP_TRANSITIONS = f"""
-WITH {_VISITS}
+WITH {VISITS}
 SELECT a.loc, b.next_loc, sum(a.probability * b.probability) AS probability
 FROM probs a JOIN probs b ON a.next_loc = b.loc
 WHERE b.next_loc IS NOT NULL
@@ -464,7 +464,7 @@ HAVING sum(a.probability * b.probability) > 0
 """
 
 PREDICT_NEXT_LOCATION = f"""
-WITH {_VISITS},
+WITH {VISITS},
 last AS (
   SELECT imsi, ts AS last_ts, loc AS last_loc FROM (
     SELECT *, row_number() OVER (PARTITION BY imsi ORDER BY ts DESC, loc DESC NULLS FIRST) AS rn FROM visits
@@ -482,7 +482,7 @@ FROM last l LEFT JOIN best b ON l.last_loc = b.loc
 BACKTEST_CUTOFF = "2026-02-01 00:00:00"
 
 NEXT_LOCATION_BACKTEST = f"""
-WITH {_VISITS},
+WITH {VISITS},
 train AS (SELECT * FROM kept WHERE next_ts < TIMESTAMP '{BACKTEST_CUTOFF}'),
 test AS (SELECT * FROM kept WHERE ts >= TIMESTAMP '{BACKTEST_CUTOFF}' AND loc IS NOT NULL),
 m_counts AS (SELECT loc, next_loc, count(*) AS cnt FROM train GROUP BY loc, next_loc),

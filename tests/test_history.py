@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from footpath.functions.trajectory import escape_field, unescape_field
 from footpath.operators import dwell as dw
-from footpath.operators import history, presence, visitors
+from footpath.operators import history, presence, routes, visitors
 from footpath.operators import transitions as tr
 from footpath.plans import queries
 
@@ -219,3 +219,32 @@ def test_empty_inputs(spark):
     results = [presence.dwell_sessions(pings), presence.peak_cell_load(pings), presence.commute_flows(stays), presence.trajectory_lines(stays)]
     results += [f(log) for f in (visitors.web_sessions, visitors.ad_call_attribution, visitors.visitor_retention, visitors.broken_links)]
     assert all(r.isEmpty() for r in results)
+
+
+def test_frequent_routes(spark):
+    """Random made-up visits, several in one hour, without a place, repeated, and at places visited again."""
+    rng = random.Random(11)
+    rows = [(str(rng.randrange(12)), START.replace(minute=0) + dt.timedelta(hours=rng.randrange(0, 90)), rng.choice(["A", "B", "C", "b", None])) for _ in range(500)]
+    rows += rows[:50]
+    by_subscriber = defaultdict(set)
+    for imsi, ts, loc in rows:
+        by_subscriber[imsi].add((ts, loc is None, loc or ""))
+    travelled = defaultdict(set)
+    for imsi, visits in by_subscriber.items():
+        journeys, last = [[]], None
+        for ts, missing, loc in sorted(visits):
+            if missing or last is None or ts - last >= dt.timedelta(hours=12):
+                journeys.append([])
+            last = None if missing else ts
+            if not missing and journeys[-1][-1:] != [loc]:
+                journeys[-1].append(loc)
+        for stops in journeys:
+            for n in (3, 4, 5):
+                for k in range(len(stops) - n + 1):
+                    travelled[tuple(stops[k : k + n])].add(imsi)
+    expected = []
+    for n in (3, 4, 5):
+        best = sorted((-len(who), route) for route, who in travelled.items() if len(route) == n)[:20]
+        expected += [(n, rank, list(route), -count) for rank, (count, route) in enumerate(best, 1)]
+    found = routes.frequent_routes(spark.createDataFrame(rows, "imsi string, ts timestamp_ntz, loc string"), k=20).collect()
+    assert sorted(tuple(r) for r in found) == expected
