@@ -11,6 +11,8 @@ prefix is extended.  Two sets that are similar enough always share a key:
 * a key class that needs ``k`` shingles loses one key chance for each of its
   first ``k - 1`` shingles, which the extension makes up for.
 
+Keys held by nearly the same documents, as those of one group of copies are,
+are merged first, so a pair is proposed a few times and not once for each key.
 Sharing a key only proposes a pair; the exact similarity decides it.
 """
 
@@ -37,6 +39,7 @@ SHARED, COMMON, VERY_COMMON = 2, 32, 1024
 _SMALL_SET = 20
 _LEADER_ROUNDS = 3
 _PARITY_WORDS = 4
+_PARITY = [f"p{k}" for k in range(_PARITY_WORDS)]
 
 
 def _sets(batch: Batch) -> list[np.ndarray]:
@@ -97,7 +100,7 @@ def parity(shingles: np.ndarray) -> np.ndarray:
 
 def _may_link(a: str, b: str) -> Column:
     """False only for documents whose sets differ in more shingles than a link allows."""
-    differing = sum((F.bit_count(F.col(a)[f"p{k}"].bitwiseXOR(F.col(b)[f"p{k}"])) for k in range(_PARITY_WORDS)), F.lit(0))
+    differing = sum((F.bit_count(F.col(a)[p].bitwiseXOR(F.col(b)[p])) for p in _PARITY), F.lit(0))
     return (100 + PERCENT) * differing <= (100 - PERCENT) * (F.col(a)["n"] + F.col(b)["n"])
 
 
@@ -105,9 +108,12 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for record in batches:
         sets = _sets(read_batch(record.column(1)))
         sums = [[int(mix(s ^ np.uint64(seed)).sum(dtype=np.uint64)) for s in sets] for seed in (1, 2)]
+        odd = np.array([parity(s) for s in sets], dtype=np.int64).reshape(-1, _PARITY_WORDS)
         yield pa.RecordBatch.from_arrays(
-            [record.column(0), pa.array([len(s) for s in sets], pa.int64())] + [pa.array(np.array(x, dtype=np.uint64).view(np.int64)) for x in sums],
-            ["id", "n_shingles", "f1", "f2"],
+            [record.column(0), pa.array([len(s) for s in sets], pa.int64())]
+            + [pa.array(np.array(x, dtype=np.uint64).view(np.int64)) for x in sums]
+            + [pa.array(column) for column in odd.T.copy()],
+            ["id", "n_shingles", "f1", "f2", *_PARITY],
         )
 
 
@@ -157,9 +163,9 @@ def near_duplicate_components(docs: DataFrame, doc_id: str = "doc_id", text: str
     folder = new_work_folder(spark, "near-duplicates")
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("binary").alias("body"))
 
-    texts.mapInArrow(_describe, "id long, n_shingles long, f1 long, f2 long").write.parquet(f"{folder}/described")
+    texts.mapInArrow(_describe, "id long, n_shingles long, f1 long, f2 long, " + ", ".join(f"{p} long" for p in _PARITY)).write.parquet(f"{folder}/described")
     described = spark.read.parquet(f"{folder}/described")
-    vertex = described.where("n_shingles > 0").groupBy("f1", "f2").agg(F.min("id").alias("vertex"))
+    vertex = described.where("n_shingles > 0").groupBy("f1", "f2").agg(F.min("id").alias("vertex"), F.min("n_shingles").alias("n"), *(F.min(p).alias(p) for p in _PARITY))
     texts.join(vertex.select(F.col("vertex").alias("id")), "id").dropDuplicates(["id"]).write.parquet(f"{folder}/texts")
     unique = spark.read.parquet(f"{folder}/texts")
 
@@ -173,22 +179,29 @@ def near_duplicate_components(docs: DataFrame, doc_id: str = "doc_id", text: str
             ends = np.cumsum([len(s) for s in sets])
             keys = [np.unique(set_keys(s, levels[end - len(s) : end])) for s, end in zip(sets, ends)]
             rows = np.repeat(np.arange(len(sets)), [len(k) for k in keys])
-            bits = np.concatenate([parity(s) for s in sets]).reshape(-1, _PARITY_WORDS)
-            sizes = np.array([len(s) for s in sets], dtype=np.int64)
-            columns = [np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64), sizes[rows], *bits[rows].T]
-            yield pa.RecordBatch.from_arrays([record.column(0).take(pa.array(rows))] + [pa.array(c) for c in columns], ["id", "key", "n", "p0", "p1", "p2", "p3"])
+            yield pa.RecordBatch.from_arrays([record.column(0).take(pa.array(rows)), pa.array(np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64))], ["id", "key"])
 
-    indexed = unique.mapInArrow(index, "id long, key long, n long, p0 long, p1 long, p2 long, p3 long")
-    indexed.select("key", F.struct("id", "n", "p0", "p1", "p2", "p3").alias("doc")).write.parquet(f"{folder}/index")
+    unique.mapInArrow(index, "id long, key long").write.parquet(f"{folder}/index")
     sketch.release()
-    links = _links(spark.read.parquet(f"{folder}/index"), unique, folder)
+    links = _links(spark.read.parquet(f"{folder}/index"), vertex.select(F.col("vertex").alias("id"), "n", *_PARITY), unique, folder)
 
     merged = components(links, f"{folder}/components")
     roots = vertex.join(merged.withColumnRenamed("id", "vertex"), "vertex", "left").select("f1", "f2", F.coalesce("component", "vertex").alias("component_id"))
     return described.join(roots, ["f1", "f2"], "left").select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
 
 
-def _links(index: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+def _merged_keys(index: DataFrame) -> DataFrame:
+    """(key, id, size) with one key for all keys whose documents are nearly the same.
+
+    Keys merge when two random orders of the documents put the same ones first.
+    Documents that shared a key still do.  Keys of a single document are left out.
+    """
+    first = [F.min(F.xxhash64("id", F.lit(order))).alias(f"first{order}") for order in (1, 2)]
+    groups = index.groupBy("key").agg(F.count("*").alias("size"), *first).where("size > 1")
+    return index.join(groups, "key").groupBy(F.xxhash64("first1", "first2").alias("key"), "id").agg(F.sum("size").alias("size"))
+
+
+def _links(index: DataFrame, sets: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
     """Links that connect everything that similar pairs connect, without testing all pairs.
 
     Documents under one key are first held against one leader, over a few
@@ -197,10 +210,10 @@ def _links(index: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
     """
     spark = index.sparkSession
     bodies = texts.select("id", "body")
-    sizes = index.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    index = index.join(sizes, "key")
-    centre = index.groupBy(F.col("doc.id").alias("id")).agg(F.sum("size").alias("weight"))
-    index = index.drop("size").join(centre, F.col("doc.id") == F.col("id"))
+    _merged_keys(index).write.parquet(f"{folder}/merged")
+    index = spark.read.parquet(f"{folder}/merged")
+    centre = index.groupBy("id").agg(F.sum("size").alias("weight")).join(sets, "id").select("id", "weight", F.struct("id", "n", *_PARITY).alias("doc"))
+    index = index.drop("size").join(centre, "id")
     index.write.parquet(f"{folder}/shared")
     index = spark.read.parquet(f"{folder}/shared")
     links = labels = None
