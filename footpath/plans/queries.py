@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footpath.operators import dwell as dw
-from footpath.operators import presence, routes, visitors
+from footpath.operators import presence, rhythms, routes, visitors
 from footpath.operators import transitions as tr
 from footpath.operators import weblog as wl
 from footpath.session import new_work_folder, work_dir
@@ -270,6 +270,13 @@ def cell_top_sites(spark: SparkSession, folder: str) -> DataFrame:
     return presence.cell_top_sites(browsed.where("reason is null").select("imsi", "cgi", "site"))
 
 
+def cell_rhythms(spark: SparkSession, folder: str) -> DataFrame:
+    """Four groups of cells by the hours at which people are there; the profiles are stored, as grouping reads them often."""
+    path = new_work_folder(spark, "cell-profiles")
+    rhythms.cell_profiles(_accepted(spark, folder)).write.parquet(path)
+    return rhythms.group_profiles(spark.read.parquet(path)).select("cgi", "subscriber_hours", "cell_group", "distance")
+
+
 # Next location --------------------------------------------------------------
 
 
