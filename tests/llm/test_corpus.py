@@ -11,10 +11,11 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from footpath.llm import decontamination, language, language_model, near_duplicates, quality
+from footpath.llm import decontamination, key_parts, language, language_model, near_duplicates, quality, substring_dedup
 from footpath.llm.bpe import decode_ids, encode_texts
 from footpath.llm.chat import rotate_perspectives
 from footpath.llm.language import identify_languages
@@ -65,20 +66,37 @@ def test_equal_words_have_equal_hashes():
     assert plain[0] == plain[2] != plain[1] and plain[3] != plain[0] and folded[3] == folded[0]
 
 
-def test_repeated_passages_equal_brute_force(docs, rows):
+def _assert_repeats_are_cut(texts: dict[int, str | None], found: DataFrame):
     first: dict[tuple[str, ...], int] = {}
-    for k, text, *_ in rows:
+    for k, text in texts.items():
         words = _split(text)
         for i in range(len(words) - 12):
             first.setdefault(tuple(words[i : i + 13]), k)
-    got = {r.doc_id: r for r in remove_repeated_passages(docs.drop("kept")).collect()}
-    for k, text, *_ in rows:
+    got = {r.doc_id: r for r in found.collect()}
+    for k, text in texts.items():
         words = _split(text)
         cut = {j for i in range(len(words) - 12) if first[tuple(words[i : i + 13])] < k for j in range(i, i + 13)}
         assert (got[k].n_words, got[k].n_removed) == (len(words), len(cut))
         assert got[k].kept == " ".join(w for i, w in enumerate(words) if i not in cut)
 
 
+def test_repeated_passages_equal_brute_force(docs, rows):
+    _assert_repeats_are_cut({k: text for k, text, *_ in rows}, remove_repeated_passages(docs.drop("kept")))
+
+
+def test_passages_of_other_blocks_are_cut_and_texts_shuffled_once(spark, monkeypatch, capsys):
+    # Invented texts made of a few passages, some cut short, in many small blocks.
+    monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", 500)
+    monkeypatch.setattr(key_parts, "PART_BYTES", 1000)
+    rng = random.Random(6)
+    passages = [_words(25, 4000 + k) for k in range(30)]
+    texts = {k: " ".join(w for p in rng.choices(passages, k=4) for w in p[: rng.randint(8, 25)]) for k in range(150)}
+    found = remove_repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    _assert_repeats_are_cut(texts, found)
+    found.explain()
+    assert capsys.readouterr().out.split("Initial Plan")[0].count("ReusedExchange") == 2
+
+
 def test_near_duplicates_equal_brute_force(docs, rows):
     sets = {}
     for k, text, *_ in rows:
