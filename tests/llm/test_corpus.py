@@ -112,6 +112,16 @@ def test_near_duplicates_equal_brute_force(docs, rows):
     assert got == {k: (len(sets[k]), label[k]) for k in sets}
 
 
+def test_a_full_sketch_indexes_shared_keys_only(spark, monkeypatch, tmp_path):
+    # Invented texts, a tenth of them with one word more; the sketch has far fewer cells than they have shingles.
+    monkeypatch.setattr(near_duplicates, "new_work_folder", lambda *_: str(tmp_path / "work"))
+    texts = [(k, " ".join(_words(60, 5000 + k % 180) + ["more"] * (k >= 180))) for k in range(200)]
+    found = near_duplicates.near_duplicate_components(spark.createDataFrame(texts, "doc_id long, text string"), max_sketch_bits=8)
+    assert {r.id: r.component_id for r in found.collect()} == {k: k % 180 for k in range(200)}
+    index = spark.read.parquet(str(tmp_path / "work/index"))
+    assert 0 < index.select("id").distinct().count() <= 40 and index.groupBy("key").count().where("count = 1").isEmpty()
+
+
 @pytest.mark.parametrize("size", [5, 19, 21, 60, 300])
 @pytest.mark.parametrize("levels", [(1,), (2,), (3,), (0, 1, 2, 3)])
 def test_similar_sets_share_a_key(size, levels):
