@@ -24,7 +24,7 @@ from footpath.llm.quality import language_references, quality_rules
 from footpath.llm.substring_dedup import remove_repeated_passages
 from footpath.llm.token_files import pack, read_token_files, unpack, write_token_files
 from footpath.llm.toxicity import toxicity_scores
-from footpath.llm.words import read_batch
+from footpath.llm.words import in_slices, read_batch
 from footpath.session import new_work_folder
 
 SCHEMA = "doc_id long, text string, lang string, id string, kept int"
@@ -66,6 +66,12 @@ def test_equal_words_have_equal_hashes():
     assert plain[0] == plain[2] != plain[1] and plain[3] != plain[0] and folded[3] == folded[0]
 
 
+def test_columns_and_batches_come_in_slices():
+    column = pa.array(range(2500))
+    for whole in (column, pa.record_batch([column], ["n"])):
+        assert [len(part) for part in in_slices([whole, whole.slice(0, 7)])] == [1000, 1000, 500, 7]
+
+
 def _assert_repeats_are_cut(texts: dict[int, str | None], found: DataFrame):
     first: dict[tuple[str, ...], int] = {}
     for k, text in texts.items():
