@@ -94,9 +94,8 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, dtype=np.int64)
-        for record in batches:
-            for own in record.column(0):
-                total += np.bincount(np.frombuffer(own.as_buffer(), narrow), minlength=size)
+        for record in in_slices(batches):
+            total += np.bincount(np.frombuffer(b"".join(record.column(0).to_pylist()), narrow), minlength=size)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array(total)], ["id", "n"])
 
     counts = {r["id"]: r.n for r in encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()}
