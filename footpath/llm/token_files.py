@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from footpath.llm.tokenizer import WordIds, load
+from footpath.llm.tokenizer import WordIds, load, met_words
 from footpath.llm.words import in_slices
 from footpath.session import new_work_folder
 
@@ -81,7 +81,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
     end = np.array([end_id], dtype=narrow).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = WordIds(shared.value)
+        ids = met_words(shared.value)
         for record in in_slices(batches, 3000):
             tokens, bounds = place_ids(record.column(1), ids)
             tokens = tokens.astype(narrow)
@@ -106,23 +106,19 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
     spark.createDataFrame(pa.table({"rank": np.arange(size), "id": by_rank})).write.parquet(f"{path}/ranks")
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, before = TaskContext.get().partitionId(), 0
         for record in batches:
             own = [np.frombuffer(x.as_buffer(), narrow) for x in record.column(1)]
             packed = [pack(ranks.value[x]) for x in own]
-            columns = [record.column(0), pa.array([len(x) for x in own], pa.int64()), pa.array([c for c, _ in packed], pa.binary()), pa.array([d for _, d in packed], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "control", "data"])
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, before = TaskContext.get().partitionId(), 0
-        for record in batches:
-            n = record.column(1).to_numpy()
+            n = np.array([len(x) for x in own], dtype=np.int64)
             first = before + np.cumsum(n) - n
             before += int(n.sum())
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), shard)), record.column(0), pa.array(first), *record.columns[1:]], ["shard", "doc_id", "first_token", "n_tokens", "control", "data"])
+            columns = [pa.array(np.full(len(n), shard)), record.column(0), pa.array(first), pa.array(n), pa.array([c for c, _ in packed], pa.binary()), pa.array([d for _, d in packed], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["shard", "doc_id", "first_token", "n_tokens", "control", "data"])
 
-    coded = encoded.mapInArrow(code, "doc_id long, n_tokens long, control binary, data binary")
-    ordered = coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(place, "shard long, doc_id long, first_token long, n_tokens long, control binary, data binary").write.parquet(f"{path}/documents")
+    # Spark computes what it deals out by range twice, first to find the ranges; so ids are packed after that.
+    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered.mapInArrow(code, "shard long, doc_id long, first_token long, n_tokens long, control binary, data binary").write.parquet(f"{path}/documents")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

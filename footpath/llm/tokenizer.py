@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from collections.abc import Iterable
 
 from tokenizers import Tokenizer
 
@@ -31,9 +32,10 @@ def load(definition: str) -> Tokenizer:
     return _LOADED[key]
 
 
-#: Words that are split here as the library would split them: Latin letters, digits and common punctuation.
+#: Words that are split here as the library would split them: Latin letters, digits and ASCII punctuation,
+#: except the brackets and bars that special tokens are written with.
 _LETTERS, _DIGITS = "A-Za-zÀ-ÖØ-öø-ÿ", "0-9"
-_PLAIN = re.compile(rf"[ \n.,;:!?'\"()\-{_LETTERS}{_DIGITS}]*")
+_PLAIN = re.compile(rf"[ \n.,;:!?'\"()\-#$%&*+/=@\\^_`{{}}~{_LETTERS}{_DIGITS}]*")
 
 #: The split pattern of byte-level vocabularies that name none of their own.
 _BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -74,8 +76,8 @@ class WordIds(dict):
     which is several times faster than the library's way for whole texts.
     """
 
-    def __init__(self, definition: str, known: dict[str, bytes] | None = None):
-        super().__init__(known or {})
+    def __init__(self, definition: str, known: Iterable[tuple[str, bytes]] = ()):
+        super().__init__(known)
         self.tokenizer, self.parts = load(definition), {}
         self.merges, self.splitter = self.tokenizer.model, plain_splitter(definition)
         self.characters = dict(enumerate(byte_characters()))
@@ -98,3 +100,14 @@ class WordIds(dict):
         if len(self) < REMEMBERED and len(word) <= LONGEST:
             self[word] = ids
         return ids
+
+
+_MET: dict[int, WordIds] = {}
+
+
+def met_words(definition: str) -> WordIds:
+    """The words that this worker has met with a vocabulary; each task goes on with those of earlier ones."""
+    key = hash(definition)
+    if key not in _MET:
+        _MET[key] = WordIds(definition)
+    return _MET[key]

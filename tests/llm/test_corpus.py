@@ -23,6 +23,7 @@ from footpath.llm.language_model import language_model_scores
 from footpath.llm.quality import language_references, quality_rules
 from footpath.llm.substring_dedup import remove_repeated_passages
 from footpath.llm.token_files import pack, read_token_files, unpack, write_token_files
+from footpath.llm.tokenizer import WordIds, load, met_words
 from footpath.llm.toxicity import toxicity_scores
 from footpath.llm.words import in_slices, read_batch
 from footpath.session import new_work_folder
@@ -209,6 +210,22 @@ def test_token_files_hold_the_library_ids_in_order(spark, docs, rows):
         start += len(ids)
 
 
+def test_words_are_encoded_once_by_a_worker():
+    definition = _definition("word_bpe_49k.json")
+    ids = met_words(definition)["made-up{word}"]
+    assert met_words(definition).get("made-up{word}") == ids
+    assert np.frombuffer(ids, "<u4").tolist() == load(definition).encode("made-up{word}", add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_punctuation_is_split_as_the_library_does(name):
+    definition = _definition(name)
+    ids = WordIds(definition)
+    for sign in map(chr, range(33, 127)):
+        for word in (f"a{sign}", f" {sign}{sign}B's{sign}1", f"x\n{sign}'ll"):
+            assert np.frombuffer(ids[word], "<u4").tolist() == load(definition).encode(word, add_special_tokens=False).ids
+
+
 def test_byte_pairs_equal_the_library(docs, rows):
     definition = _definition("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_str(definition)
