@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from footpath.llm.tokenizer import WordIds, load, met_words
+from footpath.llm.tokenizer import WordIds, load, met_words, split_plain
 from footpath.llm.words import in_slices
 from footpath.session import new_work_folder
 
@@ -31,6 +31,9 @@ LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint
 
 _PLACES = np.arange(4, dtype=np.uint8)
 
+#: For each control byte, which bytes of its four values are written.
+WRITTEN = (_PLACES < LENGTHS[:, :, None]).reshape(256, 16)
+
 
 def pack(values: np.ndarray) -> tuple[bytes, bytes]:
     """Control bytes and data bytes of 32-bit values."""
@@ -44,25 +47,35 @@ def pack(values: np.ndarray) -> tuple[bytes, bytes]:
 
 def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     """The ``n`` values of :func:`pack`."""
-    lengths = LENGTHS[np.frombuffer(control, np.uint8)].reshape(-1)[:n]
-    values = np.zeros((n, 4), dtype=np.uint8)
-    values[_PLACES < lengths[:, None]] = np.frombuffer(data, np.uint8)
-    return values.view("<u4")[:, 0]
+    values = np.zeros(4 * n, dtype=np.uint8)
+    values[WRITTEN[np.frombuffer(control, np.uint8)].reshape(-1)[: 4 * n]] = np.frombuffer(data, np.uint8)
+    return values.view("<u4")
+
+
+def lay_out(pool: np.ndarray, bounds: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``pool`` that ``places`` names, one after the other, and the bounds of each; ``bounds`` are those in ``pool``."""
+    length = np.diff(bounds)[places]
+    ends = np.append(0, np.cumsum(length))
+    # A value's place in the pool is its run's start there plus its own rank in the run.
+    return pool[np.arange(ends[-1]) + np.repeat(bounds[places] - ends[:-1], length)], ends
+
+
+def bounds_of(lists: pa.ListArray) -> np.ndarray:
+    """Where each list begins and ends among the values of all."""
+    return np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
 
 
 def place_ids(texts: pa.Array, ids: WordIds) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts, and where each text's begin; every distinct word is looked up once."""
-    words = pc.split_pattern(pc.fill_null(texts, ""), " ")
+    """The ids of all texts, and where each text's begin; every distinct part of a distinct word is looked up once."""
+    words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
     coded = words.flatten().dictionary_encode()
-    own = [ids[w] for w in coded.dictionary.to_pylist()]
-    sizes = np.array([len(x) // 4 for x in own], dtype=np.int64)
-    places = coded.indices.to_numpy()
-    length = sizes[places]
-    ends = np.append(0, np.cumsum(length))
-    # Each word's ids stand together in ``pool``; a token's place in it is its word's start plus its own rank.
-    shift = (np.cumsum(sizes) - sizes)[places] - ends[:-1]
-    tokens = np.frombuffer(b"".join(own), "<u4")[np.arange(ends[-1]) + np.repeat(shift, length)]
-    return tokens, ends[np.append(0, np.cumsum(words.value_lengths().to_numpy()))]
+    parts = split_plain(coded.dictionary, ids)
+    coded_parts = parts.flatten().dictionary_encode()
+    own = [ids[p] for p in coded_parts.dictionary.to_numpy(zero_copy_only=False).tolist()]
+    pool, ends = np.frombuffer(b"".join(own), "<u4"), np.cumsum([0] + [len(x) // 4 for x in own])
+    pool, ends = lay_out(pool, ends, coded_parts.indices.to_numpy())
+    tokens, ends = lay_out(pool, ends[bounds_of(parts)], coded.indices.to_numpy())
+    return tokens, ends[bounds_of(words)]
 
 
 def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> None:

@@ -7,6 +7,8 @@ import re
 from array import array
 from collections.abc import Iterable
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Words that a worker remembers the ids of; about 100 bytes each.
@@ -82,26 +84,48 @@ class WordIds(dict):
         self.merges, self.splitter = self.tokenizer.model, plain_splitter(definition)
         self.characters = dict(enumerate(byte_characters()))
 
+    def _merge(self, part: str) -> bytes:
+        # ASCII letters and digits stand for themselves.
+        symbols = part if part.isascii() and part.isalnum() else part.encode().decode("latin-1").translate(self.characters)
+        return array("I", [token.id for token in self.merges.tokenize(symbols)]).tobytes()
+
     def _part(self, part: str) -> bytes:
         ids = self.parts.get(part)
         if ids is None:
-            symbols = part.encode().decode("latin-1").translate(self.characters)
-            ids = array("I", [token.id for token in self.merges.tokenize(symbols)]).tobytes()
+            ids = self._merge(part)
             if len(self.parts) < REMEMBERED:
                 self.parts[part] = ids
         return ids
 
     def __missing__(self, word: str) -> bytes:
+        remember = len(self) < REMEMBERED and len(word) <= LONGEST
         if not self.splitter or len(word) > LONGEST or not _PLAIN.fullmatch(word):
             ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         else:
             pattern, lower = self.splitter
-            ids = b"".join(map(self._part, pattern.findall(word.lower() if lower else word)))
-        if len(self) < REMEMBERED and len(word) <= LONGEST:
+            parts = pattern.findall(word.lower() if lower else word)
+            # A word of one part is remembered once, as a word while there is room.
+            ids = self._merge(parts[0]) if remember and len(parts) == 1 else b"".join(map(self._part, parts))
+        if remember:
             self[word] = ids
         return ids
 
 
+def split_plain(words: pa.Array, ids: WordIds) -> pa.ListArray:
+    """Parts of words without white space that can be encoded by themselves: those of a plain word, and any other word whole.
+
+    Far fewer parts are distinct than words, as punctuation and capitals make new words of known ones.
+    """
+    # Arrow's patterns cannot look around.
+    if ids.splitter and "(?" not in ids.splitter[0].pattern:
+        pattern, lower = ids.splitter
+        plain = pc.and_(pc.match_substring_regex(words, f"^{_PLAIN.pattern}$"), pc.less_equal(pc.binary_length(words), LONGEST))
+        # What the pattern does not match is dropped.
+        cut = pc.replace_substring_regex(pc.utf8_lower(words) if lower else words, f"({pattern.pattern})|.", r"\1 ")
+        words = pc.if_else(plain, cut, words)
+    return pc.split_pattern(words, " ")
+
+
 _MET: dict[int, WordIds] = {}
 
 

@@ -22,7 +22,7 @@ from footpath.llm.language import identify_languages
 from footpath.llm.language_model import language_model_scores
 from footpath.llm.quality import language_references, quality_rules
 from footpath.llm.substring_dedup import remove_repeated_passages
-from footpath.llm.token_files import pack, read_token_files, unpack, write_token_files
+from footpath.llm.token_files import pack, place_ids, read_token_files, unpack, write_token_files
 from footpath.llm.tokenizer import WordIds, load, met_words
 from footpath.llm.toxicity import toxicity_scores
 from footpath.llm.words import in_slices, read_batch
@@ -217,6 +217,22 @@ def test_words_are_encoded_once_by_a_worker():
     assert np.frombuffer(ids, "<u4").tolist() == load(definition).encode("made-up{word}", add_special_tokens=False).ids
 
 
+def test_capitals_and_punctuation_make_no_new_words():
+    ids = WordIds(_definition("word_bpe_49k.json"))
+    place_ids(pa.array(["Word word. word,\nWord! (word)"]), ids)
+    assert set(ids) - {""} == {"word", ".", ",", "!", "(", ")"} and not ids.parts
+
+
+def test_placed_ids_equal_the_library():
+    # Invented pieces, among them signs that combine, odd white space and the names of special tokens.
+    pieces = ["a", "The", "'s", "'S", "’s", "12", ".", "!!", "|", "<|endoftext|>", "<|ENDOFTEXT|>", " ", "\n", "\x0b", "\x1c", "\x85", "\xa0", "É", "e\u0301", "\u0338", "=", "ß", "İ", "中文", "\0", "²", "[", "\\", "x" * 70]
+    rng, definition = random.Random(3), _definition("word_bpe_49k.json")
+    texts = [None, ""] + ["".join(rng.choices(pieces, k=rng.randint(1, 9))) for _ in range(3000)]
+    tokens, bounds = place_ids(pa.array(texts), WordIds(definition))
+    for k, text in enumerate(texts):
+        assert tokens[bounds[k] : bounds[k + 1]].tolist() == load(definition).encode(text or "", add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_punctuation_is_split_as_the_library_does(name):
     definition = _definition(name)
