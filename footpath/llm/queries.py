@@ -79,9 +79,11 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's byte-level token ids and of the text decoded from them."""
     definition = tokenizer_definition("byte_bpe_50k.json")
-    encoded = encode_texts(documents(spark, folder).select("doc_id", "text"), definition)
+    # Ids are written before they are decoded: one plan for both would hold two Python workers for each task.
+    path = new_work_folder(spark, "ids")
+    encode_texts(documents(spark, folder).select("doc_id", "text"), definition).select("doc_id", "ids").write.parquet(path)
     joined = F.concat_ws(",", F.col("ids").cast("array<string>"))
-    return decode_ids(encoded, definition).select(
+    return decode_ids(spark.read.parquet(path), definition).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(joined.cast("binary"), 256).alias("ids_sha256"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
@@ -21,6 +22,7 @@ from footpath.llm.chat import rotate_perspectives
 from footpath.llm.language import identify_languages
 from footpath.llm.language_model import language_model_scores
 from footpath.llm.quality import language_references, quality_rules
+from footpath.llm.queries import encoded_documents
 from footpath.llm.substring_dedup import remove_repeated_passages
 from footpath.llm.token_files import pack, place_ids, read_token_files, unpack, write_token_files
 from footpath.llm.tokenizer import WordIds, load, met_words
@@ -252,6 +254,15 @@ def test_byte_pairs_equal_the_library(docs, rows):
         assert got[k].decoded == (text or "")
 
 
+def test_encoding_and_decoding_never_share_a_task(spark, docs, rows, tmp_path, capsys):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = encoded_documents(spark, str(tmp_path))
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    decoded = {r.doc_id: r.decoded_sha256 for r in found.collect()}
+    assert decoded == {k: hashlib.sha256((text or "").encode()).hexdigest() for k, text, *_ in rows}
+
+
 def test_quality_rules_on_odd_texts(docs, rows):
     got = {r.doc_id: r for r in quality_rules(docs).collect()}
     assert len(got) == len(rows)
